@@ -311,3 +311,16 @@ SELECT country, count(*) AS players, count(*) FILTER (WHERE paid_customer_str =
        CAST(count(*) FILTER (WHERE paid_customer_str = 'yes') AS DOUBLE) / count(*) AS paid_rate
 FROM players WHERE country IS NOT NULL GROUP BY country
 """
+
+
+# The record kept per cid above: largest lifetime (NULL lowest), then the other
+# columns in export order, NULL lowest.
+LATEST_PLAYER_RECORD_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cid ORDER BY coalesce(lifetime, '-inf'::DOUBLE) DESC, {rest}) AS rn
+  FROM players
+) WHERE rn = 1
+""".format(rest=", ".join(
+    f"{c} DESC NULLS LAST" for c in ["cname", "email", "gender_str", "age", "address", "country", "register_date",
+                                     "friend_count", "lifetime", "game1", "game2", "game3", "game4", "revenue",
+                                     "paid_customer_str"]))

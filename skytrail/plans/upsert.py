@@ -76,12 +76,22 @@ def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
 
 
+def _tie_break(direction: str) -> str:
+    # The struct comparison used above: ReportedAt, then the other columns in record
+    # order, NULL lowest.
+    nulls = "NULLS LAST" if direction == "DESC" else "NULLS FIRST"
+    rest = [c for c in _RECORD_NAMES if c not in schemas.FLIGHT_KEY and c != "ReportedAt"]
+    return ", ".join([f"ReportedAt {direction}"] + [f"{c} {direction} {nulls}" for c in rest])
+
+
 LATEST_REPORT_PER_FLIGHT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, Dest
-                               ORDER BY ReportedAt DESC) AS rn
+                               ORDER BY {order}) AS rn
   FROM flights
   WHERE Year IS NOT NULL AND Month IS NOT NULL AND DayofMonth IS NOT NULL AND UniqueCarrier IS NOT NULL
     AND FlightNum IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL
 ) WHERE rn = 1
-"""
+""".format(order=_tie_break("DESC"))
+
+EARLIEST_REPORT_PER_FLIGHT_SQL = LATEST_REPORT_PER_FLIGHT_SQL.replace(_tie_break("DESC"), _tie_break("ASC"))

@@ -211,12 +211,4 @@ def read_first_reports(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-FIRST_REPORTS_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, Dest
-                               ORDER BY ReportedAt) AS rn
-  FROM flights
-  WHERE Year IS NOT NULL AND Month IS NOT NULL AND DayofMonth IS NOT NULL AND UniqueCarrier IS NOT NULL
-    AND FlightNum IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL
-) WHERE rn = 1
-"""
+
