@@ -40,15 +40,17 @@ def within_distance(
     """
     reach = latitude_reach_deg(radius_m)
     size = max(reach, 1e-6)
+    # Longitude cells divide 360 exactly, so cell numbers wrap cleanly at the date line.
     n_lon = int(math.ceil(360.0 / size))
+    lon_size = 360.0 / n_lon
     delta = radius_m / EARTH_RADIUS_M
 
     clat, clon = F.col(centre_lat), F.col(centre_lon)
     phi = F.radians(clat)
     polar = F.abs(phi) + F.lit(delta) >= F.lit(math.pi / 2)
     lon_reach = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(delta)) / F.cos(phi)))) * F.lit(1 + 1e-9) + F.lit(1e-12)
-    lon_lo = _cell(clon - lon_reach, 180.0, size)
-    lon_hi = _cell(clon + lon_reach, 180.0, size)
+    lon_lo = _cell(clon - lon_reach, 180.0, lon_size)
+    lon_hi = _cell(clon + lon_reach, 180.0, lon_size)
     all_lon = polar | (lon_hi - lon_lo + 1 >= F.lit(n_lon))
     lon_cells = F.when(all_lon, F.sequence(F.lit(0).cast("long"), F.lit(n_lon - 1).cast("long"))).otherwise(
         F.transform(F.sequence(lon_lo, lon_hi), lambda c: F.pmod(c, F.lit(n_lon).cast("long")))
@@ -63,7 +65,7 @@ def within_distance(
     bucketed = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).select(
         "*",
         _cell(F.col(point_lat), 90.0, size).alias("__p_lat_cell"),
-        F.pmod(_cell(F.col(point_lon), 180.0, size), F.lit(n_lon).cast("long")).alias("__p_lon_cell"),
+        F.pmod(_cell(F.col(point_lon), 180.0, lon_size), F.lit(n_lon).cast("long")).alias("__p_lon_cell"),
     )
     joined = expanded.join(
         bucketed,
