@@ -14,8 +14,8 @@ Messages are summed per destination with a partial aggregate (hot destinations
 collapse map-side). Each round's state is checkpointed to the shared checkpoint
 folder in one job, which keeps the plan from growing (a round reads the state
 twice, so an uncut plan would double every round) and lets a lost executor
-recover from the last round. The driver then asks only whether any vertex
-received a message.
+recover from the last round. A second, light job over the checkpoint asks
+whether any vertex received a message; only that answer reaches the driver.
 """
 
 from __future__ import annotations
@@ -67,15 +67,18 @@ def pagerank_scores(
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("delta") * F.col("share")).alias("msg"))
             )
-            step = state.join(messages, "id", "left").select(
-                "id",
-                (F.col("rank") + F.coalesce(F.col("msg") * damping, F.lit(0.0))).alias("rank"),
-                F.coalesce(F.col("msg") * damping, F.lit(0.0)).alias("delta"),
-                F.col("msg").isNotNull().alias("received"),
-            ).checkpoint(eager=True)
-            if step.where("received").limit(1).count() == 0:
+            step = (
+                state.join(messages, "id", "left")
+                .select(
+                    "id",
+                    (F.col("rank") + F.coalesce(F.col("msg") * damping, F.lit(0.0))).alias("rank"),
+                    F.coalesce(F.col("msg") * damping, F.lit(0.0)).alias("delta"),
+                )
+                .checkpoint(eager=True)
+            )
+            if step.where(F.col("delta") > 0).limit(1).count() == 0:
                 break
-            state = step.select("id", "rank", "delta")
+            state = step
     finally:
         out_edges.unpersist()
     state = state.select("id", "rank")

@@ -145,18 +145,24 @@ def subscriber_classifier(max_iter: int = 5, reg_param: float = 0.3, elastic_net
 
 
 def fit_classifier(train: DataFrame, **settings) -> LogisticRegressionModel:
-    """Fit on rows holding ``scaled_features`` (array) and the label."""
+    """Fit on rows holding ``scaled_features`` (array) and the label.
+
+    The returned model is a copy without the training summary: the summary holds
+    the session, and a model that carries it cannot be shipped to tasks once the
+    session has used observed metrics.
+    """
     vec = train.select(array_to_vector("scaled_features").alias("scaled"), LABEL)
-    return subscriber_classifier(**settings).fit(vec)
+    return subscriber_classifier(**settings).fit(vec).copy()
 
 
 def model_summary(model: LogisticRegressionModel) -> DataFrame:
-    """One row describing a fitted classifier: intercept, the nine weights and the iterations run."""
+    """One row describing a fitted classifier: intercept, the nine weights by feature, and the settings."""
     spark = _session()
-    iterations = model.summary.totalIterations if model.hasSummary else None
     return spark.createDataFrame(
-        [(float(model.intercept), [float(x) for x in model.coefficients.toArray()], iterations)],
-        "intercept double, coefficients array<double>, iterations int",
+        [(float(model.intercept), [float(x) for x in model.coefficients.toArray()], FEATURES,
+          model.getRegParam(), model.getElasticNetParam(), model.getMaxIter(), model.getThreshold())],
+        "intercept double, coefficients array<double>, features array<string>, reg_param double, "
+        "elastic_net double, max_iter int, threshold double",
     )
 
 
@@ -260,7 +266,6 @@ def train_subscriber_model(players: DataFrame, weights: tuple[float, float] = (0
         ).first()
     finally:
         split.unpersist()
-    classifier = classifier.copy()
     classifier.setFeaturesCol("scaled")
     pipeline = PipelineModel(stages=[indexer, feature_assembler(), scaler, classifier])
     return SubscriberModel(pipeline, int(counts["train"] or 0), int(counts["test"] or 0), quality)
