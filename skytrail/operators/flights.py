@@ -653,13 +653,21 @@ WHERE rank <= 10 ORDER BY rank
 
 
 def aircraft_utilisation(flights: DataFrame) -> DataFrame:
-    """Per tail number of flown (not cancelled) records: flights, active days, distance, airborne minutes, carriers."""
+    """Per tail number of flown (not cancelled) records: flights, active days, distance, airborne minutes, carriers.
+
+    Records are first summed per (tail, day, carrier), a partial aggregate that
+    collapses an aircraft's repeated flights; the two distinct counts then expand
+    those reduced rows rather than every record.
+    """
     flown = flights.where(F.col("TailNum").isNotNull() & (F.col("Cancelled") == 0))
-    return flown.groupBy("TailNum").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.countDistinct(calendar_date()).alias("active_days"),
-        F.coalesce(F.sum("Distance"), F.lit(0)).cast("long").alias("distance"),
-        F.coalesce(F.sum("AirTime"), F.lit(0)).cast("long").alias("air_minutes"),
+    per_day = flown.groupBy("TailNum", calendar_date().alias("day"), "UniqueCarrier").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Distance").alias("d"), F.sum("AirTime").alias("a")
+    )
+    return per_day.groupBy("TailNum").agg(
+        F.sum("n").alias("flights"),
+        F.countDistinct("day").alias("active_days"),
+        F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("distance"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("air_minutes"),
         F.countDistinct("UniqueCarrier").alias("carriers"),
     )
 

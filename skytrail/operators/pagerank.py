@@ -14,8 +14,10 @@ Messages are summed per destination with a partial aggregate (hot destinations
 collapse map-side). Each round's state is checkpointed to the shared checkpoint
 folder in one job, which keeps the plan from growing (a round reads the state
 twice, so an uncut plan would double every round) and lets a lost executor
-recover from the last round. A second, light job over the checkpoint asks
-whether any vertex received a message; only that answer reaches the driver.
+recover from the last round. Every ``check_every`` rounds a light job over the
+checkpoint asks whether any vertex received a message; only that answer reaches
+the driver. Rounds after convergence send nothing and change no rank, so
+checking periodically never changes the result.
 """
 
 from __future__ import annotations
@@ -36,8 +38,9 @@ def pagerank_scores(
     edges: DataFrame,
     tol: float = 1e-4,
     reset: float = 0.15,
-    max_iter: int = 200,
+    max_iter: int = 500,
     partitions: int | None = None,
+    check_every: int = 4,
 ) -> DataFrame:
     """``(id, rank)`` for every vertex; ranks sum to the vertex count."""
     spark = vertices.sparkSession
@@ -76,9 +79,11 @@ def pagerank_scores(
                 )
                 .checkpoint(eager=True)
             )
-            if step.where(F.col("delta") > 0).limit(1).count() == 0:
-                break
             state = step
+            # A round after convergence sends nothing and changes no rank, so the
+            # driver only needs to look every few rounds.
+            if rounds % check_every == 0 and step.where(F.col("delta") > 0).limit(1).count() == 0:
+                break
     finally:
         out_edges.unpersist()
     state = state.select("id", "rank")
