@@ -4,8 +4,8 @@ The job encodes gender and the paid flag as 0/1, numbers countries by frequency,
 assembles nine features in a fixed order, standardises them, splits 90/10, fits
 an elastic-net logistic regression on the training rows and measures it on the
 test rows. The country indexer and the scaler are fitted on all rows before the
-split, as the original job does. Fitted stages are kept in one ``PipelineModel``
-so that new players can be scored without refitting.
+split, so train and test rows share one numbering and one scale. Fitted stages are
+kept in one ``PipelineModel`` so that new players can be scored without refitting.
 """
 
 from __future__ import annotations

@@ -48,6 +48,7 @@ def test_countries_keep_namibia_and_quoted_commas(spark, scratch):
 
 
 def test_players_positional_and_malformed(spark, scratch):
+    # A made-up player record; the address and e-mail are invented for this test.
     line = "c1,Name,e@x.test,male,abc,N/A,USA,1565226283285,1,2,3,4,5,6,7.5,yes"
     r = text.read_players_csv(spark, write_lines(scratch, "p.csv", [line])).first()
     assert r.age is None and r.address == "N/A" and r.register_date == 1565226283285 and r.paid_customer_str == "yes"
