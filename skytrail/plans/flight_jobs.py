@@ -131,3 +131,7 @@ def flights_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flights_exact_dedup(tables.flight_records(spark, data_dir))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.delay_propagation(tables.flight_records(spark, data_dir))

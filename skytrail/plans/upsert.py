@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail import schemas
+from skytrail.operators.flights import latest_report_per_flight
 
 PARTITION_COLUMNS = ["Year", "Month"]
 _RECORD_NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
@@ -33,17 +34,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def latest_per_flight(records: DataFrame) -> DataFrame:
-    """Per flight key, the record with the latest ReportedAt (ties broken by the other columns).
-
-    ``max`` over a struct led by ReportedAt combines map-side, so a flight reported
-    many times costs one row per partition before the shuffle.
-    """
-    values = [c for c in _RECORD_NAMES if c not in schemas.FLIGHT_KEY and c != "ReportedAt"]
-    best = F.max(F.struct(F.col("ReportedAt"), *[F.col(c) for c in values])).alias("best")
-    keyed = records.dropna(subset=schemas.FLIGHT_KEY)
-    return keyed.groupBy(*schemas.FLIGHT_KEY).agg(best).select(
-        *[F.col(c) if c in schemas.FLIGHT_KEY else F.col(f"best.{c}").alias(c) for c in _RECORD_NAMES]
-    )
+    """Per flight key, the record with the latest ReportedAt (see ``latest_report_per_flight``)."""
+    return latest_report_per_flight(records)
 
 
 def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
