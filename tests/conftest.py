@@ -1,5 +1,3 @@
-import datetime
-import math
 import os
 import tempfile
 
@@ -48,21 +46,3 @@ def duck(sf_dir):
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="skytrail-case-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalise(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def same_rows(spark_rows, duck_rows):
-    return normalise(spark_rows) == normalise(duck_rows)
