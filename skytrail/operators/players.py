@@ -245,16 +245,32 @@ class SubscriberModel:
 
 
 def train_subscriber_model(players: DataFrame, weights: tuple[float, float] = (0.9, 0.1), seed: int = 10,
-                           **settings) -> SubscriberModel:
-    """Encode, index, assemble and scale (fitted on all rows), split, fit on train, evaluate on test."""
+                           fit_on: str = "all", **settings) -> SubscriberModel:
+    """Encode, index, assemble and scale, split, fit on train, evaluate on test.
+
+    ``fit_on="all"`` (default) fits the country indexer and the scaler on every row
+    and splits the scaled rows. ``fit_on="train"`` splits the encoded rows first and
+    fits both on the training rows only, so nothing about the test rows leaks into
+    the features; test rows with a country unseen in training are then skipped.
+    """
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
     encoded = encode_players(players).where(F.col("country").isNotNull())
-    indexer = fit_country_index(encoded)
-    assembled = feature_assembler().transform(indexer.transform(encoded))
-    scaler = feature_scaler().fit(assembled)
-    scaled = scaler.transform(assembled).select(
-        vector_to_array("scaled").alias("scaled_features"), LABEL
+    if fit_on == "train":
+        marked = split_train_test(encoded, weights, seed)
+        fit_rows = marked.where(F.col("split") == "train")
+    else:
+        marked, fit_rows = encoded, encoded
+    indexer = fit_country_index(fit_rows)
+    assembler = feature_assembler()
+    scaler = feature_scaler().fit(assembler.transform(indexer.transform(fit_rows)))
+    keep = ["split"] if fit_on == "train" else []
+    scaled = scaler.transform(assembler.transform(indexer.transform(marked))).select(
+        vector_to_array("scaled").alias("scaled_features"), LABEL, *keep
+    )
+    split = (scaled if fit_on == "train" else split_train_test(scaled, weights, seed)).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    split = split_train_test(scaled, weights, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
@@ -267,7 +283,7 @@ def train_subscriber_model(players: DataFrame, weights: tuple[float, float] = (0
     finally:
         split.unpersist()
     classifier.setFeaturesCol("scaled")
-    pipeline = PipelineModel(stages=[indexer, feature_assembler(), scaler, classifier])
+    pipeline = PipelineModel(stages=[indexer, assembler, scaler, classifier])
     return SubscriberModel(pipeline, int(counts["train"] or 0), int(counts["test"] or 0), quality)
 
 

@@ -81,3 +81,12 @@ def test_latest_player_record(spark):
             {"cid": "b", "lifetime": None, "cname": "only"}, {"cid": "b", "lifetime": None, "cname": "only"}]
     got = {r.cid: r.cname for r in ops.players_dedup_latest(players_df(spark, rows)).collect()}
     assert got == {"a": "new", "b": "only"}
+
+
+def test_fitting_features_on_training_rows_only(spark, sf_dir):
+    players = tables.players(spark, sf_dir)
+    model = ops.train_subscriber_model(players, fit_on="train")
+    q = model.quality.first()
+    assert q.auc > 0.7 and model.train_rows > 8 * model.test_rows
+    with pytest.raises(ValueError):
+        ops.train_subscriber_model(players, fit_on="test")
