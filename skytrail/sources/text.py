@@ -44,10 +44,15 @@ def read_flights_csv(spark: SparkSession, path: str, header: bool = True) -> Dat
 def read_lookup_csv(
     spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]], header: bool = True
 ) -> DataFrame:
-    """A small lookup (carriers, airports) as CSV with a header; quoted fields keep commas."""
-    raw = spark.read.csv(
-        path, schema=_all_text(columns), header=header, quote='"', escape='"', enforceSchema=True
-    )
+    """A small lookup (carriers, airports, countries) as CSV; quoted fields keep their commas.
+
+    With a header, the header names the columns, so they are bound by name (extra
+    columns are ignored); without one, they are bound by position.
+    """
+    if header:
+        raw = spark.read.csv(path, header=True, quote='"', escape='"', inferSchema=False)
+        return _typed(raw, columns)
+    raw = spark.read.csv(path, schema=_all_text(columns), header=False, quote='"', escape='"')
     return _typed(raw, columns)
 
 

@@ -31,3 +31,8 @@ def registered_views(spark: SparkSession, names: tuple[str, ...] = FLIGHT_VIEWS)
     if not counts:
         return spark.createDataFrame([], "name string, rows bigint")
     return reduce(DataFrame.unionByName, counts)
+
+
+def flight_views_registered(spark: SparkSession, names: tuple[str, ...] = FLIGHT_VIEWS) -> bool:
+    """True when every flight view can be queried by name."""
+    return all(spark.catalog.tableExists(name) for name in names)

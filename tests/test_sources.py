@@ -69,3 +69,17 @@ def test_views_are_registered_with_counts(spark, sf_dir):
         "carriers": 1500,
         "airports": 3400,
     }
+
+
+def test_lookup_header_names_the_columns(spark, scratch):
+    path = write_lines(scratch, "carriers.csv", ['Description,Code,Extra', '"Air, Inc. (""AI"")",AI,x', 'Same Name,S1,y',
+                                                 'Same Name,S2,z'])
+    got = [tuple(r) for r in text.read_carriers_csv(spark, path).collect()]
+    assert got == [("AI", 'Air, Inc. ("AI")'), ("S1", "Same Name"), ("S2", "Same Name")]
+
+
+def test_flight_views_exist_after_registration(spark, sf_dir):
+    from skytrail.sources.views import flight_views_registered
+
+    register_flight_views(tables.flight_feed(spark, sf_dir), tables.carriers(spark, sf_dir), tables.airports(spark, sf_dir))
+    assert flight_views_registered(spark)
