@@ -8,8 +8,10 @@ Rank that reaches a vertex with no out-edge is not passed on. Finally ranks are
 scaled to sum to the number of vertices. Edge weights are ignored.
 
 Scale: the edges, with each source's 1 / out-degree, are hash-partitioned by
-source once and cached, and the vertex state is partitioned the same way, so the
-per-round join of active vertices with their edges needs no shuffle of the edges.
+source once and cached, so the per-round join of active vertices with their
+edges never shuffles the edges (a small active set is broadcast instead).
+Unless ``partitions`` is given, the partition count follows the number of
+distinct edges (one count before the loop).
 Messages are summed per destination with a partial aggregate (hot destinations
 collapse map-side). Each round's state is checkpointed to the shared checkpoint
 folder in one job, which keeps the plan from growing (a round reads the state
@@ -33,6 +35,20 @@ class PageRankDidNotConverge(RuntimeError):
     pass
 
 
+# Distinct edges per partition of the cached edge table and the vertex state.
+EDGES_PER_PARTITION = 20_000
+
+
+def _partitions_for(spark, n_edges: int) -> int:
+    """Partitions sized to the graph, at most the session's shuffle or default parallelism.
+
+    Small graphs get few partitions (each round is then a few small tasks instead of
+    hundreds of empty ones); large graphs get one partition per EDGES_PER_PARTITION.
+    """
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(1, min(cap, -(-n_edges // EDGES_PER_PARTITION)))
+
+
 def pagerank_scores(
     vertices: DataFrame,
     edges: DataFrame,
@@ -45,13 +61,14 @@ def pagerank_scores(
     """``(id, rank)`` for every vertex; ranks sum to the vertex count."""
     spark = vertices.sparkSession
     shared_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    pairs = edges.select("src", "dst").distinct()
+    pairs = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    parts = partitions or _partitions_for(spark, pairs.count())
     share = pairs.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
     out_edges = (
         pairs.join(share, "src").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     )
+    out_edges.count()
+    pairs.unpersist()
     state = (
         vertices.select(F.col("id"), F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
         .repartition(parts, "id")
