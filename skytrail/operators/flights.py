@@ -839,3 +839,35 @@ FROM p WHERE prev_arr_delay >= 15 GROUP BY UniqueCarrier
     ["ReportedAt DESC"]
     + [f"{c} DESC NULLS LAST" for c in schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
        if c not in schemas.FLIGHT_KEY and c != "ReportedAt"]))
+
+
+# ---------------------------------------------------------------------------
+# Monthly punctuality
+# ---------------------------------------------------------------------------
+
+def carrier_monthly_on_time(flights: DataFrame) -> DataFrame:
+    """Per carrier and month: records with an arrival delay, their on-time share (< 15 minutes)
+    and its change from the carrier's previous month with such records (NULL for the first).
+
+    Months are aggregated first, so the window per carrier holds one row per month.
+    """
+    monthly = (
+        flights.where(F.col("UniqueCarrier").isNotNull() & F.col("Year").isNotNull() & F.col("Month").isNotNull()
+                      & F.col("ArrDelay").isNotNull())
+        .groupBy("UniqueCarrier", "Year", "Month")
+        .agg(F.count(F.lit(1)).alias("arrivals"), F.avg((F.col("ArrDelay") < 15).cast("double")).alias("on_time_rate"))
+    )
+    w = Window.partitionBy("UniqueCarrier").orderBy("Year", "Month")
+    return monthly.withColumn("change", F.col("on_time_rate") - F.lag("on_time_rate").over(w))
+
+
+CARRIER_MONTHLY_ON_TIME_SQL = """
+WITH m AS (
+  SELECT UniqueCarrier, Year, Month, count(*) AS arrivals,
+         avg(CASE WHEN ArrDelay < 15 THEN 1.0 ELSE 0.0 END) AS on_time_rate
+  FROM flights
+  WHERE UniqueCarrier IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL AND ArrDelay IS NOT NULL
+  GROUP BY UniqueCarrier, Year, Month
+)
+SELECT *, on_time_rate - lag(on_time_rate) OVER (PARTITION BY UniqueCarrier ORDER BY Year, Month) AS change FROM m
+"""

@@ -253,3 +253,26 @@ MEAN_ELEVATION_OF_MOST_COMMON_COUNTRY_SQL = (
 )
 
 PROJECT_PLACES_SQL = "SELECT name, country_code, dem FROM places"
+
+
+
+def places_by_feature_class(places: DataFrame) -> DataFrame:
+    """Per country code and feature class: places, mean known population (population above 0;
+    NULL if none) and the highest modelled elevation that is not the no-data value -9999."""
+    return (
+        places.where(F.col("country_code").isNotNull())
+        .groupBy("country_code", "feature_class")
+        .agg(
+            F.count(F.lit(1)).alias("places"),
+            F.avg(F.when(F.col("population") > 0, F.col("population"))).alias("mean_population"),
+            F.max(F.when(F.col("dem") != -9999, F.col("dem"))).alias("max_dem"),
+        )
+    )
+
+
+PLACES_BY_FEATURE_CLASS_SQL = """
+SELECT country_code, feature_class, count(*) AS places,
+       avg(CASE WHEN population > 0 THEN population END) AS mean_population,
+       max(CASE WHEN dem <> -9999 THEN dem END) AS max_dem
+FROM places WHERE country_code IS NOT NULL GROUP BY country_code, feature_class
+"""

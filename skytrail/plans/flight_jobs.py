@@ -135,3 +135,7 @@ def flights_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.delay_propagation(tables.flight_records(spark, data_dir))
+
+
+def carrier_monthly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.carrier_monthly_on_time(tables.flight_feed(spark, data_dir))

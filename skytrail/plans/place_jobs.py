@@ -88,3 +88,7 @@ def hotels_near_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_words_by_country(tables.places(spark, data_dir))
+
+
+def places_by_feature_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.places_by_feature_class(tables.places(spark, data_dir))

@@ -171,3 +171,12 @@ def test_delay_propagation_pairs_consecutive_flights_of_an_aircraft(spark):
     got = {r.UniqueCarrier: (r.late_pairs, r.propagated) for r in ops.delay_propagation(flights_df(spark, rows)).collect()}
     # Pairs: (1 -> 2) not late; (2 -> 3) late and propagated, carrier BB; (3 -> 5) late, not propagated.
     assert got == {"BB": (1, 1), "AA": (1, 0)}
+
+
+def test_carrier_monthly_on_time_change(spark):
+    rows = ([{"Year": 2021, "Month": 1, "UniqueCarrier": "AA", "ArrDelay": d} for d in (0, 20, 14, None)]
+            + [{"Year": 2021, "Month": 3, "UniqueCarrier": "AA", "ArrDelay": d} for d in (0, 1)]
+            + [{"Year": 2021, "Month": 3, "UniqueCarrier": None, "ArrDelay": 0}])
+    got = [tuple(r) for r in ops.carrier_monthly_on_time(flights_df(spark, rows)).orderBy("Month").collect()]
+    assert got[0][:4] == ("AA", 2021, 1, 3) and got[0][4] == pytest.approx(2 / 3) and got[0][5] is None
+    assert got[1][:5] == ("AA", 2021, 3, 2, 1.0) and got[1][5] == pytest.approx(1 / 3)

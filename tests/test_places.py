@@ -91,3 +91,13 @@ def test_top_words_per_country(spark):
     assert [r.rank for r in got] == list(range(1, 11))
     assert got[0].word == "common" and got[0]["count"] == 60
     assert [r.word for r in got[1:]] == sorted(f"w{i}" for i in range(12))[:9]
+
+
+def test_places_by_feature_class_skips_unknowns(spark):
+    df = places_df(spark, [{"country_code": "C1", "feature_class": "P", "population": 0, "dem": -9999},
+                           {"country_code": "C1", "feature_class": "P", "population": 100, "dem": 5},
+                           {"country_code": "C1", "feature_class": "H", "population": 0, "dem": -9999},
+                           {"country_code": None, "feature_class": "P", "population": 7, "dem": 1}])
+    got = {(r.country_code, r.feature_class): (r.places, r.mean_population, r.max_dem)
+           for r in ops.places_by_feature_class(df).collect()}
+    assert got == {("C1", "P"): (2, 100.0, 5), ("C1", "H"): (1, None, None)}
