@@ -78,3 +78,11 @@ def test_pagerank_matches_plain_python_with_sinks_and_self_links(spark):
     assert got.keys() == expect.keys()
     assert max(abs(got[v] - expect[v]) for v in expect) < 1e-9
     assert sum(got.values()) == pytest.approx(len(expect))
+
+
+def test_reciprocity_by_degree_bands(spark):
+    pairs = [(1, 2), (2, 1), (1, 3), (3, 3), (4, 1)] + [(5, d) for d in range(10, 16)] + [(11, 5)]
+    links = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r.band: (r.users, r.links, r.returned_links) for r in ops.reciprocity_by_degree(ops.graph_edges(links)).collect()}
+    # 1 follows 2 and 3 (2 follows back); 2 and 4 and 11 follow one each; 3 only itself; 5 follows six.
+    assert got == {"1": (3, 3, 2), "2-4": (1, 2, 1), "5-9": (1, 6, 1)}
