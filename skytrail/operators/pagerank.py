@@ -112,16 +112,24 @@ def pagerank_scores(
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
-def top_pagerank(ranks: DataFrame, k: int = 1, significant_digits: int = 9) -> DataFrame:
-    """The ``k`` vertices with the largest rank; ranks equal to about 1e-9 relative go to the smaller id.
+def top_pagerank(ranks: DataFrame, k: int = 1, rel_tol: float = 1e-9) -> DataFrame:
+    """The ``k`` vertices with the largest rank, ties going to the smaller id.
 
-    Ranks are compared rounded to ``significant_digits`` significant digits, so
-    values that differ only by floating-point noise tie. A bounded top-k, no global sort.
+    Each pick takes the largest remaining rank ``m`` (a scalar subquery) and, among
+    the vertices whose rank is at least ``m · (1 − rel_tol)``, the smallest id; so
+    ranks that differ only by floating-point noise tie. Picks are in rank order.
+    Everything stays lazy: each pick is a small aggregate and a bounded top-1.
     """
-    key = F.format_string(f"%.{significant_digits - 1}e", F.col("rank")).cast("double")
-    return (
-        ranks.where(F.col("rank").isNotNull())
-        .orderBy(key.desc(), F.col("id").asc())
-        .limit(k)
-        .select("id", "rank")
-    )
+    ranks = ranks.where(F.col("rank").isNotNull()).select("id", "rank")
+    remaining, picked = ranks, None
+    for position in range(k):
+        best = remaining.select(F.max("rank")).scalar()
+        pick = (
+            remaining.where(F.col("rank") >= best * F.lit(1.0 - rel_tol))
+            .orderBy("id")
+            .limit(1)
+            .withColumn("__pos", F.lit(position))
+        )
+        picked = pick if picked is None else picked.unionByName(pick)
+        remaining = remaining.join(pick.select("id"), "id", "left_anti")
+    return picked.orderBy("__pos").select("id", "rank")

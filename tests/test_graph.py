@@ -86,3 +86,11 @@ def test_reciprocity_by_degree_bands(spark):
     got = {r.band: (r.users, r.links, r.returned_links) for r in ops.reciprocity_by_degree(ops.graph_edges(links)).collect()}
     # 1 follows 2 and 3 (2 follows back); 2 and 4 and 11 follow one each; 3 only itself; 5 follows six.
     assert got == {"1": (3, 3, 2), "2-4": (1, 2, 1), "5-9": (1, 6, 1)}
+
+
+def test_top_pagerank_ties_within_tolerance(spark):
+    ranks = spark.createDataFrame([(3, 1.0000000004), (1, 0.9999999996), (2, 0.5), (4, 0.7), (5, 0.7000000000001)],
+                                  "id long, rank double")
+    assert [r.id for r in top_pagerank(ranks, k=1).collect()] == [1]
+    assert [r.id for r in top_pagerank(ranks, k=4).collect()] == [1, 3, 4, 5]
+    assert top_pagerank(ranks.limit(0)).count() == 0
