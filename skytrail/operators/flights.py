@@ -186,33 +186,47 @@ SELECT CAST(quantile_disc(Distance, 0.5) AS DOUBLE) AS median_distance FROM flig
 """
 
 
+# Width of the coarse value buckets used to locate a discrete percentile.
+PERCENTILE_BUCKET = 4096
+
+
 def discrete_percentile_of(df: DataFrame, column: str, p: float, descending: bool = False,
                            alias: str = "value") -> DataFrame:
-    """Exact discrete percentile of a column; one row, NULL when it has no values.
+    """Exact discrete percentile of an integer column; one row, NULL when it has no values.
 
     In ascending (or descending) order of the non-NULL values, the result is the
     first value whose cumulative share reaches ``p``. The values are reduced to a
-    histogram (one row per distinct value, combined map-side) before the running
-    sum, so the ordered step sees distinct values, not records: bounded for
-    whole-minute delays however many flights there are.
+    histogram (combined map-side), then located in two bounded ordered steps: a
+    running sum over coarse buckets of PERCENTILE_BUCKET consecutive values finds
+    the bucket that holds the target rank, and a running sum inside that bucket
+    finds the value. Neither ordered step sees more than the number of buckets or
+    PERCENTILE_BUCKET rows, however many records or distinct values there are.
     """
+    key = F.col(column).cast("long")
+    key = -key if descending else key
     hist = (
         df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("v"))
+        .groupBy(key.alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("b", F.floor(F.col("k") / PERCENTILE_BUCKET))
+    )
+    target = hist.select(F.sum("n")).scalar() * F.lit(float(p))
+    upto = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = hist.groupBy("b").agg(F.sum("n").alias("bn")).select(
+        "b", "bn", F.sum("bn").over(upto).alias("cum")
     )
-    order = F.col("v").desc() if descending else F.col("v").asc()
-    running = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy()
-    ranked = hist.select(
-        "v",
-        F.sum("n").over(running).alias("cum"),
-        F.sum("n").over(whole).alias("total"),
+    chosen = buckets.where(F.col("cum") >= target).orderBy("b").limit(1).select(
+        "b", (F.col("cum") - F.col("bn")).alias("before")
     )
-    pick = F.max("v") if descending else F.min("v")
-    return ranked.where(F.col("cum") >= F.lit(float(p)) * F.col("total")).agg(
-        pick.cast("double").alias(alias)
+    inside = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = (
+        hist.where(F.col("b") == chosen.select("b").scalar())
+        .select("k", (chosen.select("before").scalar() + F.sum("n").over(inside)).alias("cum"))
+        .where(F.col("cum") >= target)
     )
+    value = F.min("k")
+    value = -value if descending else value
+    return located.agg(value.cast("double").alias(alias))
 
 
 def carrier_delay_percentile(flights: DataFrame, p: float = 0.95, accuracy: int = 10_000_000,

@@ -180,3 +180,17 @@ def test_carrier_monthly_on_time_change(spark):
     got = [tuple(r) for r in ops.carrier_monthly_on_time(flights_df(spark, rows)).orderBy("Month").collect()]
     assert got[0][:4] == ("AA", 2021, 1, 3) and got[0][4] == pytest.approx(2 / 3) and got[0][5] is None
     assert got[1][:5] == ("AA", 2021, 3, 2, 1.0) and got[1][5] == pytest.approx(1 / 3)
+
+
+def test_discrete_percentile_across_many_buckets(spark):
+    import random
+
+    rng = random.Random(9)
+    values = [rng.randint(-50_000, 50_000) for _ in range(3000)] + [7] * 40
+    df = flights_df(spark, [{"CarrierDelay": v} for v in values])
+    for p in (0.001, 0.3, 0.5, 0.77, 0.999, 1.0):
+        s = sorted(values)
+        asc = next(v for i, v in enumerate(s, 1) if i >= p * len(s))
+        desc = next(v for i, v in enumerate(sorted(values, reverse=True), 1) if i >= p * len(s))
+        assert ops.discrete_percentile(df, p=p).first()[0] == asc
+        assert ops.discrete_percentile(df, p=p, descending=True).first()[0] == desc
