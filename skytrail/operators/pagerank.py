@@ -40,13 +40,15 @@ EDGES_PER_PARTITION = 20_000
 
 
 def _partitions_for(spark, n_edges: int) -> int:
-    """Partitions sized to the graph, at most the session's shuffle or default parallelism.
+    """Partitions sized to the graph: at least one per core, one per EDGES_PER_PARTITION edges
+    above that, and at most the session's shuffle partitions or default parallelism.
 
-    Small graphs get few partitions (each round is then a few small tasks instead of
-    hundreds of empty ones); large graphs get one partition per EDGES_PER_PARTITION.
+    A small graph thus runs each round as one small task per core instead of hundreds
+    of nearly empty ones; a large graph spreads its edges as the cluster allows.
     """
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-n_edges // EDGES_PER_PARTITION)))
+    cores = spark.sparkContext.defaultParallelism
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return max(cores, min(cap, -(-n_edges // EDGES_PER_PARTITION)))
 
 
 def pagerank_scores(
