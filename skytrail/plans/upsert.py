@@ -9,8 +9,8 @@ The table is Parquet partitioned by Year and Month. A merge rewrites only the
 months the batch touches: it reads those partitions (pruned by a semi join on the
 partition columns), combines them with the batch through a partial aggregate,
 writes the merged months to a staging folder for that batch, and then replaces
-those months in the table with a dynamic partition overwrite. A marker records
-the finished batch. After a stop, running the same batch again redoes what is
+those months in the table with a dynamic partition overwrite. The first batch of a new table is written directly.
+A marker records the finished batch. After a stop, running the same batch again redoes what is
 missing: the staged months are reused once complete, and re-merging is harmless.
 """
 
@@ -51,6 +51,19 @@ def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
     done = f"{table_path}/_merged/{batch_id}"
     if _exists(spark, done):
         return
+    data = f"{table_path}/data"
+    if not _exists(spark, data):
+        # A new table holds no older rows that a stop part way could lose, so the batch
+        # is written directly; a rerun finds the partial table and merges into it.
+        (
+            latest_per_flight(batch.select(*_RECORD_NAMES))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(data)
+        )
+        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
+        return
     staging = f"{table_path}/_staging/{batch_id}"
     if not _exists(spark, f"{staging}/_SUCCESS"):
         incoming = latest_per_flight(batch.select(*_RECORD_NAMES))
@@ -63,7 +76,7 @@ def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(f"{table_path}/data")
+        .parquet(data)
     )
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
 

@@ -51,10 +51,14 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch):
 
 
 def test_upsert_resumes_from_staged_batch(spark, scratch):
-    df = spark.createDataFrame([rec(), rec(FlightNum=7)], RECORD)
     target = scratch + "/t"
-    staged = upsert.latest_per_flight(df)
+    upsert.merge_flight_batch(spark, target, spark.createDataFrame([rec(FlightNum=5)], RECORD), "b0")
+    df = spark.createDataFrame([rec(), rec(FlightNum=7)], RECORD)
+    # A stop after staging: the merged months of b1 exist, the table does not hold them yet.
+    current = upsert.read_flight_table(spark, target)
+    staged = upsert.latest_per_flight(current.unionByName(df))
     staged.write.partitionBy("Year", "Month").parquet(f"{target}/_staging/b1")
+    assert upsert.read_flight_table(spark, target).count() == 1
     upsert.merge_flight_batch(spark, target, df, "b1")
-    assert upsert.read_flight_table(spark, target).count() == 2
-    assert upsert.read_flight_table(spark, target).where(F.col("FlightNum") == 7).count() == 1
+    table = upsert.read_flight_table(spark, target)
+    assert sorted(r.FlightNum for r in table.collect()) == [1, 5, 7]
