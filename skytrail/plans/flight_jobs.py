@@ -16,18 +16,21 @@ def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier lookup (Code, Description), registered as view ``carriers``."""
     df = tables.carriers(spark, data_dir)
     df.createOrReplaceTempView("carriers")
     return df
 
 
 def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport lookup, registered as view ``airports``."""
     df = tables.airports(spark, data_dir)
     df.createOrReplaceTempView("airports")
     return df
 
 
 def registered_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the flight views and list them with their row counts."""
     load_flights(spark, data_dir)
     return list_flight_views(spark)
 

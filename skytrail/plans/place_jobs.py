@@ -15,10 +15,12 @@ from skytrail.sources import tables
 
 
 def load_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place gazetteer with its 19 typed columns."""
     return tables.places(spark, data_dir)
 
 
 def load_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country lookup of name and two-letter code."""
     return tables.countries(spark, data_dir)
 
 

@@ -19,6 +19,7 @@ def feed_glob(data_dir: str) -> str:
 
 
 def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and mean departure delay per origin and scheduled hour, from the feed as a stream."""
     base = job_folder(spark, "stream_hourly_departures")
     feed = fs.flight_feed_stream(spark, feed_glob(data_dir))
     q = fs.run_update_stream(fs.hourly_departures(feed), f"{base}/changes", f"{base}/checkpoint")
@@ -30,6 +31,7 @@ def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running cancellations per carrier and reason code, from the feed as a stream."""
     base = job_folder(spark, "stream_carrier_cancellations")
     feed = fs.flight_feed_stream(spark, feed_glob(data_dir))
     q = fs.run_update_stream(fs.carrier_cancellations(feed), f"{base}/changes", f"{base}/checkpoint")
@@ -41,6 +43,7 @@ def stream_carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_flight_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first report of each flight, passed on once, from the feed as a stream."""
     base = job_folder(spark, "stream_flight_dedup")
     feed = fs.flight_feed_stream(spark, feed_glob(data_dir))
     q = fs.run_first_reports(feed, f"{base}/first_reports", f"{base}/checkpoint")

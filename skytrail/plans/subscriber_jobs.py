@@ -10,6 +10,7 @@ from skytrail.sources import tables
 
 
 def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player export with its 16 typed columns."""
     return tables.players(spark, data_dir)
 
 
