@@ -67,3 +67,26 @@ def test_carrier_cancellations(spark, scratch):
     got = fs.latest_changes(spark, scratch + "/changes", ["UniqueCarrier", "CancellationCode"],
                             ["UniqueCarrier", "CancellationCode", "cancellations"])
     assert [tuple(r) for r in got.collect()] == [("AA", "B", 2)]
+
+
+def test_resume_after_new_files_arrive(spark, scratch):
+    t = datetime.datetime(2021, 3, 1)
+    feed_dir = scratch + "/feed"
+    land(spark, feed_dir, "a", [rec(1, 900, t), rec(1, 930, t, FlightNum=2, DepDelay=20)])
+    feed = fs.flight_feed_stream(spark, feed_dir + "/*", max_files_per_trigger=1)
+    fs.run_update_stream(fs.hourly_departures(feed), scratch + "/hourly", scratch + "/ck_h").awaitTermination()
+    fs.run_first_reports(feed, scratch + "/first", scratch + "/ck_f").awaitTermination()
+    # Later arrivals: a resent copy of flight 1, a correction of flight 2 and a new flight.
+    land(spark, feed_dir, "b", [rec(1, 900, t + datetime.timedelta(days=1)),
+                               rec(1, 930, t + datetime.timedelta(days=2), FlightNum=2, DepDelay=30),
+                               rec(2, 1000, t + datetime.timedelta(days=2), FlightNum=3, DepDelay=0)])
+    fs.run_update_stream(fs.hourly_departures(feed), scratch + "/hourly", scratch + "/ck_h").awaitTermination()
+    fs.run_first_reports(feed, scratch + "/first", scratch + "/ck_f").awaitTermination()
+    hourly = fs.latest_changes(spark, scratch + "/hourly", ["Origin", "window_start"],
+                               ["Origin", "window_start", "departures", "mean_dep_delay"])
+    assert {(r.window_start, r.departures, r.mean_dep_delay) for r in hourly.collect()} == {
+        (datetime.datetime(2021, 3, 1, 9, 0), 4, 17.5),
+        (datetime.datetime(2021, 3, 2, 10, 0), 1, 0.0),
+    }
+    first = fs.read_first_reports(spark, scratch + "/first")
+    assert sorted((r.FlightNum, r.DepDelay) for r in first.collect()) == [(1, 10), (2, 20), (3, 0)]
