@@ -194,3 +194,13 @@ def test_discrete_percentile_across_many_buckets(spark):
         desc = next(v for i, v in enumerate(sorted(values, reverse=True), 1) if i >= p * len(s))
         assert ops.discrete_percentile(df, p=p).first()[0] == asc
         assert ops.discrete_percentile(df, p=p, descending=True).first()[0] == desc
+
+
+def test_route_carriers_group_by_code_and_sort_last(spark):
+    carriers = spark.createDataFrame([("C1", "Same"), ("C2", "Same"), ("C3", "Alpha")], "Code string, Description string")
+    rows = ([{"Origin": "A", "Dest": "B", "UniqueCarrier": "C1"}] * 2 + [{"Origin": "A", "Dest": "B", "UniqueCarrier": "C2"}] * 2
+            + [{"Origin": "A", "Dest": "B", "UniqueCarrier": "C3", "Cancelled": 1}]
+            + [{"Origin": "A", "Dest": "B", "UniqueCarrier": "ZZ"}, {"Origin": "A", "Dest": "B", "UniqueCarrier": None},
+               {"Origin": "B", "Dest": "A", "UniqueCarrier": "C3"}])
+    got = [tuple(r) for r in ops.route_carriers(flights_df(spark, rows), carriers, "A", "B").collect()]
+    assert got == [("Same", 2), ("Same", 2), ("Alpha", 1)]

@@ -94,3 +94,10 @@ def test_top_pagerank_ties_within_tolerance(spark):
     assert [r.id for r in top_pagerank(ranks, k=1).collect()] == [1]
     assert [r.id for r in top_pagerank(ranks, k=4).collect()] == [1, 3, 4, 5]
     assert top_pagerank(ranks.limit(0)).count() == 0
+
+
+def test_top_out_degree_ties_go_to_the_smaller_id(spark):
+    links = spark.createDataFrame([(9, 1), (9, 2), (4, 1), (4, 2), (4, 4), (7, 1)], "src long, dst long")
+    edges = ops.graph_edges(links)
+    assert [tuple(r) for r in ops.top_out_degree(edges, k=2).collect()] == [(4, 3), (9, 2)]
+    assert ops.top_out_degree(edges.limit(0)).count() == 0
