@@ -10,8 +10,8 @@ scaled to sum to the number of vertices. Edge weights are ignored.
 Scale: the edges, with each source's 1 / out-degree, are hash-partitioned by
 source once and cached, so the per-round join of active vertices with their
 edges never shuffles the edges (a small active set is broadcast instead).
-Unless ``partitions`` is given, the partition count follows the number of
-distinct edges (one count before the loop).
+Unless ``partitions`` is given, there is one partition per core, more for large
+graphs (one count of the distinct edges before the loop decides).
 Messages are summed per destination with a partial aggregate (hot destinations
 collapse map-side). Each round's state is checkpointed to the shared checkpoint
 folder in one job, which keeps the plan from growing (a round reads the state
