@@ -21,18 +21,12 @@ from pyspark.sql import functions as F
 
 from skytrail import schemas
 from skytrail.operators.flights import latest_report_per_flight
+from skytrail.workspace import path_exists
 
 PARTITION_COLUMNS = ["Year", "Month"]
 _RECORD_NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def latest_per_flight(records: DataFrame) -> DataFrame:
     """Per flight key, the record with the latest ReportedAt (see ``latest_report_per_flight``)."""
     return latest_report_per_flight(records)
@@ -41,7 +35,7 @@ def latest_per_flight(records: DataFrame) -> DataFrame:
 def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current flight table, 30 columns in record order."""
     data = f"{table_path}/data"
-    if not _exists(spark, data):
+    if not path_exists(spark, data):
         return spark.createDataFrame([], schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS))
     return spark.read.parquet(data).select(*[F.col(c).cast(t).alias(c) for c, t in schemas.FLIGHT_RECORD_COLUMNS])
 
@@ -49,10 +43,10 @@ def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
 def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of flight records into the table at ``table_path``."""
     done = f"{table_path}/_merged/{batch_id}"
-    if _exists(spark, done):
+    if path_exists(spark, done):
         return
     data = f"{table_path}/data"
-    if not _exists(spark, data):
+    if not path_exists(spark, data):
         # A new table holds no older rows that a stop part way could lose, so the batch
         # is written directly; a rerun finds the partial table and merges into it.
         (
@@ -65,7 +59,7 @@ def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
         spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
         return
     staging = f"{table_path}/_staging/{batch_id}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
         incoming = latest_per_flight(batch.select(*_RECORD_NAMES))
         months = incoming.select(*PARTITION_COLUMNS).distinct()
         current = read_flight_table(spark, table_path).join(F.broadcast(months), PARTITION_COLUMNS, "left_semi")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from skytrail import schemas
 from skytrail.functions.dates import scheduled_departure
+from skytrail.workspace import path_exists
 
 DEFAULT_LATENESS = "60 days"
 
@@ -159,7 +160,7 @@ def first_reports_batch(spark: SparkSession, batch: DataFrame, batch_id: int, si
         if span is None or span["lo"] is None:
             return
         new = firsts
-        if _path_exists(spark, sink):
+        if path_exists(spark, sink):
             seen = (
                 spark.read.parquet(sink)
                 .where(
@@ -180,12 +181,6 @@ def first_reports_batch(spark: SparkSession, batch: DataFrame, batch_id: int, si
         firsts.unpersist()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_first_reports(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Pass on the first report of each flight from a stream of flight records into ``sink``.
 

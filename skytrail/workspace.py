@@ -38,3 +38,10 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one job under the shared root; a fresh one unless ``run`` names it."""
     return f"{shared_root(spark)}/{job}/{run or uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the cluster's file system (any Hadoop URI)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -10,3 +10,10 @@ def test_jobs_write_under_the_configured_checkpoint_folder(spark):
     a, b = job_folder(spark, "job"), job_folder(spark, "job")
     assert a.startswith(root.rstrip("/") + "/job/") and a != b
     assert job_folder(spark, "job", "fixed") == job_folder(spark, "job", "fixed")
+
+
+def test_path_exists(spark, scratch):
+    from skytrail.workspace import path_exists
+
+    assert path_exists(spark, scratch)
+    assert not path_exists(spark, scratch + "/missing")
