@@ -82,6 +82,8 @@ def read_places_tsv(spark: SparkSession, path: str) -> DataFrame:
         quote="",
         header=False,
         mode="PERMISSIVE",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
     return _typed(raw, schemas.PLACE_COLUMNS)
 
@@ -103,7 +105,11 @@ def read_link_lines_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", null_value: str | None = None) -> None:
     """Write a DataFrame as text in the formats above (used for exports and round trips)."""
-    writer = df.write.mode("overwrite").option("header", header).option("sep", sep)
+    writer = (
+        df.write.mode("overwrite").option("header", header).option("sep", sep)
+        # Keep values whole: the CSV writer trims white space at both ends unless told not to.
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)

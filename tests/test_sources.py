@@ -83,3 +83,35 @@ def test_flight_views_exist_after_registration(spark, sf_dir):
 
     register_flight_views(tables.flight_feed(spark, sf_dir), tables.carriers(spark, sf_dir), tables.airports(spark, sf_dir))
     assert flight_views_registered(spark)
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_places_tsv_round_trip(spark, sf_dir, scratch):
+    from pyspark.sql import functions as F
+
+    places = tables.places(spark, sf_dir)
+    (places.write.option("sep", "\t").option("quote", "").option("emptyValue", "").option("header", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(scratch + "/places"))
+    back = text.read_places_tsv(spark, scratch + "/places")
+    assert back.schema == places.schema
+    # Unquoted tab-separated text has no way to tell an empty field from a missing one.
+    expected = places.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else c
+                               for c, t in places.dtypes])
+    assert _same(back, expected)
+
+
+def test_players_and_countries_csv_round_trip(spark, sf_dir, scratch):
+    players = tables.players(spark, sf_dir)
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    players.write.options(**keep).option("header", False).option("quote", '"').option("escape", '"').csv(
+        scratch + "/players")
+    assert _same(text.read_players_csv(spark, scratch + "/players"), players)
+    countries = tables.countries(spark, sf_dir)
+    countries.write.options(**keep).option("header", False).option("quote", '"').option("escape", '"').csv(
+        scratch + "/countries")
+    back = text.read_countries_csv(spark, scratch + "/countries")
+    assert _same(back, countries) and back.where("code = 'NA'").count() == countries.where("code = 'NA'").count()
