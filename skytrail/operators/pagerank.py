@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrail.operators.graph import PARSE_SOCIAL_LINKS_SQL
 from skytrail.workspace import shared_root
 
 
@@ -135,3 +136,39 @@ def top_pagerank(ranks: DataFrame, k: int = 1, rel_tol: float = 1e-9) -> DataFra
         picked = pick if picked is None else picked.unionByName(pick)
         remaining = remaining.join(pick.select("id"), "id", "left_anti")
     return picked.orderBy("__pos").select("id", "rank")
+
+
+# The same recurrence as a recursive query over the parsed links. Each step reads the
+# previous state once per branch: the rank of a vertex rides on its first out-edge (or
+# on itself without one), and active vertices send delta / out-degree along every
+# edge; a step runs only while the previous one delivered a message.
+PAGERANK_SCORES_SQL = "WITH RECURSIVE links AS (" + PARSE_SOCIAL_LINKS_SQL.strip() + """),
+e AS (SELECT DISTINCT src, dst FROM links),
+oe AS (
+  SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS share,
+         row_number() OVER (PARTITION BY src ORDER BY dst) = 1 AS first FROM e
+),
+v AS (SELECT DISTINCT id FROM (SELECT src AS id FROM e UNION ALL SELECT dst FROM e)),
+pr(it, id, rank, delta, go) AS (
+  SELECT 0, id, 0.15::DOUBLE, 0.15::DOUBLE, true FROM v
+  UNION ALL
+  SELECT it, id, r0 + 0.85 * coalesce(m, 0.0), 0.85 * coalesce(m, 0.0),
+         bool_or(m IS NOT NULL) OVER () FROM (
+    SELECT x.it + 1 AS it, x.v AS id, sum(x.r) AS r0, sum(x.m) AS m FROM (
+      SELECT p.it, p.id AS v, CASE WHEN coalesce(o.first, true) THEN p.rank END AS r, NULL::DOUBLE AS m
+      FROM pr p LEFT JOIN oe o ON o.src = p.id WHERE p.go
+      UNION ALL
+      SELECT p.it, o.dst, NULL, CASE WHEN p.delta > 0.0001 THEN p.delta * o.share END
+      FROM pr p JOIN oe o ON o.src = p.id WHERE p.go
+    ) x GROUP BY x.it, x.v
+  )
+)
+SELECT id, rank * (count(*) OVER () / sum(rank) OVER ()) AS rank
+FROM pr WHERE it = (SELECT max(it) FROM pr)
+"""
+
+TOP_PAGERANK_SQL = """
+WITH ranks AS (""" + PAGERANK_SCORES_SQL.strip() + """)
+SELECT id, rank FROM ranks WHERE rank >= (SELECT max(rank) FROM ranks) * (1 - 1e-9)
+ORDER BY id LIMIT 1
+"""
