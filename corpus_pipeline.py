@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrail.llm import language_id, mixing, token_files
+from skytrail.llm import decontamination, language_id, mixing, near_duplicates, token_files
 from skytrail.llm.stored import stored
 
 
@@ -17,6 +17,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of every group of near duplicates."""
+    groups = stored(near_duplicates.near_duplicate_groups(docs), "corpus/groups")
+    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove documents that contain a passage of the folder's ``benchmark`` table."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = stored(decontamination.leaked_passages(docs, benchmark), "corpus/leaks")
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents so that sources come near their weights."""
     return mixing.mixed_documents(docs)
@@ -29,6 +42,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language ID", known_language),
+    ("near duplicates", one_of_each_group),
+    ("benchmark decontamination", without_benchmark),
     ("source mixing", mix_sources),
     ("token output", write_tokens),
 ]

@@ -20,6 +20,7 @@ _lower[65:91] += 32
 _letters = _letters[_lower]
 _in_word = np.ones(256, bool)
 _in_word[[32, 9, 10, 11, 12, 13]] = False
+_alphanumeric = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def text_slices(
@@ -81,10 +82,13 @@ class Words:
     first: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts that lie one after the other in ``data``."""
+def words(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True) -> Words:
+    """The words of the texts that lie one after the other in ``data``.
+
+    Without ``punctuation``, ASCII characters other than letters and digits separate words too.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _in_word[data]
+    inside[1:-1] = (_in_word if punctuation else _alphanumeric)[data]
     text_start = np.zeros(len(data) + 1, bool)
     text_start[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | text_start))
