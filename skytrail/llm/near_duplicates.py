@@ -133,16 +133,22 @@ def _estimated(pairs: DataFrame, prints: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose full sets are similar enough."""
-    pairs = stored(pairs, "near_duplicate_candidates")
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, hashes) with the whole shingle set of the documents in ``wanted`` (doc_id)."""
 
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             sets = [s.tobytes() for s in shingle_sets(data, offsets)]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sets, pa.binary())], ["doc", "hashes"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    return stored(rows.mapInArrow(run, "doc long, hashes binary").dropDuplicates(["doc"]), "near_duplicate_full_sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose full sets are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share, whole = LEAST_SIMILARITY
         for batch in batches:
             keep = []
@@ -153,15 +159,37 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(whole * common >= share * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(wanted, "doc_id", "left_semi")
-        .mapInArrow(collect_sets, "doc long, hashes binary"),
-        "near_duplicate_sets",
-    )
     side = lambda c: sets.select(F.col("doc").alias(c), F.col("hashes").alias(f"hashes_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    return stored(
+        pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long"), "near_duplicate_links"
+    )
+
+
+def _can_have_partners(sets: DataFrame) -> DataFrame:
+    """Documents (doc) that share enough shingles with the others in ``sets`` taken together.
+
+    The share of a set that any other set holds is an upper limit of its similarity to each of them.
+    Edited copies of one text, each too different from the rest, are thus ruled out one by one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(h.as_buffer()) // 8 for h in batch["hashes"]], np.int64)
+            hashes = np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.int64)
+            columns = [batch["doc"].to_numpy(), sizes]
+            columns = [pa.array(np.repeat(c, sizes)) for c in columns] + [pa.array(hashes)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "shingle"])
+
+    share, whole = LEAST_SIMILARITY
+    shingles = sets.mapInArrow(run, "doc long, size long, shingle long")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    return (
+        shingles.join(common, "shingle")
+        .groupBy("doc", "size")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") * whole >= F.col("size") * share)
+        .select("doc")
+    )
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -187,7 +215,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b"))
         .distinct()
     )
-    links = stored(_verified(_estimated(to_ends, same), docs), "near_duplicate_links")
+    candidates = stored(_estimated(to_ends, same), "near_duplicate_candidates")
+    both = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    links = _verified(candidates, _full_sets(docs, both))
     groups = connected_components(links)
 
     # Members of one bucket that the links to its ends have left in different components.
@@ -198,7 +228,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "near_duplicate_buckets",
     )
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = placed.join(apart.select("key"), "key")
+    open_rows = stored(placed.join(apart.select("key"), "key"), "near_duplicate_open")
+    sets = _full_sets(docs, open_rows.select(F.col("doc").alias("doc_id")).distinct())
+    open_rows = open_rows.join(stored(_can_have_partners(sets), "near_duplicate_partners"), "doc")
     others = open_rows.select("key", F.col("doc").alias("b"), F.col("component").alias("other"))
     rest = (
         open_rows.withColumnRenamed("doc", "a")
@@ -207,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
-    late = stored(_verified(_estimated(rest, same), docs), "near_duplicate_links")
+    late = _verified(_estimated(rest, same), sets)
     if not late.isEmpty():
         groups = connected_components(links.union(late))
 
