@@ -17,7 +17,7 @@ _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 _letters = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
-_letters = _letters[_lower]
+_lower_letters = _letters[_lower]
 _in_word = np.ones(256, bool)
 _in_word[[32, 9, 10, 11, 12, 13]] = False
 _alphanumeric = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -63,11 +63,12 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, blind to the case of A-Z; equal spans have equal hashes."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """64-bit hashes of byte spans, blind to the case of A-Z unless ``exact``; equal spans agree."""
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters[data] * up[: len(data)], out=sums[1:])
+    letters = _letters if exact else _lower_letters
+    np.cumsum(letters[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
