@@ -210,19 +210,20 @@ def discrete_percentile_of(df: DataFrame, column: str, p: float, descending: boo
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("b", F.floor(F.col("k") / PERCENTILE_BUCKET))
     )
-    target = hist.select(F.sum("n")).scalar() * F.lit(float(p))
+    # Shares are compared, not ranks: n * p can round up past a whole rank.
+    reached = F.col("cum") / hist.select(F.sum("n")).scalar() >= F.lit(float(p))
     upto = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = hist.groupBy("b").agg(F.sum("n").alias("bn")).select(
         "b", "bn", F.sum("bn").over(upto).alias("cum")
     )
-    chosen = buckets.where(F.col("cum") >= target).orderBy("b").limit(1).select(
+    chosen = buckets.where(reached).orderBy("b").limit(1).select(
         "b", (F.col("cum") - F.col("bn")).alias("before")
     )
     inside = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
         hist.where(F.col("b") == chosen.select("b").scalar())
         .select("k", (chosen.select("before").scalar() + F.sum("n").over(inside)).alias("cum"))
-        .where(F.col("cum") >= target)
+        .where(reached)
     )
     value = F.min("k")
     value = -value if descending else value
@@ -372,10 +373,11 @@ def delay_elastic_net(flights: DataFrame, reg_param: float = 0.3, elastic_net: f
         F.avg("label").alias("my"),
         F.stddev_pop("feature").alias("sx"),
         F.stddev_pop("label").alias("sy"),
-        F.corr("feature", "label").alias("r"),
+        F.covar_pop("feature", "label").alias("covariance"),
     )
-    sx, sy, r = F.col("sx"), F.col("sy"), F.col("r")
-    shrunk = F.greatest(F.abs(r) - F.lit(l1) / sy, F.lit(0.0)) / (F.lit(1.0) + F.lit(l2) / sy)
+    sx, sy = F.col("sx"), F.col("sy")
+    r = F.try_divide("covariance", sx * sy)  # NULL if all features or all labels are equal
+    shrunk = F.greatest(F.abs(r) - F.try_divide(F.lit(l1), sy), F.lit(0.0)) / (F.lit(1.0) + F.try_divide(F.lit(l2), sy))
     slope = F.when((F.col("n") > 0) & (sx > 0) & (sy > 0), F.signum(r) * shrunk * sy / sx).otherwise(F.lit(0.0))
     return s.select(
         F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.col("my") - slope * F.col("mx")).cast("double").alias("intercept"),

@@ -118,24 +118,21 @@ def pagerank_scores(
 def top_pagerank(ranks: DataFrame, k: int = 1, rel_tol: float = 1e-9) -> DataFrame:
     """The ``k`` vertices with the largest rank, ties going to the smaller id.
 
-    Each pick takes the largest remaining rank ``m`` (a scalar subquery) and, among
-    the vertices whose rank is at least ``m · (1 − rel_tol)``, the smallest id; so
-    ranks that differ only by floating-point noise tie. Picks are in rank order.
-    Everything stays lazy: each pick is a small aggregate and a bounded top-1.
+    Each pick takes the largest remaining rank ``m`` and, among the vertices whose rank is at
+    least ``m · (1 − rel_tol)``, the smallest id; so ranks that differ only by floating-point
+    noise tie. Picks come from at most 2k vertices: the k largest ranks, and the k smallest ids
+    of those not below the k-th rank.
     """
     ranks = ranks.where(F.col("rank").isNotNull()).select("id", "rank")
-    remaining, picked = ranks, None
-    for position in range(k):
-        best = remaining.select(F.max("rank")).scalar()
-        pick = (
-            remaining.where(F.col("rank") >= best * F.lit(1.0 - rel_tol))
-            .orderBy("id")
-            .limit(1)
-            .withColumn("__pos", F.lit(position))
-        )
-        picked = pick if picked is None else picked.unionByName(pick)
-        remaining = remaining.join(pick.select("id"), "id", "left_anti")
-    return picked.orderBy("__pos").select("id", "rank")
+    largest = ranks.orderBy(F.desc("rank"), "id").limit(k).collect()
+    lowest = min((r["rank"] for r in largest), default=0.0) * (1.0 - rel_tol)
+    smallest_ids = ranks.where(F.col("rank") >= lowest).orderBy("id").limit(k).collect()
+    remaining, picked = {r["id"]: r["rank"] for r in largest + smallest_ids}, []
+    while remaining and len(picked) < k:
+        limit = max(remaining.values()) * (1.0 - rel_tol)
+        best = min(i for i, rank in remaining.items() if rank >= limit)
+        picked.append((best, remaining.pop(best)))
+    return ranks.sparkSession.createDataFrame(picked, ranks.schema)
 
 
 # The same recurrence as a recursive query over the parsed links. Each step reads the

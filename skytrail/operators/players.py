@@ -108,11 +108,14 @@ def feature_scaler() -> StandardScaler:
     return StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
 
 
-def scale_features(assembled: DataFrame) -> DataFrame:
-    """Standardise an array column ``features`` fitted on all rows; returns ``scaled_features``."""
-    vec = assembled.select(array_to_vector("features").alias("features"), LABEL)
+def scale_features(assembled: DataFrame, *keep: str) -> DataFrame:
+    """Standardise an array column ``features`` fitted on all rows; returns ``scaled_features``.
+
+    The label and the columns named in ``keep`` pass through.
+    """
+    vec = assembled.select(array_to_vector("features").alias("features"), LABEL, *keep)
     model = feature_scaler().fit(vec)
-    return model.transform(vec).select(vector_to_array("scaled").alias("scaled_features"), LABEL)
+    return model.transform(vec).select(vector_to_array("scaled").alias("scaled_features"), LABEL, *keep)
 
 
 def split_train_test(df: DataFrame, weights: tuple[float, float] = (0.9, 0.1), seed: int = 10,
@@ -121,8 +124,8 @@ def split_train_test(df: DataFrame, weights: tuple[float, float] = (0.9, 0.1), s
 
     The draw is a seeded 64-bit hash of the row's key columns (all columns by
     default), scaled to [0, 1). Unlike ``randomSplit`` it does not depend on how the
-    data is partitioned or ordered and needs one pass, so the same seed and input
-    always give the same split.
+    data is partitioned or ordered and needs one pass. Split rows before scaling them:
+    the last bits of scaled values follow the order in which Spark sums the column.
     """
     cols = key_cols or df.columns
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
@@ -243,27 +246,23 @@ def train_subscriber_model(players: DataFrame, weights: tuple[float, float] = (0
                            fit_on: str = "all", **settings) -> SubscriberModel:
     """Encode, index, assemble and scale, split, fit on train, evaluate on test.
 
-    ``fit_on="all"`` (default) fits the country indexer and the scaler on every row
-    and splits the scaled rows. ``fit_on="train"`` splits the encoded rows first and
-    fits both on the training rows only, so nothing about the test rows leaks into
+    The encoded rows are split, so the split stays the same however the players are
+    partitioned. ``fit_on="all"`` (default) fits the country indexer and the scaler on
+    every row; ``fit_on="train"`` fits both on the training rows only, so nothing about the test rows leaks into
     the features; test rows with a country unseen in training are then skipped.
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
     encoded = encode_players(players).where(F.col("country").isNotNull())
-    if fit_on == "train":
-        marked = split_train_test(encoded, weights, seed)
-        fit_rows = marked.where(F.col("split") == "train")
-    else:
-        marked, fit_rows = encoded, encoded
+    marked = split_train_test(encoded, weights, seed)
+    fit_rows = marked.where(F.col("split") == "train") if fit_on == "train" else marked
     indexer = fit_country_index(fit_rows)
     assembler = feature_assembler()
     scaler = feature_scaler().fit(assembler.transform(indexer.transform(fit_rows)))
-    keep = ["split"] if fit_on == "train" else []
     scaled = scaler.transform(assembler.transform(indexer.transform(marked))).select(
-        vector_to_array("scaled").alias("scaled_features"), LABEL, *keep
+        vector_to_array("scaled").alias("scaled_features"), LABEL, "split"
     )
-    split = (scaled if fit_on == "train" else split_train_test(scaled, weights, seed)).persist(
+    split = scaled.persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:

@@ -31,7 +31,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.split_train_test(scale_features(spark, data_dir))
+    return ops.scale_features(ops.split_train_test(assemble_features(spark, data_dir)), "split")
 
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytrail.plans import ingest, upsert
 from skytrail.sources import tables
 from skytrail.workspace import job_folder
 
+UPSERT_BATCHES = 4
+
 
 def flights_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the folder's flight feed; the output folder is fixed per input, so reruns overwrite it."""
@@ -20,7 +23,17 @@ def flights_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed, as one batch, into a new empty flight table and return the table."""
-    base = job_folder(spark, "flights_upsert")
-    upsert.merge_flight_batch(spark, base, tables.flight_records(spark, data_dir), "feed")
+    """Merge the feed into a flight table in four batches, in the order of the reports.
+
+    The table's folder is fixed per feed, so a stopped job goes on with the first unfinished batch.
+    """
+    records = tables.flight_records(spark, data_dir)
+    seconds = F.unix_timestamp("ReportedAt")
+    feed = records.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
+    run = hashlib.sha1(f"{data_dir.rstrip('/')} {tuple(feed)}".encode()).hexdigest()[:16]
+    base = job_folder(spark, "flights_upsert", run)
+    first, last = feed[1] or 0, feed[2] or 0
+    for number in range(UPSERT_BATCHES):
+        part = F.floor((seconds - first) * UPSERT_BATCHES / (last - first + 1))
+        upsert.merge_flight_batch(spark, base, records.where(part == number), f"reports-{number}")
     return upsert.read_flight_table(spark, base)

@@ -5,25 +5,27 @@ keeps, per flight, the record with the latest ReportedAt among the table and the
 batch, so a late batch with older reports never replaces newer ones and merging a
 batch twice changes nothing.
 
-The table is Parquet partitioned by Year and Month. A merge rewrites only the
-months the batch touches: it reads those partitions (pruned by a semi join on the
-partition columns), combines them with the batch through a partial aggregate,
-writes the merged months to a staging folder for that batch, and then replaces
-those months in the table with a dynamic partition overwrite. The first batch of a new table is written directly.
-A marker records the finished batch. After a stop, running the same batch again redoes what is
-missing: the staged months are reused once complete, and re-merging is harmless.
+The table is Parquet partitioned by Year and Month. A merge reads and rewrites only the
+months the batch touches: it combines them with the batch, writes the merged months to a
+new staging folder, replaces those months in the table, and then writes a marker for the
+batch. A stop at any point loses nothing: as long as a batch has no marker, its staged
+months are combined into every later merge, so they come back even if the table's own
+files were being replaced, and newer reports from other batches still win.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail import schemas
 from skytrail.operators.flights import latest_report_per_flight
-from skytrail.workspace import path_exists
+from skytrail.workspace import child_names, path_exists, remove_own_folder
 
 PARTITION_COLUMNS = ["Year", "Month"]
+_RECORD = schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS)
 _RECORD_NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
 
 
@@ -32,12 +34,43 @@ def latest_per_flight(records: DataFrame) -> DataFrame:
     return latest_report_per_flight(records)
 
 
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    # The declared schema also reads a folder in which a stopped write has left no file yet.
+    return spark.read.schema(_RECORD).parquet(path).select(*_RECORD_NAMES)
+
+
 def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current flight table, 30 columns in record order."""
     data = f"{table_path}/data"
-    if not path_exists(spark, data):
-        return spark.createDataFrame([], schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS))
-    return spark.read.parquet(data).select(*[F.col(c).cast(t).alias(c) for c, t in schemas.FLIGHT_RECORD_COLUMNS])
+    return _read_records(spark, data) if path_exists(spark, data) else spark.createDataFrame([], _RECORD)
+
+
+def _unfinished(spark: SparkSession, table_path: str) -> list[str]:
+    """Complete staging folders of batches that have no marker."""
+    finished = set(child_names(spark, f"{table_path}/_merged"))
+    folders = [
+        f"{table_path}/_staging/{batch}/{run}"
+        for batch in child_names(spark, f"{table_path}/_staging")
+        if batch not in finished
+        for run in child_names(spark, f"{table_path}/_staging/{batch}")
+    ]
+    return [f for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+
+
+def _write_months(records: DataFrame, path: str, replace: str) -> None:
+    """``static`` writes a whole folder and marks it complete, ``dynamic`` only replaces its months."""
+    (
+        records.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", replace)
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )
+
+
+def in_months(records: DataFrame, months: list[int]) -> DataFrame:
+    """Records of some months (Year * 12 + Month); on a stored table only those folders are read."""
+    return records.where((F.col("Year") * 12 + F.col("Month")).isin(months))
 
 
 def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> None:
@@ -45,34 +78,17 @@ def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
     done = f"{table_path}/_merged/{batch_id}"
     if path_exists(spark, done):
         return
-    data = f"{table_path}/data"
-    if not path_exists(spark, data):
-        # A new table holds no older rows that a stop part way could lose, so the batch
-        # is written directly; a rerun finds the partial table and merges into it.
-        (
-            latest_per_flight(batch.select(*_RECORD_NAMES))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(data)
-        )
-        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
-        return
-    staging = f"{table_path}/_staging/{batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        incoming = latest_per_flight(batch.select(*_RECORD_NAMES))
-        months = incoming.select(*PARTITION_COLUMNS).distinct()
-        current = read_flight_table(spark, table_path).join(F.broadcast(months), PARTITION_COLUMNS, "left_semi")
-        merged = latest_per_flight(current.unionByName(incoming))
-        merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(data)
-    )
+    incoming = latest_per_flight(batch.select(*_RECORD_NAMES))
+    for folder in _unfinished(spark, table_path):
+        incoming = incoming.unionByName(_read_records(spark, folder))
+    # A few values: the calendar months of the batch.
+    touched = incoming.select((F.col("Year") * 12 + F.col("Month")).alias("month")).distinct().collect()
+    current = in_months(read_flight_table(spark, table_path), [row.month for row in touched])
+    staging = f"{table_path}/_staging/{batch_id}/{uuid.uuid4().hex}"
+    _write_months(latest_per_flight(current.unionByName(incoming)), staging, "static")
+    _write_months(_read_records(spark, staging), f"{table_path}/data", "dynamic")
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
+    remove_own_folder(spark, staging)
 
 
 def _tie_break(direction: str) -> str:

@@ -142,6 +142,11 @@ def _month_number(year, month):
     return year * 12 + month
 
 
+def _read_sink(spark: SparkSession, sink: str) -> DataFrame:
+    # The declared schema also reads a folder in which a stopped write has left no file yet.
+    return spark.read.schema(schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS).add("batch_id", "long")).parquet(sink)
+
+
 def first_reports_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str) -> None:
     """Append the flights of one micro-batch that no earlier batch has passed on.
 
@@ -162,7 +167,7 @@ def first_reports_batch(spark: SparkSession, batch: DataFrame, batch_id: int, si
         new = firsts
         if path_exists(spark, sink):
             seen = (
-                spark.read.parquet(sink)
+                _read_sink(spark, sink)
                 .where(
                     _month_number(F.col("Year"), F.col("Month")).between(span["lo"], span["hi"])
                     & (F.col("batch_id") < F.lit(batch_id))
@@ -201,9 +206,7 @@ def run_first_reports(feed: DataFrame, sink: str, checkpoint: str, available_now
 
 def read_first_reports(spark: SparkSession, sink: str) -> DataFrame:
     """The first reports passed on so far, 30 columns in record order."""
-    return spark.read.parquet(sink).select(
-        *[F.col(c).cast(t).alias(c) for c, t in schemas.FLIGHT_RECORD_COLUMNS]
-    )
+    return _read_sink(spark, sink).select(*schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS))
 
 
 

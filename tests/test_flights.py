@@ -67,7 +67,7 @@ def test_discrete_percentile_matches_brute_force(spark):
     df = flights_df(spark, [{"CarrierDelay": v} for v in values])
     for p in (0.01, 0.25, 0.5, 0.9, 0.95, 1.0):
         s = sorted(values)
-        expect = next(v for i, v in enumerate(s, 1) if i >= p * len(s))
+        expect = next(v for i, v in enumerate(s, 1) if i / len(s) >= p)
         assert ops.discrete_percentile(df, p=p).first()[0] == expect
 
 
@@ -190,8 +190,8 @@ def test_discrete_percentile_across_many_buckets(spark):
     df = flights_df(spark, [{"CarrierDelay": v} for v in values])
     for p in (0.001, 0.3, 0.5, 0.77, 0.999, 1.0):
         s = sorted(values)
-        asc = next(v for i, v in enumerate(s, 1) if i >= p * len(s))
-        desc = next(v for i, v in enumerate(sorted(values, reverse=True), 1) if i >= p * len(s))
+        asc = next(v for i, v in enumerate(s, 1) if i / len(s) >= p)
+        desc = next(v for i, v in enumerate(sorted(values, reverse=True), 1) if i / len(s) >= p)
         assert ops.discrete_percentile(df, p=p).first()[0] == asc
         assert ops.discrete_percentile(df, p=p, descending=True).first()[0] == desc
 
@@ -204,3 +204,15 @@ def test_route_carriers_group_by_code_and_sort_last(spark):
                {"Origin": "B", "Dest": "A", "UniqueCarrier": "C3"}])
     got = [tuple(r) for r in ops.route_carriers(flights_df(spark, rows), carriers, "A", "B").collect()]
     assert got == [("Same", 2), ("Same", 2), ("Alpha", 1)]
+
+
+def test_discrete_percentile_is_not_one_rank_too_high(spark):
+    df = flights_df(spark, [{"CarrierDelay": v} for v in range(1, 101)])
+    for p, expected in ((0.07, 7), (0.55, 55), (0.95, 95)):
+        assert ops.discrete_percentile(df, p=p).first()[0] == expected
+
+
+def test_elastic_net_of_a_constant_feature_is_the_mean(spark):
+    df = flights_df(spark, [{"WeatherDelay": 5, "DepDelay": d} for d in (10, 10, 20, 20)])
+    row = ops.delay_elastic_net(df).first()
+    assert row.slope == 0.0 and row.intercept == 15.0

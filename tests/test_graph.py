@@ -101,3 +101,9 @@ def test_top_out_degree_ties_go_to_the_smaller_id(spark):
     edges = ops.graph_edges(links)
     assert [tuple(r) for r in ops.top_out_degree(edges, k=2).collect()] == [(4, 3), (9, 2)]
     assert ops.top_out_degree(edges.limit(0)).count() == 0
+
+
+def test_top_pagerank_of_many(spark):
+    ranks = spark.range(1000).selectExpr("id", "cast(id div 2 as double) as rank")
+    top = [r.id for r in top_pagerank(ranks, k=100).collect()]
+    assert top == [i for high in range(998, 898, -2) for i in (high, high + 1)]

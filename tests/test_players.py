@@ -90,3 +90,10 @@ def test_fitting_features_on_training_rows_only(spark, sf_dir):
     assert q.auc > 0.7 and model.train_rows > 8 * model.test_rows
     with pytest.raises(ValueError):
         ops.train_subscriber_model(players, fit_on="test")
+
+
+def test_split_of_the_whole_chain_does_not_follow_partitions(spark, sf_dir):
+    players = spark.read.parquet(f"{sf_dir}/players.parquet")
+    results = [ops.train_subscriber_model(p) for p in (players, players.repartition(7))]
+    assert results[0].test_rows == results[1].test_rows
+    assert abs(results[0].quality.first().auc - results[1].quality.first().auc) < 1e-6

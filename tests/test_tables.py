@@ -1,8 +1,10 @@
 """Validated ingest and flight upserts: reasons, reruns, batch order and replays."""
 
 import datetime
+import os
+import shutil
 
-from pyspark.sql import functions as F
+import pytest
 
 from skytrail import schemas
 from skytrail.plans import ingest, upsert
@@ -50,15 +52,58 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch):
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
 
 
-def test_upsert_resumes_from_staged_batch(spark, scratch):
-    target = scratch + "/t"
-    upsert.merge_flight_batch(spark, target, spark.createDataFrame([rec(FlightNum=5)], RECORD), "b0")
-    df = spark.createDataFrame([rec(), rec(FlightNum=7)], RECORD)
-    # A stop after staging: the merged months of b1 exist, the table does not hold them yet.
-    current = upsert.read_flight_table(spark, target)
-    staged = upsert.latest_per_flight(current.unionByName(df))
-    staged.write.partitionBy("Year", "Month").parquet(f"{target}/_staging/b1")
-    assert upsert.read_flight_table(spark, target).count() == 1
-    upsert.merge_flight_batch(spark, target, df, "b1")
-    table = upsert.read_flight_table(spark, target)
-    assert sorted(r.FlightNum for r in table.collect()) == [1, 5, 7]
+def flights_of(spark, target):
+    return sorted(r.FlightNum for r in upsert.read_flight_table(spark, target).collect())
+
+
+def stop_after(monkeypatch, writes):
+    """Make a merge fail after some of its writes, as a lost session would."""
+    write, done = upsert._write_months, []
+
+    def failing(records, path, replace):
+        if len(done) == writes:
+            raise InterruptedError
+        done.append(path)
+        write(records, path, replace)
+
+    monkeypatch.setattr(upsert, "_write_months", failing)
+
+
+def test_stopped_upsert_resumed_after_another_batch(spark, scratch, monkeypatch):
+    batches = {n: spark.createDataFrame([rec(FlightNum=n)], RECORD) for n in (5, 7, 9)}
+    upsert.merge_flight_batch(spark, scratch, batches[5], "b0")
+    with monkeypatch.context() as stopped:
+        stop_after(stopped, writes=1)
+        with pytest.raises(InterruptedError):
+            upsert.merge_flight_batch(spark, scratch, batches[7], "b1")
+    assert flights_of(spark, scratch) == [5]
+    upsert.merge_flight_batch(spark, scratch, batches[9], "b2")
+    upsert.merge_flight_batch(spark, scratch, batches[7], "b1")
+    assert flights_of(spark, scratch) == [5, 7, 9]
+
+
+def test_upsert_after_a_stop_in_the_first_write(spark, scratch):
+    os.makedirs(f"{scratch}/t/data/_temporary")
+    upsert.merge_flight_batch(spark, f"{scratch}/t", spark.createDataFrame([rec(FlightNum=5)], RECORD), "b0")
+    assert flights_of(spark, f"{scratch}/t") == [5]
+
+
+def test_upsert_brings_back_months_lost_while_replaced(spark, scratch, monkeypatch):
+    upsert.merge_flight_batch(spark, scratch, spark.createDataFrame([rec(FlightNum=5)], RECORD), "b0")
+    with monkeypatch.context() as stopped:
+        stop_after(stopped, writes=1)
+        with pytest.raises(InterruptedError):
+            upsert.merge_flight_batch(spark, scratch, spark.createDataFrame([rec(FlightNum=7)], RECORD), "b1")
+    # The stop came when the month's old files were gone and the new ones not yet there.
+    shutil.rmtree(f"{scratch}/data/Year=2021/Month=3")
+    upsert.merge_flight_batch(spark, scratch, spark.createDataFrame([rec(FlightNum=9, Month=4)], RECORD), "b2")
+    assert flights_of(spark, scratch) == [5, 7, 9]
+
+
+def test_merge_reads_only_the_months_of_a_batch(spark, scratch):
+    rows = [rec(Month=m) for m in (1, 2, 3)]
+    upsert.merge_flight_batch(spark, scratch, spark.createDataFrame(rows, RECORD), "b0")
+    plan = upsert.in_months(upsert.read_flight_table(spark, scratch), [2021 * 12 + 2])
+    assert [r.Month for r in plan.collect()] == [2]
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in text and "Month" in text.split("PartitionFilters: [")[1].split("]")[0]
