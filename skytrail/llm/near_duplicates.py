@@ -165,11 +165,12 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _can_have_partners(sets: DataFrame) -> DataFrame:
-    """Documents (doc) that share enough shingles with the others in ``sets`` taken together.
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(doc, shingle) such that similar documents in ``sets`` have a row with the same shingle.
 
-    The share of a set that any other set holds is an upper limit of its similarity to each of them.
-    Edited copies of one text, each too different from the rest, are thus ruled out one by one.
+    Two similar sets differ in so few shingles that they must share one among the rarest quarter of
+    each, by one order of all shingles. What only one document has comes first in that order, so an
+    edited copy that is too different from all others has no row at all.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +183,15 @@ def _can_have_partners(sets: DataFrame) -> DataFrame:
 
     share, whole = LEAST_SIMILARITY
     shingles = sets.mapInArrow(run, "doc long, size long, shingle long")
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    alone = F.col("size") - F.size("common")
+    rarest = F.col("size") - F.ceil(F.col("size") * share / whole) + 1 - alone
     return (
-        shingles.join(common, "shingle")
+        shingles.join(counts, "shingle")
         .groupBy("doc", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") * whole >= F.col("size") * share)
-        .select("doc")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+        .select("doc", F.explode(F.slice("common", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("rare"))
+        .select("doc", "rare.shingle")
     )
 
 
@@ -230,11 +233,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_rows = stored(placed.join(apart.select("key"), "key"), "near_duplicate_open")
     sets = _full_sets(docs, open_rows.select(F.col("doc").alias("doc_id")).distinct())
-    open_rows = open_rows.join(stored(_can_have_partners(sets), "near_duplicate_partners"), "doc")
-    others = open_rows.select("key", F.col("doc").alias("b"), F.col("component").alias("other"))
+    places = open_rows.select("doc", "component").distinct()
+    rare = stored(_rare_shingles(sets).join(places, "doc"), "near_duplicate_rare_shingles")
+    mixed_up = rare.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    open_rows = rare.join(mixed_up.select("shingle"), "shingle")
+    others = open_rows.select("shingle", F.col("doc").alias("b"), F.col("component").alias("other"))
     rest = (
         open_rows.withColumnRenamed("doc", "a")
-        .join(others, "key")
+        .join(others, "shingle")
         .where("a < b and component <> other")
         .select("a", "b")
         .distinct()
