@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrail.llm.components import connected_components
@@ -166,11 +166,12 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """(doc, shingle) such that similar documents in ``sets`` have a row with the same shingle.
+    """(doc, size, place, shingle) such that similar documents in ``sets`` share a shingle here.
 
     Two similar sets differ in so few shingles that they must share one among the rarest quarter of
     each, by one order of all shingles. What only one document has comes first in that order, so an
-    edited copy that is too different from all others has no row at all.
+    edited copy that is too different from all others has no row at all. ``place`` counts from 0 in
+    that order; what lies before the first common shingle is not shared (see ``_room_for_overlap``).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,11 +191,23 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
         shingles.join(counts, "shingle")
         .groupBy("doc", "size")
         .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-        .select("doc", F.explode(F.slice("common", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("rare"))
-        .select("doc", "rare.shingle")
+        .select(
+            "doc",
+            "size",
+            alone.alias("alone"),
+            F.posexplode(F.slice("common", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("at", "rare"),
+        )
+        .select("doc", "size", (F.col("alone") + F.col("at")).alias("place"), "rare.shingle")
     )
 
 
+def _room_for_overlap() -> Column:
+    """Whether enough of both sets lies from their first common shingle on."""
+    share, whole = LEAST_SIMILARITY
+    overlap = (F.col("size") + F.col("other_size")) * share / (share + whole)
+    return (F.col("size") - F.col("place") >= overlap - 1e-6) & (F.col("other_size") - F.col("other_place") >= overlap - 1e-6)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents (``doc_id``, ``text``) linked by a similarity of 0.75 or more.
 
@@ -237,11 +250,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rare = stored(_rare_shingles(sets).join(places, "doc"), "near_duplicate_rare_shingles")
     mixed_up = rare.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_rows = rare.join(mixed_up.select("shingle"), "shingle")
-    others = open_rows.select("shingle", F.col("doc").alias("b"), F.col("component").alias("other"))
+    others = open_rows.select(
+        "shingle",
+        F.col("doc").alias("b"),
+        F.col("component").alias("other"),
+        F.col("size").alias("other_size"),
+        F.col("place").alias("other_place"),
+    )
     rest = (
         open_rows.withColumnRenamed("doc", "a")
         .join(others, "shingle")
-        .where("a < b and component <> other")
+        .where(F.expr("a < b and component <> other") & _room_for_overlap())
         .select("a", "b")
         .distinct()
     )
