@@ -80,10 +80,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     one document.
     """
     runs = stored(sentence_runs(docs), "sentence_runs")
-    firsts = (
+    # Stored, so that Spark can split the join's partitions where one run is very common.
+    firsts = stored(
         runs.groupBy("run")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where("n > 1"),
+        "sentence_run_firsts",
     )
     repeated = (
         runs.join(firsts, "run")
