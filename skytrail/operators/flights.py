@@ -780,7 +780,7 @@ SELECT DISTINCT * FROM flights
 
 
 # ---------------------------------------------------------------------------
-# Delay propagation
+# Current reports
 # ---------------------------------------------------------------------------
 
 def latest_report_per_flight(records: DataFrame) -> DataFrame:
@@ -801,62 +801,6 @@ def latest_report_per_flight(records: DataFrame) -> DataFrame:
     )
 
 
-def delay_propagation(records: DataFrame, late_minutes: int = 15) -> DataFrame:
-    """How often a late arrival is followed by a late-aircraft delay on the same aircraft's next flight.
-
-    Uses the current report of each flight. Per aircraft (non-NULL TailNum) and day,
-    flown flights are ordered by scheduled departure (then flight number, origin,
-    destination). A pair is two consecutive flights of that order; it is *late*
-    when the first arrived ``late_minutes`` or more late, and *propagated* when the
-    second also records a LateAircraftDelay above 0. Per carrier of the second
-    flight: late pairs, propagated pairs and their ratio. The window is partitioned
-    by (aircraft, day), so each group holds a handful of rows however large the feed.
-    """
-    current = latest_report_per_flight(records).where(
-        F.col("TailNum").isNotNull() & (F.col("Cancelled") == 0)
-    )
-    day = calendar_date()
-    w = Window.partitionBy("TailNum", "day").orderBy("CRSDepTime", "FlightNum", "Origin", "Dest")
-    pairs = (
-        current.select("TailNum", day.alias("day"), "CRSDepTime", "FlightNum", "Origin", "Dest",
-                       "UniqueCarrier", "ArrDelay", "LateAircraftDelay")
-        .where(F.col("day").isNotNull())
-        .withColumn("prev_arr_delay", F.lag("ArrDelay").over(w))
-        .where(F.col("prev_arr_delay") >= late_minutes)
-    )
-    return pairs.groupBy("UniqueCarrier").agg(
-        F.count(F.lit(1)).alias("late_pairs"),
-        F.count_if(F.col("LateAircraftDelay") > 0).alias("propagated"),
-    ).withColumn("propagation_rate", (F.col("propagated") / F.col("late_pairs")).cast("double"))
-
-
-DELAY_PROPAGATION_SQL = """
-WITH cur AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, Dest
-                                 ORDER BY {order}) AS rn
-    FROM flights
-    WHERE Year IS NOT NULL AND Month IS NOT NULL AND DayofMonth IS NOT NULL AND UniqueCarrier IS NOT NULL
-      AND FlightNum IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL
-  ) WHERE rn = 1
-), f AS (
-  SELECT *, try_strptime(printf('%04d-%02d-%02d', Year, Month, DayofMonth), '%Y-%m-%d')::DATE AS day
-  FROM cur WHERE TailNum IS NOT NULL AND Cancelled = 0
-), p AS (
-  SELECT UniqueCarrier, LateAircraftDelay,
-         lag(ArrDelay) OVER (PARTITION BY TailNum, day
-                             ORDER BY CRSDepTime NULLS FIRST, FlightNum, Origin, Dest) AS prev_arr_delay
-  FROM f WHERE day IS NOT NULL
-)
-SELECT UniqueCarrier, count(*) AS late_pairs, count(*) FILTER (WHERE LateAircraftDelay > 0) AS propagated,
-       CAST(count(*) FILTER (WHERE LateAircraftDelay > 0) AS DOUBLE) / count(*) AS propagation_rate
-FROM p WHERE prev_arr_delay >= 15 GROUP BY UniqueCarrier
-""".format(order=", ".join(
-    ["ReportedAt DESC"]
-    + [f"{c} DESC NULLS LAST" for c in schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
-       if c not in schemas.FLIGHT_KEY and c != "ReportedAt"]))
-
-
 # ---------------------------------------------------------------------------
 # Monthly punctuality
 # ---------------------------------------------------------------------------

@@ -68,8 +68,13 @@ def fit_country_index(encoded: DataFrame) -> StringIndexerModel:
     return country_indexer().fit(encoded.where(F.col("country").isNotNull()))
 
 
-def index_category(encoded: DataFrame) -> DataFrame:
-    """Append ``country_index`` (0.0 for the most frequent country); rows without a country are dropped."""
+def index_category(encoded: DataFrame, strict: bool = False) -> DataFrame:
+    """Append ``country_index`` (0.0 for the most frequent country).
+
+    Rows without a country are dropped; with ``strict`` the job fails on them.
+    """
+    if strict:
+        return country_indexer("error").fit(encoded).transform(encoded)
     with_country = encoded.where(F.col("country").isNotNull())
     return fit_country_index(with_country).transform(with_country)
 
@@ -83,14 +88,14 @@ SELECT e.*, CAST(l.idx AS DOUBLE) AS country_index FROM e JOIN l ON l.country =
 """
 
 
-def feature_assembler() -> VectorAssembler:
-    """The nine inputs as one vector; a row with a NULL input is skipped."""
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
+def feature_assembler(strict: bool = False) -> VectorAssembler:
+    """The nine inputs as one vector; a row with a NULL input is skipped, or fails the job if ``strict``."""
+    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error" if strict else "skip")
 
 
-def assemble_features(indexed: DataFrame) -> DataFrame:
+def assemble_features(indexed: DataFrame, strict: bool = False) -> DataFrame:
     """``features`` as an array of the nine inputs in fixed order, with the label."""
-    return feature_assembler().transform(indexed).select(
+    return feature_assembler(strict).transform(indexed).select(
         vector_to_array("features").alias("features"), LABEL
     )
 
@@ -339,3 +344,18 @@ SELECT * EXCLUDE (rn) FROM (
     f"{c} DESC NULLS LAST" for c in ["cname", "email", "gender_str", "age", "address", "country", "register_date",
                                      "friend_count", "lifetime", "game1", "game2", "game3", "game4", "revenue",
                                      "paid_customer_str"]))
+
+
+#: What the subscriber model needs a value in; gender and the paid flag are encoded as 0 when null.
+REQUIRED_COLUMNS = ["country", "age", "friend_count", "lifetime", "game1", "game2", "game3", "game4"]
+
+
+def subscriber_input_check(players: DataFrame) -> DataFrame:
+    """Player records on which strict indexing and assembling would fail, with the missing columns."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS]))
+    return players.select("cid", missing.alias("missing")).where(F.size("missing") > 0)
+
+
+SUBSCRIBER_INPUT_CHECK_SQL = """
+SELECT * FROM (SELECT cid, list_filter([{flags}], lambda x: x IS NOT NULL) AS missing FROM players) WHERE len(missing) > 0
+""".format(flags=", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in REQUIRED_COLUMNS))

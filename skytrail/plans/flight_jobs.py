@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytrail.operators import aircraft
 from skytrail.operators import flights as ops
 from skytrail.sources import tables
 from skytrail.sources.views import register_flight_views, registered_views as list_flight_views
@@ -137,7 +138,11 @@ def flights_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.delay_propagation(tables.flight_records(spark, data_dir))
+    return aircraft.delay_propagation(tables.aircraft_legs(spark, data_dir))
+
+
+def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.turnaround_times(tables.aircraft_legs(spark, data_dir))
 
 
 def carrier_monthly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,7 @@ def subscriber_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     players = tables.players(spark, data_dir)
     model = ops.train_subscriber_model(players)
     return model.score(ops.players_dedup_latest(players))
+
+
+def subscriber_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.subscriber_input_check(tables.players(spark, data_dir))

@@ -107,6 +107,14 @@ PLAYER_COLUMNS = [
     ("paid_customer_str", T.StringType()),
 ]
 
+AIRCRAFT_LEG_COLUMNS = (
+    [("leg_id", T.LongType()), ("aircraft_id", T.LongType())]
+    + [(name, T.IntegerType()) for name in ("Year", "Month", "DayofMonth")]
+    + [("UniqueCarrier", T.StringType()), ("FlightNum", T.IntegerType())]
+    + [("Origin", T.StringType()), ("Dest", T.StringType())]
+    + [(name, T.IntegerType()) for name in ("CRSDepTime", "CRSArrTime", "DepDelay", "ArrDelay", "LateAircraftDelay", "Cancelled")]
+)
+
 LINK_LINE_COLUMNS = [("line_no", T.LongType()), ("line", T.StringType())]
 
 

@@ -62,3 +62,7 @@ def players(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_lines(spark: SparkSession, folder: str) -> DataFrame:
     return conform(read_table(spark, folder, "link_lines"), schemas.LINK_LINE_COLUMNS)
+
+
+def aircraft_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return conform(read_table(spark, folder, "aircraft_legs"), schemas.AIRCRAFT_LEG_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +40,13 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{shared_root(spark)}/{job}/{run or uuid.uuid4().hex}"
 
 
+def written_table(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh folder of the job and read it back, which cuts its lineage."""
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the cluster's file system (any Hadoop URI)."""
     jvm = spark.sparkContext._jvm

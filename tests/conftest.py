@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flights", "carriers", "airports", "countries", "places", "link_lines", "players"]
+TABLES = ["flights", "carriers", "airports", "countries", "places", "link_lines", "players", "aircraft_legs"]
 
 
 @pytest.fixture(scope="session")

@@ -151,28 +151,6 @@ def test_approximate_aggregates_stay_in_bounds(spark, sf_dir, duck):
             assert ranks and min(abs(i - exact_rank) for i in ranks) <= max(1, n / 100)
 
 
-def test_delay_propagation_pairs_consecutive_flights_of_an_aircraft(spark):
-    import datetime
-
-    t = datetime.datetime(2021, 5, 1, 23, 0)
-    later = t + datetime.timedelta(days=2)
-    base = {"Year": 2021, "Month": 5, "DayofMonth": 1, "TailNum": "N1", "UniqueCarrier": "AA", "Origin": "A", "Dest": "B"}
-    rows = [
-        {**base, "FlightNum": 1, "CRSDepTime": 600, "ArrDelay": 30, "ReportedAt": t},
-        # A correction of flight 1: its later report (on time) is the one that counts.
-        {**base, "FlightNum": 1, "CRSDepTime": 600, "ArrDelay": 5, "ReportedAt": later},
-        {**base, "FlightNum": 2, "CRSDepTime": 900, "ArrDelay": 40, "LateAircraftDelay": None, "ReportedAt": t},
-        {**base, "FlightNum": 3, "CRSDepTime": 1200, "ArrDelay": 20, "LateAircraftDelay": 25, "UniqueCarrier": "BB",
-         "ReportedAt": t},
-        {**base, "FlightNum": 4, "CRSDepTime": 1500, "LateAircraftDelay": 10, "Cancelled": 1, "ReportedAt": t},
-        {**base, "FlightNum": 5, "CRSDepTime": 1800, "LateAircraftDelay": 0, "ReportedAt": t},
-        {**base, "FlightNum": 6, "CRSDepTime": 700, "DayofMonth": 2, "LateAircraftDelay": 50, "ReportedAt": t},
-    ]
-    got = {r.UniqueCarrier: (r.late_pairs, r.propagated) for r in ops.delay_propagation(flights_df(spark, rows)).collect()}
-    # Pairs: (1 -> 2) not late; (2 -> 3) late and propagated, carrier BB; (3 -> 5) late, not propagated.
-    assert got == {"BB": (1, 1), "AA": (1, 0)}
-
-
 def test_carrier_monthly_on_time_change(spark):
     rows = ([{"Year": 2021, "Month": 1, "UniqueCarrier": "AA", "ArrDelay": d} for d in (0, 20, 14, None)]
             + [{"Year": 2021, "Month": 3, "UniqueCarrier": "AA", "ArrDelay": d} for d in (0, 1)]

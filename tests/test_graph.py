@@ -107,3 +107,16 @@ def test_top_pagerank_of_many(spark):
     ranks = spark.range(1000).selectExpr("id", "cast(id div 2 as double) as rank")
     top = [r.id for r in top_pagerank(ranks, k=100).collect()]
     assert top == [i for high in range(998, 898, -2) for i in (high, high + 1)]
+
+
+def test_friend_groups_follow_mutual_links_only(spark):
+    rows = [(1, 5), (5, 1), (5, 9), (9, 5), (2, 3), (3, 2), (9, 2), (7, 7), (7, 1)]
+    edges = ops.graph_edges(spark.createDataFrame(rows, "src long, dst long"))
+    got = {tuple(r) for r in ops.friend_groups(edges).collect()}
+    assert got == {(1, 1, 3), (5, 1, 3), (9, 1, 3), (2, 2, 2), (3, 2, 2)}
+
+
+def test_follow_suggestions(spark):
+    rows = [(1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (2, 1), (2, 2)]
+    edges = ops.graph_edges(spark.createDataFrame(rows, "src long, dst long"))
+    assert {tuple(r) for r in ops.follow_suggestions(edges).collect()} == {(1, 1, 4, 2), (1, 2, 5, 1), (2, 1, 3, 1)}

@@ -97,3 +97,10 @@ def test_split_of_the_whole_chain_does_not_follow_partitions(spark, sf_dir):
     results = [ops.train_subscriber_model(p) for p in (players, players.repartition(7))]
     assert results[0].test_rows == results[1].test_rows
     assert abs(results[0].quality.first().auc - results[1].quality.first().auc) < 1e-6
+
+
+def test_strict_indexing_fails_on_a_missing_country(spark):
+    rows = spark.createDataFrame([("x",), (None,)], "country string")
+    assert ops.index_category(rows).count() == 1
+    with pytest.raises(Exception):
+        ops.index_category(rows, strict=True).collect()
