@@ -31,6 +31,13 @@ PATTERN = re.compile(
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"
 )
 
+#: Codes in use, none of which starts another one; nothing if a number has none of them.
+COUNTRY_CODE = re.compile(
+    r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|21[12368]|2[2-4]\d|25[0-8]|26\d|29[01789]|35\d|37\d|38[0-35-79]|42[013]|50\d|59\d|67[02-9]|68[0-35-9]|69[0-2]"
+    r"|80[08]|85[02356]|87[08]|88[0-368]|96[0-8]|97[0-79]|99[1-68]|"
+)
+
 
 class Pseudonyms:
     """Keyed permutations of the values of each format."""
@@ -75,9 +82,10 @@ class Pseudonyms:
         return refilled(text, body + check_digit(body))
 
     def phone(self, text: str) -> str:
-        """The country code stays."""
-        code = re.match(r"\+\d+|", text).end()
-        return text[:code] + refilled(text[code:], self.digits(re.sub(r"\D", "", text[code:]), "phone"))
+        """The country code stays; how a number is spaced makes no difference."""
+        digits = re.sub(r"\D", "", text)
+        code = COUNTRY_CODE.match(digits)[0] if text[0] == "+" else ""
+        return refilled(text, code + self.digits(digits[len(code) :], "phone"))
 
     def address(self, text: str) -> str | None:
         parts = [int(p) for p in text.split(".")]

@@ -114,6 +114,17 @@ def test_pseudonyms_keep_format_and_links(spark, no_docs):
     assert pseudonyms.pseudonymised(no_docs, b"test").count() == 0
 
 
+def test_phone_pseudonyms_do_not_depend_on_spacing(spark):
+    # Invented phone numbers.
+    texts = ["+12125551234", "+1 (212) 555-1234", "+4930 1234567", "+49 30 1234567", "+49301234567", "+353 1 234 5678", "+999 1234 5678"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.pseudonymised(table, b"test").orderBy("doc_id").collect()]
+    assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(got, texts))
+    digits = [re.sub(r"\D", "", t) for t in got]
+    assert digits[0] == digits[1] != "12125551234" and digits[2] == digits[3] == digits[4]
+    assert digits[0][0] == "1" and digits[2][:2] == "49" and digits[2][2:4] != "30" and digits[5][:3] == "353"
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(300)]
