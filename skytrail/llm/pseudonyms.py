@@ -22,14 +22,22 @@ KINDS = ("card", "phone", "address", "date", "mail")
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
 
-PATTERN = re.compile(
+PLAIN_KINDS = (
     r"(?P<mail>(?<![\w.+-])[A-Za-z0-9][\w.+-]*(?=@[\w-]+(?:\.[\w-]+)+))"
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?<![\w./-])(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}[./-]\d{1,2}[./-]\d{4})(?![\w]|[./-]\d)"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|-\d)"
-    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}"
+)
+PHONE = (
+    r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"
 )
+#: A row of digit groups, which may hold cards, other numbers or both.
+DIGIT_ROW = r"(?<!\w)(?P<card>\d(?:[ -]?\d){12,})(?!\w)"
+BESIDE_CARDS = re.compile(f"{PLAIN_KINDS}|{PHONE}")
+PATTERN = re.compile(f"{PLAIN_KINDS}|{DIGIT_ROW}|{PHONE}")
+CARD_LENGTHS = range(13, 20)
+#: Cards are written in up to five groups; longer runs of short groups are tables of numbers.
+CARD_GROUPS = 5
 
 #: Codes in use, none of which starts another one; nothing if a number has none of them.
 COUNTRY_CODE = re.compile(
@@ -73,12 +81,9 @@ class Pseudonyms:
             out.append(chr(97 + letter))
         return "".join(reversed(out))
 
-    def card(self, text: str) -> str | None:
+    def card(self, text: str) -> str:
         """A number with a right check digit becomes another one."""
-        digits = re.sub(r"\D", "", text)
-        if check_digit(digits[:-1]) != digits[-1]:
-            return None
-        body = self.digits(digits[:-1], "card")
+        body = self.digits(re.sub(r"\D", "", text)[:-1], "card")
         return refilled(text, body + check_digit(body))
 
     def phone(self, text: str) -> str:
@@ -121,6 +126,29 @@ def check_digit(digits: str) -> str:
     return str(-(doubled + sum(map(int, digits[-2::-2]))) % 10)
 
 
+def card_spans(row: str) -> list[tuple[int, int]]:
+    """Where the cards lie in a row of digit groups: whole groups with a right check digit.
+
+    Of runs that overlap, one that starts like a card (3 to 6) and has the usual 16 digits is taken
+    first, then the longest.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", row)]
+    runs = {(begin, end) for i, (begin, _) in enumerate(groups) for _, end in groups[i : i + CARD_GROUPS]}
+    if len(row) < 2 * CARD_LENGTHS.stop:
+        runs.add((0, len(row)))
+    valid = []
+    for begin, end in runs:
+        digits = re.sub(r"\D", "", row[begin:end])
+        if len(digits) in CARD_LENGTHS and check_digit(digits[:-1]) == digits[-1]:
+            valid.append((digits[0] not in "3456", len(digits) != 16, -len(digits), begin, end))
+    taken, spans = bytearray(len(row)), []
+    for *_, begin, end in sorted(valid):
+        if not any(taken[begin:end]):
+            taken[begin:end] = b"\1" * (end - begin)
+            spans.append((begin, end))
+    return sorted(spans)
+
+
 def refilled(text: str, digits: str) -> str:
     """``text`` with its digits replaced one by one."""
     left = iter(digits)
@@ -143,10 +171,20 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
 
                 def replace(match: re.Match) -> str:
                     kind = match.lastgroup
+                    if kind == "card":
+                        return replace_row(match[0])
                     new = getattr(names, kind)(match[0])
                     found[kind] += new is not None
                     return match[0] if new is None else new
 
+                def replace_row(row: str) -> str:
+                    out, at = [], 0
+                    for begin, end in card_spans(row):
+                        out += [BESIDE_CARDS.sub(replace, row[at:begin]), names.card(row[begin:end])]
+                        found["card"] += 1
+                        at = end
+                    return "".join(out) + BESIDE_CARDS.sub(replace, row[at:])
+
                 texts.append(PATTERN.sub(replace, text) if text else text)
                 counts.append(tuple(found.values()))
             columns = [pa.array(c, pa.int64()) for c in zip(*counts)] if counts else [pa.array([], pa.int64())] * 5

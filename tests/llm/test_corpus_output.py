@@ -125,6 +125,22 @@ def test_phone_pseudonyms_do_not_depend_on_spacing(spark):
     assert digits[0][0] == "1" and digits[2][:2] == "49" and digits[2][2:4] != "30" and digits[5][:3] == "353"
 
 
+def test_cards_beside_other_numbers(spark):
+    # Invented phone number and dates; the card numbers are the usual ones for trials.
+    card = "4111 1111 1111 1111"
+    texts = [
+        card, f"{card} 12/27", f"{card} 123", f"123 {card}", f"2024 {card} 99", f"{card} 5500 0000 0000 0004",
+        f"212-555-1234 {card}", f"{card} 2024-01-31", "378-282-2463-10005", "4111 1111 1111 1112 12", " ".join("123456789" * 9),
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = pseudonyms.pseudonymised(table, b"test").orderBy("doc_id").collect()
+    assert [r.n_card for r in got] == [1, 1, 1, 1, 1, 2, 1, 1, 1, 0, 0]
+    assert all(got[0].text in r.text and card not in r.text for r in got[:8])
+    assert got[1].text.endswith(" 12/27") and got[3].text.startswith("123 ")
+    assert got[6].n_phone == got[7].n_date == 1
+    assert [r.text for r in got[9:]] == texts[9:]
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(300)]
