@@ -47,7 +47,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     k, base = SHINGLE_WORDS, np.uint64(0xD6E8FEB86659FD93)
     rolling = np.zeros(max(0, len(h) - k + 1), np.uint64)
     for i in range(k):
-        rolling = rolling * base + h[i : len(h) - k + 1 + i]
+        rolling = rolling * base + h[i : i + len(rolling)]
     rolling = mixed(rolling)
     sets = []
     for first, n in zip(found.first, counts):

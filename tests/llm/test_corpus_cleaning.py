@@ -27,6 +27,12 @@ def test_near_duplicates_match_brute_force(docs, texts, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_short_documents_alone(spark):
+    for n in range(6):
+        table = spark.createDataFrame([(1, "word " * n)], "doc_id long, text string")
+        assert [r.n_shingles for r in near_duplicates.near_duplicate_groups(table).collect()] == [min(n, 1)]
+
+
 def test_registers_estimate_similarity():
     rng = np.random.default_rng(1)
     for size, shared in ((3, 3), (4, 3), (2000, 1600)):
