@@ -32,6 +32,7 @@ def texts() -> dict[int, str | None]:
         10: "12 34 !!",
         11: "é" * 99 + " ünïcödé 漢字 " + "na " * 400,
         12: _prose(rng, 20_000),
+        13: "before <|endoftext|> after<|endoftext|>  end",
     }
     return out
 
