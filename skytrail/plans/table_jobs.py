@@ -25,6 +25,8 @@ def flights_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a flight table in four batches, in the order of the reports.
 
+    Records without a report time come first.
+
     The table's folder is fixed per feed, so a stopped job goes on with the first unfinished batch.
     """
     records = tables.flight_records(spark, data_dir)
@@ -34,6 +36,6 @@ def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_folder(spark, "flights_upsert", run)
     first, last = feed[1] or 0, feed[2] or 0
     for number in range(UPSERT_BATCHES):
-        part = F.floor((seconds - first) * UPSERT_BATCHES / (last - first + 1))
+        part = F.coalesce(F.floor((seconds - first) * UPSERT_BATCHES / (last - first + 1)), F.lit(0))
         upsert.merge_flight_batch(spark, base, records.where(part == number), f"reports-{number}")
     return upsert.read_flight_table(spark, base)

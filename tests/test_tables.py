@@ -7,7 +7,7 @@ import shutil
 import pytest
 
 from skytrail import schemas
-from skytrail.plans import ingest, upsert
+from skytrail.plans import ingest, table_jobs, upsert
 
 RECORD = schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS)
 NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
@@ -107,3 +107,11 @@ def test_merge_reads_only_the_months_of_a_batch(spark, scratch):
     assert [r.Month for r in plan.collect()] == [2]
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in text and "Month" in text.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_records_without_a_report_time_are_merged(spark, scratch):
+    times = [None, datetime.datetime(2024, 1, 1), datetime.datetime(2024, 3, 1)]
+    rows = [rec(FlightNum=n, ReportedAt=t) for n, t in enumerate(times)]
+    spark.createDataFrame(rows, RECORD).write.parquet(f"{scratch}/flights.parquet")
+    merged = table_jobs.flights_upsert_corrections(spark, scratch).collect()
+    assert {r.ReportedAt for r in merged} == set(times)
