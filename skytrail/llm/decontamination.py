@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from skytrail.llm.text_batches import text_slices, words
 
 FEATURES = 1 << 16
-RANK = 192
 OVERSAMPLING = 32
-#: Lengths of the windows, each moved by half its length.
-WINDOW_WORDS = (16, 32, 64)
+#: Length of the shortest windows; others are twice as long each, up to the longest passage. All are
+#: moved by half their length.
+LEAST_WINDOW = 16
 LEAST_COSINE = 0.6
 #: Share of a window's weight that lies on words of the passages, below which no cosine is computed.
 LEAST_KNOWN_SHARE = 0.75 * LEAST_COSINE**2
-#: Passages that share a latent space; larger benchmarks are searched in several passes, because a
-#: space of fixed rank tells fewer passages apart the more it has to hold.
+#: Passages that share a latent space, about; larger benchmarks are searched in several passes. The
+#: space has a dimension for each of them: with fewer, it would hold some passages so badly that even
+#: exact copies are missed.
 PASSAGES_AT_ONCE = 400
 MOST_OF_PASSAGE = 0.8
 HALF_OF_PASSAGE = 0.55
@@ -64,13 +65,14 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix of ``passages``, weights included.
 
     The rows of the matrix stay with their tasks. Two sketches are summed over them: the products of
-    the random projections with each other, and with the features. The result (FEATURES x RANK) turns
-    word counts into latent vectors.
+    the random projections with each other, and with the features. The result (FEATURES x rank, at most
+    the number of passages) turns word counts into latent vectors.
     """
-    size = RANK + OVERSAMPLING
+    rank = passages.count()
+    size = rank + OVERSAMPLING
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(3).standard_normal((FEATURES, size)).astype(np.float32)
+        random = np.random.default_rng(3).standard_normal((FEATURES, size), np.float32)
         gram, sketch = np.zeros((size, size)), {}
         for _, data, offsets in text_slices(batches):
             found = words(data, offsets, punctuation=False)
@@ -100,19 +102,25 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("cells"))
         .select("row", "cells.value")
     )
-    table = np.zeros((FEATURES + size, size))
+    gram, sketch = np.zeros((size, size)), {}
     for row in summed.toLocalIterator():
-        table[row.row] = row.value
+        if row.row < FEATURES:
+            sketch[row.row] = np.array(row.value)
+        else:
+            gram[row.row - FEATURES] = row.value
     # With Y the projections and A the matrix: an orthonormal basis of Y is Y W, and B = (Y W)' A.
-    values, vectors = np.linalg.eigh(table[FEATURES:])
+    values, vectors = np.linalg.eigh(gram)
     good = values > 1e-9 * max(values.max(), 1e-300)
     basis = vectors[:, good] / np.sqrt(values[good])
-    small = table[:FEATURES] @ basis
-    if not small.size:
+    if not sketch or not basis.size:
         return np.zeros((FEATURES, 1), np.float32)
+    features = np.array(list(sketch))
+    small = np.array(list(sketch.values())) @ basis
     inner, turned = np.linalg.eigh(small.T @ small)
-    leading = turned[:, ::-1][:, :RANK] / np.sqrt(np.maximum(inner[::-1][:RANK], 1e-12))
-    return ((small @ leading) * weights[:, None]).astype(np.float32)
+    leading = turned[:, ::-1][:, :rank] / np.sqrt(np.maximum(inner[::-1][:rank], 1e-12))
+    space = np.zeros((FEATURES, leading.shape[1]), np.float32)
+    space[features] = (small @ leading) * weights[features, None]
+    return space
 
 
 def common_subsequence(passage: np.ndarray, text: np.ndarray) -> int:
@@ -160,6 +168,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, weights: np.ndarray) -> DataF
             items.append(row.item_id)
             passages.append(hashes)
             latent.append(vector / np.linalg.norm(vector))
+    window_words = [LEAST_WINDOW]
+    while window_words[-1] < max(map(len, passages), default=0):
+        window_words.append(2 * window_words[-1])
     known = np.flatnonzero(number == 0)
     number[known] = np.arange(len(known))
     # What each word of the passages adds to the product of a window with every passage.
@@ -174,7 +185,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, weights: np.ndarray) -> DataF
         total = np.concatenate([[0], np.cumsum(energy[features])])
         shared = np.concatenate([[0], np.cumsum(energy[features[at_known]])])
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for size in WINDOW_WORDS:
+        for size in window_words:
             starts = np.arange(0, max(1, len(features) - size // 2), size // 2)
             ends = np.minimum(starts + size, len(features))
             low, high = np.searchsorted(at_known, starts), np.searchsorted(at_known, ends)
@@ -187,7 +198,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, weights: np.ndarray) -> DataF
                 cosines = np.add.reduceat(products[numbers[flat]], first, axis=0) / np.sqrt(whole[own])[:, None]
                 for window, item in np.argwhere(cosines >= LEAST_COSINE).tolist():
                     middle = int(starts[own[window]] + ends[own[window]]) // 2
-                    place = item, middle // WINDOW_WORDS[0]
+                    place = item, middle // LEAST_WINDOW
                     best[place] = max(best.get(place, (0.0, 0)), (float(cosines[window, item]), middle))
         return best
 

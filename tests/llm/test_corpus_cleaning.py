@@ -1,6 +1,7 @@
 """Duplicates, repeated text and benchmark leaks against brute force on small documents."""
 
 import hashlib
+import random
 
 import numpy as np
 
@@ -76,3 +77,18 @@ def test_benchmark_leaks(spark, docs, texts, no_docs):
     assert got == {(3, 0), (4, 0), (3, 1), (4, 1)}
     assert decontamination.leaked_passages(no_docs, benchmark).count() == 0
     assert decontamination.leaked_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_exact_copies_of_many_and_of_long_passages(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    items = [(i, prose(rng.randint(20, 50))) for i in range(390)] + [(i, prose(i - 200)) for i in range(400, 1000, 200)]
+    texts = [(i, f"{prose(rng.randint(80, 120))} {text} {prose(100)}") for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    # More passages than are searched at once.
+    for more in (0, 450):
+        others = spark.createDataFrame([(5000 + i, prose(30)) for i in range(more)], benchmark.schema)
+        table = spark.createDataFrame(texts, "doc_id long, text string")
+        found = decontamination.leaked_passages(table, benchmark.union(others)).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
