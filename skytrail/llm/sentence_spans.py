@@ -1,13 +1,18 @@
 """Remove passages that repeat across documents, by hashing every run of consecutive sentences.
 
-Sentences end at a full stop, question or exclamation mark before white space, or at a line's end.
-Every run of ``SPAN_SENTENCES`` sentences is hashed. Runs that also occur earlier (in a document with a
+Sentences end at a full stop, question or exclamation mark before white space, at such a mark of another
+script, or at a line's end; quotes and brackets that close after the mark belong to them. Long sentences
+are split after words whose hash is the smallest around, so that the same words are split alike in any
+surroundings; the parts count as sentences. In scripts without spaces each character counts as a word.
+
+Every run of three sentences is hashed, and shorter runs if they have enough words. Runs that also occur earlier (in a document with a
 smaller id, or before in the same one) mark their sentences; marked stretches with enough words go, so
 the first occurrence of a passage stays whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,25 +23,38 @@ from pyspark.sql import functions as F
 from skytrail.llm.stored import stored
 from skytrail.llm.text_batches import mixed, text_slices, words
 
-SPAN_SENTENCES = 3
+MOST_SENTENCES = 3
 #: Shorter stretches are everyday phrases rather than passages.
 LEAST_WORDS = 20
+#: Sentences with more words are split.
+LONG_SENTENCE = 40
+#: Words on either side that a place to split depends on.
+SPLIT_REACH = 4
 
-_closing = np.isin(np.arange(256), list(b".!?"))
-_space = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_closers = "(?:" + "|".join(map(re.escape, "\"')]’”»」』）")) + ")*"
+_ends = re.compile(f"[.!?]{_closers}(?=[ \t-\r])".encode())
+_other_ends = re.compile(f"(?:{'|'.join('。！？｡．।॥؟۔።။។։')}){_closers}".encode())
 
 
 def sentences(data: np.ndarray, offsets: np.ndarray):
     """Hash, words, start and text of every sentence; sentences touch, so they cover their text."""
-    found = words(data, offsets)
+    found = words(data, offsets, characters=True)
     after = np.zeros(len(found.starts), bool)  # does a sentence end with this word?
     if len(after):
-        following = np.append(data, 10)[found.ends]
-        after = _closing[data[found.ends - 1]] & _space[following]
+        text, patterns = data.tobytes(), (_ends, _other_ends) if data.max() >= 0x80 else (_ends,)
+        marks = [
+            m.end()
+            for begin, end in zip(offsets.tolist(), offsets[1:].tolist())
+            for pattern in patterns
+            for m in pattern.finditer(text, begin, end)
+        ]
+        at = np.searchsorted(found.starts, np.array(marks, np.int64)) - 1
+        after[at] = True
         line_ends = np.concatenate([[0], np.cumsum(data == 10)])
         after[:-1] |= line_ends[found.starts[1:]] > line_ends[found.ends[:-1]]
         lasts = found.first[1:] - 1
         after[lasts[np.diff(found.first) > 0]] = True
+        after |= _splits(found.hashes, np.cumsum(after) - after)
     first = np.concatenate([[0], np.flatnonzero(after) + 1])[:-1]
     counts = np.diff(np.append(first, len(after)))
     place = np.arange(len(after)) - np.repeat(first, counts)
@@ -46,28 +64,44 @@ def sentences(data: np.ndarray, offsets: np.ndarray):
     return hashes, counts, found.starts[first], owner
 
 
+def _splits(hashes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """After which words long sentences are split; ``sentence`` numbers the sentence of each word."""
+    values = mixed(hashes)
+    smallest = np.bincount(sentence)[sentence] > LONG_SENTENCE
+    for d in range(1, SPLIT_REACH + 1):
+        apart = sentence[d:] != sentence[:-d]
+        smallest[d:] &= apart | (values[d:] < values[:-d])
+        smallest[:-d] &= apart | (values[:-d] <= values[d:])
+    return smallest
+
+
 def sentence_runs(docs: DataFrame) -> DataFrame:
-    """(run, doc_id, place) for every run of sentences, place being its first sentence."""
+    """(run, doc_id, place) for every run of sentences.
+
+    The place is the first sentence's number times ``MOST_SENTENCES``, plus the number of further ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            hashes, _, _, owner = sentences(data, offsets)
-            n = len(hashes) - SPAN_SENTENCES + 1
-            if n < 1:
-                continue
-            runs = np.zeros(n, np.uint64)
-            for i in range(SPAN_SENTENCES):
-                runs = runs * np.uint64(0xD6E8FEB86659FD93) + hashes[i : i + n]
-            inside = owner[:n] == owner[SPAN_SENTENCES - 1 :]
-            place = np.arange(n) - np.searchsorted(owner, owner[:n])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(mixed(runs)[inside].view(np.int64)),
-                    rows["doc_id"].take(pa.array(owner[:n][inside])),
-                    pa.array(place[inside].astype(np.int32)),
-                ],
-                ["run", "doc_id", "place"],
-            )
+            hashes, counts, _, owner = sentences(data, offsets)
+            total = np.concatenate([[0], np.cumsum(counts)])
+            place = np.arange(len(hashes)) - np.searchsorted(owner, owner)
+            for more in range(min(MOST_SENTENCES, len(hashes))):
+                n = len(hashes) - more
+                runs = np.full(n, more, np.uint64)
+                for i in range(more + 1):
+                    runs = runs * np.uint64(0xD6E8FEB86659FD93) + hashes[i : i + n]
+                wanted = owner[:n] == owner[more:]
+                if more + 1 < MOST_SENTENCES:
+                    wanted &= total[more + 1 :] - total[:n] >= LEAST_WORDS
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(mixed(runs)[wanted].view(np.int64)),
+                        rows["doc_id"].take(pa.array(owner[:n][wanted])),
+                        pa.array((place[:n] * MOST_SENTENCES + more)[wanted].astype(np.int32)),
+                    ],
+                    ["run", "doc_id", "place"],
+                )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "run long, doc_id long, place int")
 
@@ -102,8 +136,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
             for row, places in enumerate(rows["places"].to_pylist()):
                 own = slice(first[row], first[row + 1])
                 gone = np.zeros(first[row + 1] - first[row] + 1, bool)
-                for i in range(SPAN_SENTENCES if places else 0):
-                    gone[np.array(places) + i] = True
+                begin, more = np.divmod(np.array(places or [], np.int64), MOST_SENTENCES)
+                for i in range(MOST_SENTENCES):
+                    gone[begin[more >= i] + i] = True
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
                 for begin, end in zip(turns[::2], turns[1::2]):
                     gone[begin:end] = counts[own][begin:end].sum() >= LEAST_WORDS

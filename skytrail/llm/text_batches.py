@@ -83,15 +83,29 @@ class Words:
     first: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True) -> Words:
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces start: Chinese, Japanese, Thai, Lao, Burmese, Khmer."""
+    after = np.append(data[1:], 0)
+    return (
+        ((data >= 0xE3) & (data <= 0xE9))
+        | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+        | ((data == 0xE1) & (((after >= 0x80) & (after <= 0x82)) | (after == 0x9E) | (after == 0x9F)))
+        | ((data == 0xF0) & (after >= 0xA0) & (after <= 0xB3))
+    )
+
+
+def words(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True, characters: bool = False) -> Words:
     """The words of the texts that lie one after the other in ``data``.
 
-    Without ``punctuation``, ASCII characters other than letters and digits separate words too.
+    Without ``punctuation``, ASCII characters other than letters and digits separate words too. With
+    ``characters``, each character of a script without spaces starts a word.
     """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = (_in_word if punctuation else _alphanumeric)[data]
     text_start = np.zeros(len(data) + 1, bool)
     text_start[offsets] = True
+    if characters and data.max(initial=0) >= 0xE0:
+        text_start[:-1] |= _unspaced(data)
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | text_start))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | text_start))
     return Words(starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, offsets))

@@ -69,6 +69,25 @@ def test_repeated_passage_stays_in_its_first_document(docs, texts, no_docs):
     assert sentence_spans.without_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_of_few_sentences_and_other_scripts(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+    signs = lambda n, first: "".join(chr(first + rng.randrange(400)) for _ in range(n))
+    hindi = lambda n: " ".join("".join(rng.choices("कखगघचछजझटठडढ", k=5)) for _ in range(n))
+    cases = [
+        (prose, prose(30) + "."), (prose, f'{prose(12)}." {prose(12)}.'), (prose, prose(120)),
+        (lambda n: signs(n, 0x4E00), "。".join(signs(15, 0x4E00) for _ in range(4)) + "。"),
+        (hindi, "। ".join(hindi(9) for _ in range(4)) + "।"),
+    ]
+    for other, passage in cases:
+        stop = {"。": "。", "।": "। "}.get(passage[-1], ". " if passage[-1] == "." else " ")
+        texts = [f"{other(30)}{stop}{passage} {other(30)}" for _ in range(2)]
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        first, second = sentence_spans.without_repeated_passages(table).orderBy("doc_id").collect()
+        assert first.text == texts[0] and second.removed_words >= 20
+        assert second.text.startswith(texts[1][:25]) and second.text.endswith(texts[1][-25:])
+
+
 def test_benchmark_leaks(spark, docs, texts, no_docs):
     words = texts[3].split()
     items = {0: " ".join(words[45:85]), 1: " ".join(w for i, w in enumerate(words[45:85]) if i % 5), 2: "none of this occurs", 3: None, 4: ""}
