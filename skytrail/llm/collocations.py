@@ -6,7 +6,8 @@ them to all shorter phrases, since a phrase occurs exactly where a window starts
 exploded apart. Partial sums collapse frequent words before each shuffle.
 
 Windows hold word numbers, hashes of 64 bits, since counting strings takes several times as long. The
-vocabulary shows whether two words share a number; if so, all words are numbered anew by another hash.
+vocabulary shows whether a frequent word shares its number; if so, all words are numbered anew by another
+hash. Windows end before rare words, as far as a bitmap of fixed size knows them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from skytrail.sources import tables
 #: The language of texts without one.
 NO_LANGUAGE = "und"
 
+#: Words are looked up in a bitmap of 2 ** 23 places.
+PLACE_BITS = 23
+
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 #: Marks and line ends that no phrase crosses; words also end at spaces and tabs.
@@ -52,8 +56,8 @@ def _word_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return np.maximum(numbers, np.uint64(1)).view(np.int64)
 
 
-def _vocabulary(docs: DataFrame, seed: int, bits: int) -> DataFrame:
-    """The ``number`` of every ``word``; ``clash`` tells that another word has the same."""
+def _vocabulary(docs: DataFrame, min_count: int, seed: int, bits: int) -> DataFrame:
+    """The ``number`` of every frequent ``word``; ``clash`` tells that another word has the same."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches):
@@ -65,23 +69,43 @@ def _vocabulary(docs: DataFrame, seed: int, bits: int) -> DataFrame:
             new[1:] = (np.diff(numbers[order]) != 0) | (np.diff(other[order]) != 0)
             first, raw = order[new], data.tobytes()
             words = [raw[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist())]
+            counts = np.diff(np.append(np.flatnonzero(new), len(order)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers[first]), pa.array(words, pa.binary()).cast(pa.string())], ["number", "word"]
+                [pa.array(numbers[first]), pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)],
+                ["number", "word", "n"],
             )
 
-    words = docs.select("text").mapInArrow(numbered, "number long, word string")
-    return words.groupBy("number").agg(F.min("word").alias("word"), (F.min("word") != F.max("word")).alias("clash"))
+    words = docs.select("text").mapInArrow(numbered, "number long, word string, n long")
+    lowest, highest = F.min("word"), F.max("word")
+    words = words.groupBy("number").agg(F.sum("n").alias("n"), lowest.alias("word"), (lowest != highest).alias("clash"))
+    return words.where(F.col("n") >= min_count).drop("n")
+
+
+def _frequent_bits(vocabulary: DataFrame) -> bytes:
+    """A bitmap of 1 MB in which the places of all frequent words are set, and by chance those of some others."""
+    place = F.pmod("number", F.lit(1 << PLACE_BITS)) + 1
+    parts = vocabulary.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = bytearray((1 << PLACE_BITS) // 8)
+    for row in parts.collect():
+        start = (row.part - 1) * len(row.bits)
+        bits[start : start + len(row.bits)] = row.bits
+    return bytes(bits)
 
 
-def _windows(docs: DataFrame, size: int, seed: int, bits: int) -> DataFrame:
-    """One row per word: its number in ``w1``, those of the words after it in ``w2`` and so on."""
+def _windows(docs: DataFrame, size: int, frequent: bytes, seed: int, bits: int) -> DataFrame:
+    """One row per word: its number in ``w1``, those of the words after it in ``w2`` and so on.
+
+    A window ends with its piece or before a rare word, since no phrase with that word is frequent.
+    """
     columns = [f"w{n}" for n in range(1, size + 1)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.unpackbits(np.frombuffer(frequent, np.uint8), bitorder="little")
         for rows, data, offsets in text_slices(batches):
             data = _lower[data]
             starts, ends = _word_spans(data, offsets)
             numbers = _word_numbers(data, starts, ends, seed, bits)
+            numbers = np.where(places[numbers & ((1 << PLACE_BITS) - 1)], numbers, 0)
             # A text's start ends a piece too.
             breaks = _ends_piece[data]
             breaks[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -89,7 +113,7 @@ def _windows(docs: DataFrame, size: int, seed: int, bits: int) -> DataFrame:
             following = [numbers]
             for n in range(1, size):
                 later = np.zeros_like(numbers)
-                later[:-n] = np.where(piece[n:] == piece[:-n], numbers[n:], 0)
+                later[:-n] = np.where((piece[n:] == piece[:-n]) & (following[-1][:-n] != 0), numbers[n:], 0)
                 following.append(later)
             languages = rows["lang"].take(pa.array(np.searchsorted(offsets, starts, "right") - 1))
             yield pa.RecordBatch.from_arrays([languages, *map(pa.array, following)], ["lang", *columns])
@@ -106,22 +130,23 @@ def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, bits
     ``number`` and ``word``. Fewer ``bits`` make numbers clash more often.
     """
     for seed in count():
-        vocabulary = stored(_vocabulary(docs, seed, bits), "vocabulary")
+        vocabulary = stored(_vocabulary(docs, min_count, seed, bits), "vocabulary")
         if vocabulary.where("clash").isEmpty():
             break
     columns = [f"w{n}" for n in range(1, max_words + 1)]
-    longest = _windows(docs, max_words, seed, bits).groupBy("lang", *columns).agg(F.count("*").alias("n"))
+    windows = _windows(docs, max_words, _frequent_bits(vocabulary), seed, bits)
+    longest = windows.groupBy("lang", *columns).agg(F.count("*").alias("n"))
     shorter = docs.sparkSession.sql(
-        f"SELECT lang, {', '.join(columns[:-1])}, 0L AS {columns[-1]}, sum(n) AS n FROM {{longest}} "
-        f"GROUP BY lang, ROLLUP ({', '.join(columns[:-1])})",
+        f"SELECT lang, {', '.join(columns[:-1])}, sum(n) AS n FROM {{longest}} GROUP BY lang, ROLLUP ({', '.join(columns[:-1])})",
         longest=longest,
     )
-    # Summed columns are null. Where a column that is kept apart is 0, the piece ended before it.
-    words = F.array_compact(F.array(*columns))
-    longest = longest.where(F.col(columns[-1]) != 0).select("lang", words.alias("words"), "n")
+    # Both sides read the same shuffled counts, as long as no filter on columns alone moves below them.
+    full = F.when(F.col(columns[-1]) != 0, F.col("n")) >= min_count
+    longest = longest.where(full).select("lang", F.array(*columns).alias("words"), "n")
+    # Summed columns are null. Where a column that is kept apart is 0, the window ended before it.
     shorter = shorter.select("lang", F.array_compact(F.array(*columns[:-1])).alias("words"), "n").where(~F.array_contains("words", 0))
-    counted = longest.unionByName(shorter)
-    return stored(counted.where((F.col("n") >= min_count) | (F.size("words") == 0)), "phrases"), vocabulary.select("number", "word")
+    counted = longest.unionByName(shorter.where((F.col("n") >= min_count) | (F.size("words") == 0)))
+    return stored(counted, "phrases"), vocabulary.select("number", "word")
 
 
 def _part(start: Column, length: Column) -> Column:
