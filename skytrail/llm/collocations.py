@@ -13,6 +13,8 @@ hash. Windows end before rare words, as far as a bitmap of fixed size knows them
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import count
 
 import numpy as np
@@ -37,48 +39,82 @@ _ends_piece = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _in_word = ~_ends_piece & ~np.isin(np.arange(256), list(b" \t"))
 
 
-def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of the texts that lie one after the other in ``data`` start and end."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _in_word[data]
-    text_start = np.zeros(len(data) + 1, bool)
-    text_start[offsets] = True
-    return np.flatnonzero(inside[1:] & (~inside[:-1] | text_start)), np.flatnonzero(inside[:-1] & (~inside[1:] | text_start))
-
-
-def _word_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int, bits: int = 64) -> np.ndarray:
-    """A number of so many bits for each word, never 0; each seed gives other numbers."""
-    up, down = powers(len(data) + 1)
-    letters = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letters[data] * up[: len(data)], out=sums[1:])
-    numbers = mixed((sums[ends] - sums[starts]) * down[starts]) >> np.uint64(64 - bits)
-    return np.maximum(numbers, np.uint64(1)).view(np.int64)
+@dataclass
+class _Words:
+    """The words of several texts that lie one after the other in ``data``, in lower case."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    #: Place of each word's language in ``names``.
+    language: np.ndarray
+    names: list[str]
+    #: Counts the ends of pieces and texts before each word.
+    piece: np.ndarray
+
+    def numbers(self, seed: int, bits: int = 64) -> np.ndarray:
+        """A number of so many bits for each word of a language, never 0; each seed gives other numbers."""
+        up, down = powers(len(self.data) + 1)
+        letters = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(letters[self.data] * up[: len(self.data)], out=sums[1:])
+        hashes = mixed((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        of_names = [int.from_bytes(blake2b(n.encode(), digest_size=8, key=b"%d" % seed).digest()) for n in self.names]
+        hashes = mixed(hashes ^ np.array(of_names, np.uint64)[self.language]) >> np.uint64(64 - bits)
+        return np.maximum(hashes, np.uint64(1)).view(np.int64)
+
+
+def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
+    for rows, data, offsets in text_slices(batches):
+        data = _lower[data]
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = _in_word[data]
+        text_start = np.zeros(len(data) + 1, bool)
+        text_start[offsets] = True
+        starts = np.flatnonzero(inside[1:] & (~inside[:-1] | text_start))
+        ends = np.flatnonzero(inside[:-1] & (~inside[1:] | text_start))
+        languages = rows["lang"].dictionary_encode()
+        language = languages.indices.to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
+        piece = np.cumsum(_ends_piece[data] | text_start[:-1])[starts]
+        yield _Words(data, starts, ends, language, languages.dictionary.to_pylist(), piece)
+
+
+def _runs(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """First place and length of each group of equal keys, in the order of the keys."""
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
+    return order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
 
 
 def _vocabulary(docs: DataFrame, min_count: int, seed: int, bits: int) -> DataFrame:
-    """The ``number`` of every frequent ``word``; ``clash`` tells that another word has the same."""
+    """``number``, ``lang``, ``word`` and count ``n`` of all frequent words.
+
+    A row with a null word counts all words of its language. ``clash`` tells that another word has the
+    same number.
+    """
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches):
-            data = _lower[data]
-            starts, ends = _word_spans(data, offsets)
-            numbers, other = _word_numbers(data, starts, ends, seed, bits), _word_numbers(data, starts, ends, seed + 1)
-            order = np.lexsort((other, numbers))
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(numbers[order]) != 0) | (np.diff(other[order]) != 0)
-            first, raw = order[new], data.tobytes()
-            words = [raw[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist())]
-            counts = np.diff(np.append(np.flatnonzero(new), len(order)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers[first]), pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)],
-                ["number", "word", "n"],
-            )
-
-    words = docs.select("text").mapInArrow(numbered, "number long, word string, n long")
-    lowest, highest = F.min("word"), F.max("word")
-    words = words.groupBy("number").agg(F.sum("n").alias("n"), lowest.alias("word"), (lowest != highest).alias("clash"))
-    return words.where(F.col("n") >= min_count).drop("n")
+        for words in _word_slices(batches):
+            numbers = words.numbers(seed, bits)
+            first, counts = _runs([numbers, words.numbers(seed + 1)])
+            raw = words.data.tobytes()
+            spelled = [raw[s:e] for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            totals = np.bincount(words.language, minlength=len(words.names))
+            names = pa.array(words.names, pa.string())
+            columns = [
+                pa.array(np.append(numbers[first], np.zeros_like(totals))),
+                pa.concat_arrays([names.take(pa.array(words.language[first])), names]),
+                pa.array(spelled + [None] * len(totals), pa.binary()).cast(pa.string()),
+                pa.array(np.append(counts, totals)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["number", "lang", "word", "n"])
+
+    words = docs.mapInArrow(numbered, "number long, lang string, word string, n long")
+    total = F.when(F.col("number") == 0, F.col("lang"))
+    lowest, highest = F.min(F.struct("lang", "word")), F.max(F.struct("lang", "word"))
+    words = words.groupBy("number", total.alias("total")).agg(F.sum("n").alias("n"), lowest.alias("word"), (lowest != highest).alias("clash"))
+    return words.where((F.col("n") >= min_count) | F.col("total").isNotNull()).select("number", "word.lang", "word.word", "n", "clash")
 
 
 def _frequent_bits(vocabulary: DataFrame) -> bytes:
@@ -93,60 +129,54 @@ def _frequent_bits(vocabulary: DataFrame) -> bytes:
 
 
 def _windows(docs: DataFrame, size: int, frequent: bytes, seed: int, bits: int) -> DataFrame:
-    """One row per word: its number in ``w1``, those of the words after it in ``w2`` and so on.
+    """Windows of a word's number in ``w1``, those of the words after it in ``w2`` and so on, and their count ``n``.
 
-    A window ends with its piece or before a rare word, since no phrase with that word is frequent.
+    A window ends with its piece or before a rare word, since no phrase with that word is frequent. Equal
+    windows of neighbouring texts come as one row, in order, which lets the shuffle pack them closely.
     """
     columns = [f"w{n}" for n in range(1, size + 1)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.unpackbits(np.frombuffer(frequent, np.uint8), bitorder="little")
-        for rows, data, offsets in text_slices(batches):
-            data = _lower[data]
-            starts, ends = _word_spans(data, offsets)
-            numbers = _word_numbers(data, starts, ends, seed, bits)
+        for words in _word_slices(batches):
+            numbers, piece = words.numbers(seed, bits), words.piece
             numbers = np.where(places[numbers & ((1 << PLACE_BITS) - 1)], numbers, 0)
-            # A text's start ends a piece too.
-            breaks = _ends_piece[data]
-            breaks[offsets[:-1][offsets[:-1] < len(data)]] = True
-            piece = np.cumsum(breaks)[starts]
             following = [numbers]
             for n in range(1, size):
                 later = np.zeros_like(numbers)
                 later[:-n] = np.where((piece[n:] == piece[:-n]) & (following[-1][:-n] != 0), numbers[n:], 0)
                 following.append(later)
-            languages = rows["lang"].take(pa.array(np.searchsorted(offsets, starts, "right") - 1))
-            yield pa.RecordBatch.from_arrays([languages, *map(pa.array, following)], ["lang", *columns])
+            first, counts = _runs(following)
+            yield pa.RecordBatch.from_arrays([*(pa.array(f[first]) for f in following), pa.array(counts)], [*columns, "n"])
 
-    known = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return known.mapInArrow(windows, "lang string, " + ", ".join(f"{c} long" for c in columns))
+    return docs.mapInArrow(windows, ", ".join(f"{c} long" for c in [*columns, "n"]))
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, bits: int = 64) -> tuple[DataFrame, DataFrame]:
     """How often each phrase of up to ``max_words`` words occurs in a language, and the words by number.
 
-    The first table has ``lang``, ``words`` (an array of word numbers) and ``n`` for phrases that occur
-    ``min_count`` times or more; its row without words counts all words of the language. The second has
-    ``number`` and ``word``. Fewer ``bits`` make numbers clash more often.
+    The first table has ``words`` (an array of word numbers) and ``n`` for phrases that occur ``min_count``
+    times or more. The second has ``number``, ``lang``, ``word`` and ``n``; a word has a number for each of
+    its languages, and the rows with a null word count all words of a language. Fewer ``bits`` make numbers
+    clash more often.
     """
+    docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     for seed in count():
         vocabulary = stored(_vocabulary(docs, min_count, seed, bits), "vocabulary")
         if vocabulary.where("clash").isEmpty():
             break
+    vocabulary = vocabulary.drop("clash")
     columns = [f"w{n}" for n in range(1, max_words + 1)]
     windows = _windows(docs, max_words, _frequent_bits(vocabulary), seed, bits)
-    longest = windows.groupBy("lang", *columns).agg(F.count("*").alias("n"))
-    shorter = docs.sparkSession.sql(
-        f"SELECT lang, {', '.join(columns[:-1])}, sum(n) AS n FROM {{longest}} GROUP BY lang, ROLLUP ({', '.join(columns[:-1])})",
-        longest=longest,
-    )
+    longest = windows.groupBy(*columns).agg(F.sum("n").alias("n"))
+    names = ", ".join(columns[:-1])
+    shorter = docs.sparkSession.sql(f"SELECT {names}, sum(n) AS n FROM {{longest}} GROUP BY ROLLUP ({names})", longest=longest)
     # Both sides read the same shuffled counts, as long as no filter on columns alone moves below them.
     full = F.when(F.col(columns[-1]) != 0, F.col("n")) >= min_count
-    longest = longest.where(full).select("lang", F.array(*columns).alias("words"), "n")
+    longest = longest.where(full).select(F.array(*columns).alias("words"), "n")
     # Summed columns are null. Where a column that is kept apart is 0, the window ended before it.
-    shorter = shorter.select("lang", F.array_compact(F.array(*columns[:-1])).alias("words"), "n").where(~F.array_contains("words", 0))
-    counted = longest.unionByName(shorter.where((F.col("n") >= min_count) | (F.size("words") == 0)))
-    return stored(counted, "phrases"), vocabulary.select("number", "word")
+    shorter = shorter.where(F.col("n") >= min_count).select(F.array_compact(F.array(*columns[:-1])).alias("words"), "n")
+    return stored(longest.unionByName(shorter.where("size(words) > 0 AND NOT array_contains(words, 0)")), "phrases"), vocabulary
 
 
 def _part(start: Column, length: Column) -> Column:
@@ -170,14 +200,14 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     phrases = counts.where(size >= 2)
 
     # Parts are at least as frequent as the phrase, so they are all among the counts.
-    cuts = phrases.select("lang", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
+    cuts = phrases.select("words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
     cuts = cuts.select("*", _part(F.lit(1), F.col("k")).alias("first"), _part(F.col("k") + 1, size).alias("rest"))
-    parts = counts.where(size.between(1, max_words - 1))
-    cuts = cuts.join(parts.select("lang", F.col("words").alias("first"), F.col("n").alias("l")), ["lang", "first"])
-    cuts = cuts.join(parts.select("lang", F.col("words").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
+    parts = counts.where(size < max_words)
+    cuts = cuts.join(parts.select(F.col("words").alias("first"), F.col("n").alias("l")), "first")
+    cuts = cuts.join(parts.select(F.col("words").alias("rest"), F.col("n").alias("r")), "rest")
     # Products of counts may pass 64 bits; whole decimals keep them exact.
     score = F.expr("CAST(a AS DECIMAL(15, 0)) * CAST(a AS DECIMAL(15, 0)) * 1000000 DIV (CAST(l AS DECIMAL(15, 0)) * CAST(r AS DECIMAL(15, 0)))")
-    scored = cuts.groupBy("lang", "words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    scored = cuts.groupBy("words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     inner = F.flatten(
         F.transform(
@@ -185,22 +215,22 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
             lambda length: F.transform(F.sequence(F.lit(1), size - length + 1), lambda start: _part(start, length)),
         )
     )
-    inside = phrases.where(size >= 3).select("lang", F.explode(inner).alias("words"), "n")
-    inside = inside.groupBy("lang", "words").agg(F.max("n").alias("longer"))
-    alone = scored.join(inside, ["lang", "words"], "left").where(
+    inside = phrases.where(size >= 3).select(F.explode(inner).alias("words"), "n")
+    inside = inside.groupBy("words").agg(F.max("n").alias("longer"))
+    alone = scored.join(inside, "words", "left").where(
         F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * inside_percent)
     )
     spelled = (
         alone.select("*", F.posexplode("words").alias("at", "number"))
-        .join(vocabulary, "number")
+        .join(vocabulary.where("word IS NOT NULL").select("number", "lang", "word"), "number")
         .groupBy("lang", "words", "a", "cut")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelled"))
         .select("lang", F.array_join("spelled.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = spelled.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= top)
-    totals = counts.where(size == 0).select("lang", "n")
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    ranked = spelled.select("*", F.row_number().over(order).cast("long").alias("rank")).where(F.col("rank") <= top)
+    totals = vocabulary.where("word IS NULL").select("lang", "n")
+    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
