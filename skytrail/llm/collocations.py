@@ -5,9 +5,9 @@ padded with 0 at the piece's end. Only these longest windows are counted. A ROLL
 them to all shorter phrases, since a phrase occurs exactly where a window starts with it; no n-grams are
 exploded apart. Partial sums collapse frequent words before each shuffle.
 
-Windows hold word numbers, hashes of 64 bits, since counting strings takes several times as long. The
-vocabulary shows whether a frequent word shares its number; if so, all words are numbered anew by another
-hash. Windows end before rare words, as far as a bitmap of fixed size knows them.
+Windows hold word numbers, hashes of 64 bits, since counting strings takes several times as long. If a
+frequent word shares its number with another, all words are numbered anew by another hash. Windows end before
+rare words, as far as a bitmap of fixed size knows them. Only words of phrases that remain are spelled out.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ NO_LANGUAGE = "und"
 
 #: Words are looked up in a bitmap of 2 ** 23 places.
 PLACE_BITS = 23
+PLACE_MASK = (1 << PLACE_BITS) - 1
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
@@ -87,40 +88,55 @@ def _runs(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
 
 
-def _vocabulary(docs: DataFrame, min_count: int, seed: int, bits: int) -> DataFrame:
-    """``number``, ``lang``, ``word`` and count ``n`` of all frequent words.
+def _word_counts(docs: DataFrame, seed: int, bits: int) -> DataFrame:
+    """Count ``n`` of every word ``number``; ``clash`` tells that several words have it."""
 
-    A row with a null word counts all words of its language. ``clash`` tells that another word has the
-    same number.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _word_slices(batches):
+            numbers, other = words.numbers(seed, bits), words.numbers(seed + 1, 31).astype(np.int32)
+            first, counts = _runs([numbers, other])
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[first]), pa.array(other[first]), pa.array(counts)], ["number", "other", "n"])
+
+    words = docs.mapInArrow(counted, "number long, other int, n long")
+    return words.groupBy("number").agg(F.sum("n").alias("n"), (F.min("other") != F.max("other")).alias("clash"))
+
+
+def _spelled_words(docs: DataFrame, wanted: DataFrame, seed: int, bits: int) -> DataFrame:
+    """``lang`` and ``word`` of the ``wanted`` numbers, and perhaps of others.
+
+    Rows with a null word have the number of all words of a language, ``n``.
     """
+    frequent = _place_bits(wanted)
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _unpacked(frequent)
         for words in _word_slices(batches):
             numbers = words.numbers(seed, bits)
-            first, counts = _runs([numbers, words.numbers(seed + 1)])
+            first, _ = _runs([np.where(places[numbers & PLACE_MASK], numbers, 0)])
             raw = words.data.tobytes()
-            spelled = [raw[s:e] for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            texts = [raw[s:e] for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
             totals = np.bincount(words.language, minlength=len(words.names))
             names = pa.array(words.names, pa.string())
             columns = [
                 pa.array(np.append(numbers[first], np.zeros_like(totals))),
                 pa.concat_arrays([names.take(pa.array(words.language[first])), names]),
-                pa.array(spelled + [None] * len(totals), pa.binary()).cast(pa.string()),
-                pa.array(np.append(counts, totals)),
+                pa.array(texts + [None] * len(totals), pa.binary()).cast(pa.string()),
+                pa.array(np.append(np.zeros_like(first), totals)),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["number", "lang", "word", "n"])
 
-    words = docs.mapInArrow(numbered, "number long, lang string, word string, n long")
-    total = F.when(F.col("number") == 0, F.col("lang"))
-    lowest, highest = F.min(F.struct("lang", "word")), F.max(F.struct("lang", "word"))
-    words = words.groupBy("number", total.alias("total")).agg(F.sum("n").alias("n"), lowest.alias("word"), (lowest != highest).alias("clash"))
-    return words.where((F.col("n") >= min_count) | F.col("total").isNotNull()).select("number", "word.lang", "word.word", "n", "clash")
+    words = docs.mapInArrow(spelled, "number long, lang string, word string, n long")
+    return words.groupBy("number", "lang", "word").agg(F.sum("n").alias("n"))
+
 
+def _unpacked(bits: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
 
-def _frequent_bits(vocabulary: DataFrame) -> bytes:
-    """A bitmap of 1 MB in which the places of all frequent words are set, and by chance those of some others."""
+
+def _place_bits(words: DataFrame) -> bytes:
+    """A bitmap of 1 MB in which the places of these word numbers are set, and by chance those of some others."""
     place = F.pmod("number", F.lit(1 << PLACE_BITS)) + 1
-    parts = vocabulary.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    parts = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = bytearray((1 << PLACE_BITS) // 8)
     for row in parts.collect():
         start = (row.part - 1) * len(row.bits)
@@ -137,10 +153,10 @@ def _windows(docs: DataFrame, size: int, frequent: bytes, seed: int, bits: int)
     columns = [f"w{n}" for n in range(1, size + 1)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.unpackbits(np.frombuffer(frequent, np.uint8), bitorder="little")
+        places = _unpacked(frequent)
         for words in _word_slices(batches):
             numbers, piece = words.numbers(seed, bits), words.piece
-            numbers = np.where(places[numbers & ((1 << PLACE_BITS) - 1)], numbers, 0)
+            numbers = np.where(places[numbers & PLACE_MASK], numbers, 0)
             following = [numbers]
             for n in range(1, size):
                 later = np.zeros_like(numbers)
@@ -152,22 +168,18 @@ def _windows(docs: DataFrame, size: int, frequent: bytes, seed: int, bits: int)
     return docs.mapInArrow(windows, ", ".join(f"{c} long" for c in [*columns, "n"]))
 
 
-def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, bits: int = 64) -> tuple[DataFrame, DataFrame]:
-    """How often each phrase of up to ``max_words`` words occurs in a language, and the words by number.
+def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, bits: int = 64) -> tuple[DataFrame, int]:
+    """How often each phrase of up to ``max_words`` words occurs in a language.
 
-    The first table has ``words`` (an array of word numbers) and ``n`` for phrases that occur ``min_count``
-    times or more. The second has ``number``, ``lang``, ``word`` and ``n``; a word has a number for each of
-    its languages, and the rows with a null word count all words of a language. Fewer ``bits`` make numbers
-    clash more often.
+    Returns ``words`` (an array of word numbers, which differ between languages) and ``n`` for phrases that
+    occur ``min_count`` times or more, and the seed of the numbers. Fewer ``bits`` make numbers clash more often.
     """
-    docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     for seed in count():
-        vocabulary = stored(_vocabulary(docs, min_count, seed, bits), "vocabulary")
-        if vocabulary.where("clash").isEmpty():
+        frequent = stored(_word_counts(docs, seed, bits).where(F.col("n") >= min_count), "frequent_words")
+        if frequent.where("clash").isEmpty():
             break
-    vocabulary = vocabulary.drop("clash")
     columns = [f"w{n}" for n in range(1, max_words + 1)]
-    windows = _windows(docs, max_words, _frequent_bits(vocabulary), seed, bits)
+    windows = _windows(docs, max_words, _place_bits(frequent), seed, bits)
     longest = windows.groupBy(*columns).agg(F.sum("n").alias("n"))
     names = ", ".join(columns[:-1])
     shorter = docs.sparkSession.sql(f"SELECT {names}, sum(n) AS n FROM {{longest}} GROUP BY ROLLUP ({names})", longest=longest)
@@ -176,14 +188,16 @@ def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, bits
     longest = longest.where(full).select(F.array(*columns).alias("words"), "n")
     # Summed columns are null. Where a column that is kept apart is 0, the window ended before it.
     shorter = shorter.where(F.col("n") >= min_count).select(F.array_compact(F.array(*columns[:-1])).alias("words"), "n")
-    return stored(longest.unionByName(shorter.where("size(words) > 0 AND NOT array_contains(words, 0)")), "phrases"), vocabulary
+    return stored(longest.unionByName(shorter.where("size(words) > 0 AND NOT array_contains(words, 0)")), "phrases"), seed
 
 
 def _part(start: Column, length: Column) -> Column:
     return F.slice("words", start, length)
 
 
-def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, inside_percent: int = 50) -> DataFrame:
+def collocations(
+    docs: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, inside_percent: int = 50, bits: int = 64
+) -> DataFrame:
     """The ``top`` phrases of every language by how firmly their words belong together.
 
     ``docs`` needs ``text`` and ``lang``; other columns are ignored. A phrase has 2 to ``max_words`` words and
@@ -195,7 +209,8 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     Null and empty texts have no words; a null language is ``und``; repeated rows count each time.
     Returns ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language), ``score``.
     """
-    counts, vocabulary = phrase_counts(docs, max_words, min_count)
+    docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    counts, seed = phrase_counts(docs, max_words, min_count, bits)
     size = F.size("words")
     phrases = counts.where(size >= 2)
 
@@ -217,12 +232,13 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     )
     inside = phrases.where(size >= 3).select(F.explode(inner).alias("words"), "n")
     inside = inside.groupBy("words").agg(F.max("n").alias("longer"))
-    alone = scored.join(inside, "words", "left").where(
-        F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * inside_percent)
-    )
+    longer = F.col("longer")
+    alone = scored.join(inside, "words", "left").where(longer.isNull() | (longer * 100 < F.col("a") * inside_percent))
+    alone = stored(alone.select("*", F.posexplode("words").alias("at", "number")), "firm_phrases")
+
+    vocabulary = stored(_spelled_words(docs, alone, seed, bits), "vocabulary")
     spelled = (
-        alone.select("*", F.posexplode("words").alias("at", "number"))
-        .join(vocabulary.where("word IS NOT NULL").select("number", "lang", "word"), "number")
+        alone.join(vocabulary.where("word IS NOT NULL").select("number", "lang", "word"), "number")
         .groupBy("lang", "words", "a", "cut")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelled"))
         .select("lang", F.array_join("spelled.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")

@@ -56,13 +56,7 @@ def test_collocations_equal_brute_force(spark, phrase_rows, top):
 
 def test_words_with_clashing_numbers_are_counted_apart(spark, phrase_rows):
     docs = spark.createDataFrame(phrase_rows, "lang string, text string")
-    _, exact = collocations.phrase_counts(docs)
-    counts, words = collocations.phrase_counts(docs, bits=8)
-    assert {(r.lang, r.word, r.n) for r in words.collect()} == {(r.lang, r.word, r.n) for r in exact.collect()}
-    assert {r.number for r in words.collect()} <= set(range(256))
-    spelled = {r.number: r.word for r in words.collect()}
-    york = sum(r.n for r in counts.collect() if [spelled[w] for w in r.words] == ["new", "york"])
-    assert york > 3000
+    assert sorted(map(tuple, collocations.collocations(docs, bits=8).collect())) == plain_collocations(phrase_rows)
 
 
 def test_collocations_of_no_documents(spark, no_docs):
