@@ -3,39 +3,70 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrail.plans import ingest, upsert
+from skytrail.plans import history, ingest, punctuality, upsert
 from skytrail.sources import tables
-from skytrail.workspace import job_folder
+from skytrail.workspace import child_names, job_folder
 
-UPSERT_BATCHES = 4
+#: Function of (session, table folder, batch, batch id) that merges a batch once.
+MergeBatch = Callable[[SparkSession, str, DataFrame, str], None]
+
+
+def _feed_id(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def flights_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the folder's flight feed; the output folder is fixed per input, so reruns overwrite it."""
-    run = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    base = job_folder(spark, "flights_ingest", run)
+    base = job_folder(spark, "flights_ingest", _feed_id(data_dir))
     ingest.ingest_flights(tables.flight_records(spark, data_dir), f"{base}/table", f"{base}/quarantine")
     return ingest.read_ingested(spark, f"{base}/table")
 
 
-def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a flight table in four batches, in the order of the reports.
-
-    Records without a report time come first.
+def merge_feed(spark: SparkSession, data_dir: str, job: str, merge: MergeBatch) -> str:
+    """Merge the folder's flight feed into the job's table, a year of report times per batch; returns its folder.
 
-    The table's folder is fixed per feed, so a stopped job goes on with the first unfinished batch.
+    Records without a report time come first. A batch is named by its year and by the number and hashes of
+    its records. Batches merged by an earlier call are left out, so a feed that has grown costs only its new
+    batches, and a stopped job goes on with the first unfinished one. If records of a merged batch have
+    changed, what it has left in the table is no longer right, and a new table takes its place.
     """
     records = tables.flight_records(spark, data_dir)
-    seconds = F.unix_timestamp("ReportedAt")
-    feed = records.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
-    run = hashlib.sha1(f"{data_dir.rstrip('/')} {tuple(feed)}".encode()).hexdigest()[:16]
-    base = job_folder(spark, "flights_upsert", run)
-    first, last = feed[1] or 0, feed[2] or 0
-    for number in range(UPSERT_BATCHES):
-        part = F.coalesce(F.floor((seconds - first) * UPSERT_BATCHES / (last - first + 1)), F.lit(0))
-        upsert.merge_flight_batch(spark, base, records.where(part == number), f"reports-{number}")
-    return upsert.read_flight_table(spark, base)
+    year = F.coalesce(F.year("ReportedAt"), F.lit(0))
+    # Hashes skip nulls, so the places of nulls are hashed too. The sum has room for any number of rows.
+    row_hash = F.xxhash64(*records.columns, F.array(*[F.col(c).isNull() for c in records.columns]))
+    batches = (
+        records.groupBy(year.alias("year"))
+        .agg(F.count("*").alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("hashes"))
+        .orderBy("year")
+        .collect()
+    )
+    names = {b.year: f"{b.year}-{b.n}-{b.hashes}" for b in batches}
+    base = job_folder(spark, job, _feed_id(data_dir))
+    generation = max([int(n) for n in child_names(spark, base)], default=0)
+    if not set(child_names(spark, f"{base}/{generation}/started")) <= set(names.values()):
+        generation += 1
+    folder = f"{base}/{generation}"
+    for of_year, name in names.items():
+        spark.createDataFrame([(name,)], "batch_id string").write.mode("overwrite").parquet(f"{folder}/started/{name}")
+        merge(spark, f"{folder}/table", records.where(year == of_year), name)
+    return f"{folder}/table"
+
+
+def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per flight, from the feed's reports and corrections."""
+    return upsert.read_flight_table(spark, merge_feed(spark, data_dir, "flights_upsert", upsert.merge_flight_batch))
+
+
+def flight_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report of each flight with the time until which it was the current one."""
+    return history.read_history(spark, merge_feed(spark, data_dir, "flight_history", history.add_reports))
+
+
+def daily_punctuality_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations and delays per origin airport and day, corrections included."""
+    return punctuality.read_daily(spark, merge_feed(spark, data_dir, "daily_punctuality", punctuality.apply_reports))

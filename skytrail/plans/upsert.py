@@ -1,9 +1,9 @@
-"""Keep one current record per flight while batches of reports arrive.
+"""Tables by flight month that take batches of reports in any order.
 
-A flight is identified by date, carrier, flight number and route. Merging a batch
-keeps, per flight, the record with the latest ReportedAt among the table and the
-batch, so a late batch with older reports never replaces newer ones and merging a
-batch twice changes nothing.
+``merge_batch`` combines a batch with what the table holds of its months, by a function that gives the
+same result for any order and any repetition of the batches. Merging with ``latest_per_flight`` keeps one
+current record per flight (date, carrier, flight number and route): a late batch with older reports never
+replaces newer ones. ``plans.history`` keeps all reports with their spans by the same means.
 
 The table is Parquet partitioned by Year and Month. A merge reads and rewrites only the
 months the batch touches: it combines them with the batch, writes the merged months to a
@@ -16,9 +16,11 @@ files were being replaced, and newer reports from other batches still win.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrail import schemas
 from skytrail.operators.flights import latest_report_per_flight
@@ -34,15 +36,20 @@ def latest_per_flight(records: DataFrame) -> DataFrame:
     return latest_report_per_flight(records)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # The declared schema also reads a folder in which a stopped write has left no file yet.
-    return spark.read.schema(_RECORD).parquet(path).select(*_RECORD_NAMES)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_merged(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """What the table at ``table_path`` holds now; no rows if nothing was merged yet."""
+    data = f"{table_path}/data"
+    return _read(spark, data, schema) if path_exists(spark, data) else spark.createDataFrame([], schema)
 
 
 def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current flight table, 30 columns in record order."""
-    data = f"{table_path}/data"
-    return _read_records(spark, data) if path_exists(spark, data) else spark.createDataFrame([], _RECORD)
+    return read_merged(spark, table_path, _RECORD)
 
 
 def _unfinished(spark: SparkSession, table_path: str) -> list[str]:
@@ -68,29 +75,44 @@ def _write_months(records: DataFrame, path: str, replace: str) -> None:
     )
 
 
+def months_of(records: DataFrame) -> list[int]:
+    """The calendar months (Year * 12 + Month) of some records: a few values."""
+    return [r.month for r in records.select((F.col("Year") * 12 + F.col("Month")).alias("month")).distinct().collect()]
+
+
 def in_months(records: DataFrame, months: list[int]) -> DataFrame:
     """Records of some months (Year * 12 + Month); on a stored table only those folders are read."""
     return records.where((F.col("Year") * 12 + F.col("Month")).isin(months))
 
 
-def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> None:
-    """Merge one batch of flight records into the table at ``table_path``."""
+def merge_batch(
+    spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str,
+    schema: T.StructType, merged: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge one batch into the table at ``table_path``, once.
+
+    ``merged`` turns rows of the table and of batches, repeats included, into the rows that the table
+    should hold for them. Its result must only depend on other rows of the same month.
+    """
     done = f"{table_path}/_merged/{batch_id}"
     if path_exists(spark, done):
         return
-    incoming = latest_per_flight(batch.select(*_RECORD_NAMES))
+    incoming = merged(batch)
     for folder in _unfinished(spark, table_path):
-        incoming = incoming.unionByName(_read_records(spark, folder))
-    # A few values: the calendar months of the batch.
-    touched = incoming.select((F.col("Year") * 12 + F.col("Month")).alias("month")).distinct().collect()
-    current = in_months(read_flight_table(spark, table_path), [row.month for row in touched])
+        incoming = incoming.unionByName(_read(spark, folder, schema))
+    current = in_months(read_merged(spark, table_path, schema), months_of(incoming))
     staging = f"{table_path}/_staging/{batch_id}/{uuid.uuid4().hex}"
-    _write_months(latest_per_flight(current.unionByName(incoming)), staging, "static")
-    _write_months(_read_records(spark, staging), f"{table_path}/data", "dynamic")
+    _write_months(merged(current.unionByName(incoming)), staging, "static")
+    _write_months(_read(spark, staging, schema), f"{table_path}/data", "dynamic")
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
     remove_own_folder(spark, staging)
 
 
+def merge_flight_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> None:
+    """Merge one batch of flight records into the table of current records at ``table_path``."""
+    merge_batch(spark, table_path, batch.select(*_RECORD_NAMES), batch_id, _RECORD, latest_per_flight)
+
+
 def _tie_break(direction: str) -> str:
     # The struct comparison used above: ReportedAt, then the other columns in record
     # order, NULL lowest.

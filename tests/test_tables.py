@@ -1,13 +1,14 @@
 """Validated ingest and flight upserts: reasons, reruns, batch order and replays."""
 
 import datetime
+import glob
 import os
 import shutil
 
 import pytest
 
 from skytrail import schemas
-from skytrail.plans import ingest, table_jobs, upsert
+from skytrail.plans import history, ingest, punctuality, table_jobs, upsert
 
 RECORD = schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS)
 NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
@@ -115,3 +116,88 @@ def test_records_without_a_report_time_are_merged(spark, scratch):
     spark.createDataFrame(rows, RECORD).write.parquet(f"{scratch}/flights.parquet")
     merged = table_jobs.flights_upsert_corrections(spark, scratch).collect()
     assert {r.ReportedAt for r in merged} == set(times)
+
+
+def hours(n):
+    return datetime.datetime(2021, 3, 4, 12, 0) + datetime.timedelta(hours=n)
+
+
+REPORTS = [
+    [rec(ArrDelay=1, ReportedAt=hours(0)), rec(ArrDelay=1, ReportedAt=hours(0)), rec(ArrDelay=30, ReportedAt=hours(9)), rec(Origin=None)],
+    [rec(ArrDelay=8, ReportedAt=hours(5)), rec(ArrDelay=9, ReportedAt=hours(5)), rec(FlightNum=2, Cancelled=1, DayofMonth=5)],
+    [rec(FlightNum=3, ArrDelay=-4, Month=4), rec(FlightNum=4, Month=2, DayofMonth=30), rec(FlightNum=2, DayofMonth=5, ArrDelay=20, ReportedAt=hours(1))],
+]
+SPANS = [(1, 1, hours(0), hours(5)), (1, 8, hours(5), hours(9)), (1, 9, hours(5), hours(9)), (1, 30, hours(9), None),
+         (2, None, hours(0), hours(1)), (2, 20, hours(1), None), (3, -4, hours(0), None), (4, None, hours(0), None)]
+DAYS = [("X", datetime.date(2021, 3, 4), 1, 0, 1, 0, 30), ("X", datetime.date(2021, 3, 5), 1, 0, 1, 0, 20),
+        ("X", datetime.date(2021, 4, 4), 1, 0, 1, 1, -4)]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0, 1]])
+def test_history_and_daily_table_take_batches_in_any_order(spark, scratch, order):
+    for step, n in enumerate(order):
+        batch = spark.createDataFrame(REPORTS[n], RECORD)
+        history.add_reports(spark, f"{scratch}/history", batch, f"b{step}")
+        punctuality.apply_reports(spark, f"{scratch}/daily", batch, f"b{step}")
+    rows = history.read_history(spark, f"{scratch}/history")
+    assert sorted(((r.FlightNum, r.ArrDelay, r.ReportedAt, r.valid_to) for r in rows.collect()), key=str) == sorted(SPANS, key=str)
+    assert sorted(map(tuple, punctuality.read_daily(spark, f"{scratch}/daily").collect())) == DAYS
+    known_then = history.as_of(rows, "2021-03-04 18:00:00").where("FlightNum = 1").collect()
+    assert sorted(r.ArrDelay for r in known_then) == [8, 9]
+
+
+def test_batch_rewrites_only_its_days(spark, scratch):
+    for n in (0, 1):
+        punctuality.apply_reports(spark, scratch, spark.createDataFrame(REPORTS[n], RECORD), f"b{n}")
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{scratch}/days/*/*.parquet")}
+    punctuality.apply_reports(spark, scratch, spark.createDataFrame(REPORTS[2], RECORD), "b2")
+    kept = {p for p in glob.glob(f"{scratch}/days/*/*.parquet") if files.get(p) == os.stat(p).st_mtime_ns}
+    assert {p.split("flight_date=")[1][:10] for p in kept} == {"2021-03-04"}
+
+
+def test_daily_table_resumes_after_a_stop_between_its_steps(spark, scratch, monkeypatch):
+    batch = spark.createDataFrame(REPORTS[0], RECORD)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(punctuality, "daily_punctuality", lambda current: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            punctuality.apply_reports(spark, scratch, batch, "b0")
+    for _ in range(2):
+        punctuality.apply_reports(spark, scratch, batch, "b0")
+    assert [tuple(r) for r in punctuality.read_daily(spark, scratch).collect()] == DAYS[:1]
+
+
+def test_stopped_history_resumes(spark, scratch, monkeypatch):
+    batches = [spark.createDataFrame(rows, RECORD) for rows in REPORTS]
+    history.add_reports(spark, scratch, batches[0], "b0")
+    with monkeypatch.context() as stopped:
+        stop_after(stopped, writes=1)
+        with pytest.raises(InterruptedError):
+            history.add_reports(spark, scratch, batches[1], "b1")
+    history.add_reports(spark, scratch, batches[2], "b2")
+    history.add_reports(spark, scratch, batches[1], "b1")
+    got = ((r.FlightNum, r.ArrDelay, r.ReportedAt, r.valid_to) for r in history.read_history(spark, scratch).collect())
+    assert sorted(got, key=str) == sorted(SPANS, key=str)
+
+
+def test_feed_jobs_follow_a_feed_that_grows_or_changes(spark, scratch):
+    def run(rows):
+        spark.createDataFrame(rows, RECORD).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/flights.parquet")
+        return sorted((r.FlightNum, r.Distance) for r in table_jobs.flights_upsert_corrections(spark, scratch).collect())
+
+    first = [rec(Distance=500), rec(FlightNum=2, Distance=70)]
+    later = rec(FlightNum=3, Distance=9, ReportedAt=datetime.datetime(2022, 1, 5))
+    assert run(first) == [(1, 500), (2, 70)]
+    assert run([*first, later]) == [(1, 500), (2, 70), (3, 9)]
+    assert run([rec(Distance=400), first[1], later]) == [(1, 400), (2, 70), (3, 9)]
+    assert run([first[1], later]) == [(2, 70), (3, 9)]
+
+
+def test_merged_batches_are_not_read_again(spark, scratch):
+    spark.createDataFrame([rec()], RECORD).write.parquet(f"{scratch}/flights.parquet")
+    folder = table_jobs.merge_feed(spark, scratch, "reread", upsert.merge_flight_batch)
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/data/*/*/*.parquet")}
+    later = [rec(FlightNum=2, Month=5, ReportedAt=datetime.datetime(2022, 1, 5))]
+    spark.createDataFrame(later, RECORD).write.mode("append").parquet(f"{scratch}/flights.parquet")
+    assert table_jobs.merge_feed(spark, scratch, "reread", upsert.merge_flight_batch) == folder
+    assert all(os.stat(p).st_mtime_ns == t for p, t in files.items()) and len(files) == 1
+    assert flights_of(spark, folder) == [1, 2]
