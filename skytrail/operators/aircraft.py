@@ -19,7 +19,7 @@ def connections(legs: DataFrame) -> DataFrame:
 
     The next departure is the aircraft's earliest scheduled one at or after the leg's scheduled arrival
     (ties: smallest leg_id). An arrival time below the departure time lies on the next day. Legs
-    without aircraft, airports, a real date or valid clock times are left out. Returns the ``airport``,
+    without aircraft, airports, a real date or valid clock times are left out. Returns the ``aircraft_id``, the ``airport``,
     the minutes since 1970 of ``arrival`` and ``departure``, the first leg's ``arr_delay``, and the next
     leg's ``next_carrier`` and ``next_late_aircraft``.
 
@@ -68,9 +68,10 @@ def connections(legs: DataFrame) -> DataFrame:
     ).where("landing is not null")
     next_leg = F.when(F.col("own.leg_id") == F.col("leg_id"), F.col("own.after")).otherwise(F.col("after"))
     return (
-        paired.select("landing", next_leg.alias("next"))
+        paired.select("aircraft_id", "landing", next_leg.alias("next"))
         .where("next.airport = landing.airport")
         .select(
+            "aircraft_id",
             F.col("landing.airport").alias("airport"),
             F.col("landing.time").alias("arrival"),
             F.col("next.time").alias("departure"),
@@ -109,7 +110,7 @@ WITH t AS (
          day + CRSArrTime // 100 * 60 + CRSArrTime % 100 + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END AS arr
   FROM t WHERE day IS NOT NULL
 ), c AS (
-  SELECT a.Dest AS airport, a.arr, a.ArrDelay, a.Cancelled, b.dep, b.Origin, b.UniqueCarrier, b.LateAircraftDelay
+  SELECT a.aircraft_id, a.Dest AS airport, a.arr, a.ArrDelay, a.Cancelled, b.dep, b.Origin, b.UniqueCarrier, b.LateAircraftDelay
   FROM l a JOIN l b ON a.aircraft_id = b.aircraft_id AND b.dep >= a.arr AND a.leg_id <> b.leg_id {flown}
   QUALIFY row_number() OVER (PARTITION BY a.leg_id ORDER BY b.dep, b.leg_id) = 1
 )
@@ -121,6 +122,45 @@ FROM c WHERE Origin = airport AND floor(dep / 1440) = floor(arr / 1440) GROUP BY
 """
 
 
+def peak_aircraft_on_ground(legs: DataFrame) -> DataFrame:
+    """Per airport, the most aircraft that stand there at once by timetable, and when that is first so.
+
+    An aircraft stands from a landing up to, but not including, the minute of its next departure from there,
+    on whatever day. Overlapping stays of one aircraft count once. ``peak_at`` is the clock time at the airport.
+
+    Counts run within each day and start from the balance of all days before, so a task holds a day of an
+    airport and not its whole history.
+    """
+    stays = connections(legs).select("aircraft_id", "airport", "arrival", "departure")
+    earlier = Window.partitionBy("aircraft_id", "airport").orderBy("arrival", "departure").rowsBetween(Window.unboundedPreceding, -1)
+    stays = stays.withColumn("from", F.greatest("arrival", F.max("departure").over(earlier))).where(F.col("from") < F.col("departure"))
+    changes = F.array(F.struct(F.col("from").alias("minute"), F.lit(1).alias("change")), F.struct(F.col("departure").alias("minute"), F.lit(-1).alias("change")))
+    changes = (
+        stays.select("airport", F.inline(changes))
+        .groupBy("airport", "minute")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("day", F.floor(F.col("minute") / DAY_MINUTES))
+    )
+    days = changes.groupBy("airport", "day").agg(F.sum("change").alias("change"))
+    before = Window.partitionBy("airport").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("airport", "day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    so_far = Window.partitionBy("airport", "day").orderBy("minute")
+    standing = changes.withColumn("so_far", F.sum("change").over(so_far)).join(carried, ["airport", "day"])
+    peak = F.max(F.struct((F.col("carried") + F.col("so_far")).alias("peak"), (-F.col("minute")).alias("minute"))).alias("top")
+    clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=-F.col("top.minute"))
+    return standing.groupBy("airport").agg(peak).select("airport", "top.peak", clock.cast("timestamp").alias("peak_at"))
+
+
+PEAK_AIRCRAFT_ON_GROUND_SQL = _CONNECTIONS_CTE.format(flown="") + """, s AS (
+  SELECT DISTINCT aircraft_id, airport, arr, dep FROM c WHERE Origin = airport AND dep > arr
+), moments AS (SELECT DISTINCT airport, arr AS minute FROM s)
+SELECT airport, count(DISTINCT aircraft_id) AS peak, make_timestamp(minute::BIGINT * 60000000) AS peak_at
+FROM moments m JOIN s USING (airport) WHERE s.arr <= minute AND minute < s.dep
+GROUP BY airport, minute
+QUALIFY row_number() OVER (PARTITION BY airport ORDER BY peak DESC, minute) = 1
+"""
+
+
 def delay_propagation(legs: DataFrame, late_minutes: int = 15) -> DataFrame:
     """How often a late arrival is followed by a late-aircraft delay on the aircraft's connecting leg.
 

@@ -831,3 +831,38 @@ WITH m AS (
 )
 SELECT *, on_time_rate - lag(on_time_rate) OVER (PARTITION BY UniqueCarrier ORDER BY Year, Month) AS change FROM m
 """
+
+
+# ---------------------------------------------------------------------------
+# Cancellations with subtotals
+# ---------------------------------------------------------------------------
+
+def cancellation_subtotals(flights: DataFrame) -> DataFrame:
+    """Flights and cancellations by carrier, origin and month, with every subtotal and the grand total.
+
+    ``all_carriers``, ``all_airports`` and ``all_months`` tell where a row sums over a dimension, whose columns
+    are then null; other nulls are values of the records. Records are counted once per finest combination
+    before the eight ways of summing are applied, so these read the counts and not the feed.
+    """
+    counts = flights.groupBy("UniqueCarrier", "Origin", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Cancelled") == 1).alias("cancelled")
+    )
+    return flights.sparkSession.sql(
+        """
+        SELECT UniqueCarrier, Origin, Year, Month, grouping(UniqueCarrier) = 1 AS all_carriers,
+               grouping(Origin) = 1 AS all_airports, grouping(Year) = 1 AS all_months,
+               sum(flights) AS flights, sum(cancelled) AS cancelled, CAST(sum(cancelled) AS DOUBLE) / sum(flights) AS rate
+        FROM {counts} GROUP BY CUBE(UniqueCarrier, Origin, (Year, Month))
+        HAVING sum(flights) > 0
+        """,
+        counts=counts,
+    )
+
+
+CANCELLATION_SUBTOTALS_SQL = """
+SELECT UniqueCarrier, Origin, Year, Month, grouping(UniqueCarrier) = 1 AS all_carriers,
+       grouping(Origin) = 1 AS all_airports, grouping(Year) = 1 AS all_months, count(*) AS flights,
+       count(*) FILTER (Cancelled = 1) AS cancelled,
+       count(*) FILTER (Cancelled = 1) / count(*) AS rate
+FROM flights GROUP BY CUBE(UniqueCarrier, Origin, (Year, Month)) HAVING count(*) > 0
+"""

@@ -12,11 +12,13 @@ centre-point pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrail.functions.geo import EARTH_RADIUS_M, haversine_m, latitude_reach_deg
+from skytrail.workspace import written_table
 
 
 def _cell(x: Column, offset: float, size: float) -> Column:
@@ -79,3 +81,27 @@ def within_distance(
         .where(F.col("distance_m") <= F.lit(float(radius_m)))
         .select(*out_cols, "distance_m")
     )
+
+
+def nearest_point(
+    centres: DataFrame, points: DataFrame, key: str, value: Column, first_radius_m: float = 50_000, growth: float = 4.0
+) -> DataFrame:
+    """The nearest point of every centre, however far away: ``key``, ``distance_m`` and ``value``.
+
+    ``centres`` has ``lat`` and ``long`` and one row per ``key``; equally near points go by ``value``. The
+    search starts with a small circle. Every centre with a point in it is done, since nothing outside can be
+    nearer; the others go on with a larger circle, up to the whole globe. So a circle only grows where points
+    are rare, and each round is an equi-join on grid cells. Centres or points without a position, and all
+    centres if there are no points, are left out.
+    """
+    waiting = centres.select(key, "lat", "long").dropna()
+    points = points.select(value.alias("value"), "latitude", "longitude").dropna()
+    found, radius, farthest = [], first_radius_m, math.pi * EARTH_RADIUS_M
+    while True:
+        nearest = F.min(F.struct("distance_m", "value")).alias("nearest")
+        done = written_table(within_distance(waiting, points, min(radius, farthest)).groupBy(key).agg(nearest), "nearest_point")
+        found.append(done)
+        waiting = written_table(waiting.join(done, key, "left_anti"), "nearest_point")
+        if radius >= farthest or waiting.isEmpty():
+            return reduce(DataFrame.unionByName, found).select(key, "nearest.*")
+        radius *= growth

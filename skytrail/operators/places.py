@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytrail.functions.geo import haversine_m, latitude_reach_deg
 from skytrail.functions.text import name_words
+from skytrail.operators.geo_join import nearest_point, within_distance
 
 # Radius of a "nearby" search in metres, and the name keyword of a hotel.
 DEFAULT_RADIUS_M = 10_000.0
@@ -215,7 +216,7 @@ def hotels_near_airports(airports: DataFrame, places: DataFrame, radius_m: float
     Hotels are selected first, then paired with airports by the grid distance join,
     counted per airport, and attached back to the full airport list.
     """
-    from skytrail.operators.geo_join import within_distance
+    from skytrail.operators.geo_join import nearest_point, within_distance
 
     hotels = places.where(F.lower(F.col("name")).contains(keyword)).select(
         "geonameid", "latitude", "longitude"
@@ -237,6 +238,24 @@ GROUP BY a.iata
 """.format(dist=HAVERSINE_SQL.format(lat1="a.lat", lon1="a.long", lat2="p.latitude", lon2="p.longitude"))
 
 
+def nearest_town_to_airport(airports: DataFrame, places: DataFrame) -> DataFrame:
+    """For every airport, the nearest populated place (feature class P) and its distance in metres.
+
+    Equally near towns: the smallest geonameid. Without any town the three columns are null.
+    """
+    towns = places.where(F.col("feature_class") == "P")
+    nearest = nearest_point(airports.dropDuplicates(["iata"]), towns, "iata", F.struct("geonameid", F.col("name").alias("town")))
+    return airports.select("iata").join(nearest, "iata", "left").select("iata", "value.geonameid", "value.town", "distance_m")
+
+
+NEAREST_TOWN_TO_AIRPORT_SQL = """
+SELECT iata, geonameid, name AS town, distance_m
+FROM (SELECT a.iata, p.geonameid, p.name, {dist} AS distance_m
+      FROM airports a LEFT JOIN places p ON p.feature_class = 'P')
+QUALIFY row_number() OVER (PARTITION BY iata ORDER BY distance_m, geonameid) = 1
+""".format(dist=HAVERSINE_SQL.format(lat1="a.lat", lon1="a.long", lat2="p.latitude", lon2="p.longitude"))
+
+
 _MOST_COMMON_CODE_SQL = """
   SELECT country_code FROM places WHERE country_code IS NOT NULL
   GROUP BY country_code ORDER BY count(*) DESC, country_code LIMIT 1

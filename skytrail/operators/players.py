@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,9 +109,9 @@ FROM i WHERE gender IS NOT NULL AND age IS NOT NULL AND country_index IS NOT NUL
 """
 
 
-def feature_scaler() -> StandardScaler:
+def feature_scaler(input_col: str = "features", output_col: str = "scaled") -> StandardScaler:
     """Centre to mean 0 and scale to unit sample standard deviation (a constant feature becomes 0)."""
-    return StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+    return StandardScaler(inputCol=input_col, outputCol=output_col, withMean=True, withStd=True)
 
 
 def scale_features(assembled: DataFrame, *keep: str) -> DataFrame:
@@ -144,10 +145,10 @@ def split_train_test(df: DataFrame, weights: tuple[float, float] = (0.9, 0.1), s
 # ---------------------------------------------------------------------------
 
 def subscriber_classifier(max_iter: int = 5, reg_param: float = 0.3, elastic_net: float = 0.8,
-                          threshold: float = 0.5, features_col: str = "scaled") -> LogisticRegression:
+                          threshold: float = 0.5, features_col: str = "scaled", label_col: str = LABEL) -> LogisticRegression:
     """Binary logistic regression with an elastic-net penalty."""
     return LogisticRegression(
-        featuresCol=features_col, labelCol=LABEL, maxIter=max_iter, regParam=reg_param,
+        featuresCol=features_col, labelCol=label_col, maxIter=max_iter, regParam=reg_param,
         elasticNetParam=elastic_net, threshold=threshold, family="binomial",
     )
 
@@ -209,9 +210,7 @@ def evaluate_classifier(predictions: DataFrame) -> DataFrame:
     auc_hard = auc = None
     if pos and neg:
         auc_hard = 0.5 * (c["tp"] / pos + c["tn"] / neg)
-        auc = BinaryClassificationEvaluator(
-            rawPredictionCol="probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0
-        ).evaluate(predictions)
+        auc = probability_auc().evaluate(predictions)
     accuracy = (c["hits"] / n) if n else None
     return spark.createDataFrame(
         [(n, auc_hard, accuracy, None if auc is None else float(auc))],
@@ -219,6 +218,50 @@ def evaluate_classifier(predictions: DataFrame) -> DataFrame:
     )
 
 
+# The classifier's own penalty and lighter ones.
+PENALTIES = [0.0, 0.01, 0.1, 0.3]
+
+
+def probability_auc(label_col: str = LABEL) -> BinaryClassificationEvaluator:
+    """Area under ROC of the probabilities, with every distinct score as a threshold: ties count one half."""
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label_col, metricName="areaUnderROC", numBins=0)
+
+
+def _has_both_labels(rows: DataFrame) -> bool:
+    return rows.select(LABEL).distinct().count() == 2
+
+
+def select_penalty(train: DataFrame, test: DataFrame, penalties: list[float] = PENALTIES, folds: int = 3, seed: int = 10) -> DataFrame:
+    """Compare penalties of the subscriber classifier by cross-validation on the training rows.
+
+    Both tables hold ``scaled_features`` and the label. Folds follow a seeded hash of the row. ``cv_auc`` is the
+    mean area under ROC over the folds, ``test_auc`` that on the test rows after a fit on all training rows.
+    ``chosen`` marks the largest cv_auc, among equals the larger penalty; test rows play no part in it. An area
+    is null where the rows it needs lack either label.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "scaled_features", LABEL), F.lit(folds)).cast("int")
+    train = train.select(array_to_vector("scaled_features").alias("scaled"), LABEL, fold.alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.select(array_to_vector("scaled_features").alias("scaled"), LABEL)
+    evaluator, classifier = probability_auc(), subscriber_classifier()
+    settings = ParamGridBuilder().addGrid(classifier.regParam, penalties).build()
+    try:
+        in_folds = train.groupBy("fold").agg(F.count_distinct(LABEL).alias("labels")).where("labels = 2").count()
+        cv_auc = [None] * len(penalties)
+        if in_folds == folds:
+            search = CrossValidator(
+                estimator=classifier, estimatorParamMaps=settings, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=4
+            )
+            cv_auc = [float(a) for a in search.fit(train).avgMetrics]
+        test_auc = [None] * len(penalties)
+        if _has_both_labels(train) and _has_both_labels(test):
+            test_auc = [float(evaluator.evaluate(classifier.fit(train, s).transform(test))) for s in settings]
+    finally:
+        train.unpersist()
+    chosen = max(range(len(penalties)), key=lambda i: (-1.0 if cv_auc[i] is None else cv_auc[i], penalties[i]))
+    rows = [(p, cv, on_test, i == chosen) for i, (p, cv, on_test) in enumerate(zip(penalties, cv_auc, test_auc))]
+    return train.sparkSession.createDataFrame(rows, "penalty double, cv_auc double, test_auc double, chosen boolean")
+
+
 # ---------------------------------------------------------------------------
 # The whole job
 # ---------------------------------------------------------------------------

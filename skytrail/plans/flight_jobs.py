@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytrail.operators import aircraft
 from skytrail.operators import flights as ops
+from skytrail.operators import late_arrivals
 from skytrail.sources import tables
 from skytrail.sources.views import register_flight_views, registered_views as list_flight_views
 
@@ -147,3 +148,15 @@ def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_monthly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.carrier_monthly_on_time(tables.flight_feed(spark, data_dir))
+
+
+def late_arrival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals.late_arrival_prediction(tables.flight_feed(spark, data_dir))
+
+
+def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.peak_aircraft_on_ground(tables.aircraft_legs(spark, data_dir))
+
+
+def cancellation_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.cancellation_subtotals(tables.flight_feed(spark, data_dir))

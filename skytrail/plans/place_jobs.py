@@ -88,6 +88,10 @@ def hotels_near_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hotels_near_airports(tables.airports(spark, data_dir), tables.places(spark, data_dir))
 
 
+def nearest_town_to_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.nearest_town_to_airport(tables.airports(spark, data_dir), tables.places(spark, data_dir))
+
+
 def top_words_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_words_by_country(tables.places(spark, data_dir))
 

@@ -60,6 +60,11 @@ def subscriber_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.subscriber_prediction(tables.players(spark, data_dir))
 
 
+def subscriber_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's penalty chosen by cross-validation on the training players, checked on the test players."""
+    return ops.select_penalty(*_train_test(spark, data_dir))
+
+
 def players_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.players_dedup_latest(tables.players(spark, data_dir))
 

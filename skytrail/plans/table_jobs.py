@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrail.plans import history, ingest, punctuality, upsert
+from skytrail.plans import aircraft_sketches, history, ingest, punctuality, upsert
 from skytrail.sources import tables
 from skytrail.workspace import child_names, job_folder
 
@@ -70,3 +70,8 @@ def flight_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_punctuality_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, cancellations and delays per origin airport and day, corrections included."""
     return punctuality.read_daily(spark, merge_feed(spark, data_dir, "daily_punctuality", punctuality.apply_reports))
+
+
+def active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, about how many different aircraft flew in the 28 days up to it."""
+    return aircraft_sketches.active_aircraft(spark, merge_feed(spark, data_dir, "aircraft_sketches", aircraft_sketches.add_aircraft))
