@@ -41,3 +41,13 @@ def scheduled_departure(year="Year", month="Month", day="DayofMonth", hhmm="CRSD
 def iso_date(date_col: Column) -> Column:
     """A date rendered as ``yyyy-MM-dd``."""
     return F.date_format(date_col, "yyyy-MM-dd")
+
+
+def clock_time_of_utc(instant: Column) -> Column:
+    """The clock time that an instant shows in UTC, as a timestamp that shows it in the session's time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz")).cast("timestamp")
+
+
+def clock_time_of_minute(minute: Column) -> Column:
+    """The clock time so many minutes after 1970 began, as a timestamp that shows it in the session's time zone."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=minute)).cast("timestamp")

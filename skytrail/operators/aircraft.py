@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrail.functions.dates import calendar_date, is_clock_time
+from skytrail.functions.dates import calendar_date, clock_time_of_minute, is_clock_time
 
 DAY_MINUTES = 24 * 60
 
@@ -14,6 +14,20 @@ def _minutes(hhmm: str) -> Column:
     return F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100
 
 
+def with_leg_minutes(legs: DataFrame) -> DataFrame:
+    """Legs with a real date and valid clock times, with scheduled ``departure`` and ``arrival`` in minutes since 1970.
+
+    An arrival time below the departure time lies on the next day.
+    """
+    day = F.unix_date(calendar_date()) * DAY_MINUTES
+    overnight = F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), DAY_MINUTES).otherwise(0)
+    return (
+        legs.where(is_clock_time("CRSDepTime") & is_clock_time("CRSArrTime"))
+        .withColumns({"departure": day + _minutes("CRSDepTime"), "arrival": day + overnight + _minutes("CRSArrTime")})
+        .where("departure IS NOT NULL")
+    )
+
+
 def connections(legs: DataFrame) -> DataFrame:
     """Every leg whose aircraft next departs from where the leg has landed.
 
@@ -26,21 +40,17 @@ def connections(legs: DataFrame) -> DataFrame:
     Arrivals and departures of an aircraft are read once, latest first, so the work grows with the
     number of legs and not with its square.
     """
-    timed = legs.withColumn("day", F.unix_date(calendar_date()) * DAY_MINUTES).where(
-        F.col("aircraft_id").isNotNull() & F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
-        & F.col("day").isNotNull() & is_clock_time("CRSDepTime") & is_clock_time("CRSArrTime")
-    )
-    overnight = F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), DAY_MINUTES).otherwise(0)
+    timed = with_leg_minutes(legs).where("aircraft_id IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL")
     # Each leg is read twice: once as it leaves and once as it lands.
     leaving = F.struct(
         "leg_id",
-        (F.col("day") + _minutes("CRSDepTime")).alias("time"),
+        F.col("departure").alias("time"),
         F.col("Origin").alias("airport"),
         F.col("UniqueCarrier").alias("carrier"),
         F.col("LateAircraftDelay").alias("late_aircraft"),
     )
     landing = F.struct(
-        (F.col("day") + overnight + _minutes("CRSArrTime")).alias("time"),
+        F.col("arrival").alias("time"),
         F.col("Dest").alias("airport"),
         F.col("ArrDelay").alias("delay"),
     )
@@ -147,8 +157,7 @@ def peak_aircraft_on_ground(legs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("airport", "day").orderBy("minute")
     standing = changes.withColumn("so_far", F.sum("change").over(so_far)).join(carried, ["airport", "day"])
     peak = F.max(F.struct((F.col("carried") + F.col("so_far")).alias("peak"), (-F.col("minute")).alias("minute"))).alias("top")
-    clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=-F.col("top.minute"))
-    return standing.groupBy("airport").agg(peak).select("airport", "top.peak", clock.cast("timestamp").alias("peak_at"))
+    return standing.groupBy("airport").agg(peak).select("airport", "top.peak", clock_time_of_minute(-F.col("top.minute")).alias("peak_at"))
 
 
 PEAK_AIRCRAFT_ON_GROUND_SQL = _CONNECTIONS_CTE.format(flown="") + """, s AS (

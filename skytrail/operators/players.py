@@ -276,18 +276,22 @@ class SubscriberModel:
     quality: DataFrame
 
     def score(self, players: DataFrame, key: str = "cid") -> DataFrame:
-        """Probability of paying and 0/1 prediction per player, with the fitted stages only.
-
-        Players with no country, a NULL model input or a country the indexer never
-        saw are left out.
-        """
-        encoded = encode_players(players, keep=(key,)).where(F.col("country").isNotNull())
-        out = self.pipeline.transform(encoded)
-        return out.select(
-            key,
-            vector_to_array("probability")[1].alias("probability"),
-            F.col("prediction").cast("double").alias("prediction"),
-        )
+        """Scores of players, see ``score_players``."""
+        return score_players(self.pipeline, players, key)
+
+
+def score_players(pipeline: PipelineModel, players: DataFrame, key: str = "cid") -> DataFrame:
+    """Probability of paying and 0/1 prediction per player, with fitted stages only.
+
+    Players with no country, a NULL model input or a country the indexer never
+    saw are left out.
+    """
+    encoded = encode_players(players, keep=(key,)).where(F.col("country").isNotNull())
+    return pipeline.transform(encoded).select(
+        key,
+        vector_to_array("probability")[1].alias("probability"),
+        F.col("prediction").cast("double").alias("prediction"),
+    )
 
 
 def train_subscriber_model(players: DataFrame, weights: tuple[float, float] = (0.9, 0.1), seed: int = 10,

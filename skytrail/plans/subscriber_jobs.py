@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail.operators import players as ops
+from skytrail.plans.table_jobs import feed_id, hash_sum
 from skytrail.sources import tables
+from skytrail.workspace import job_folder, path_exists
 
 
 def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +76,19 @@ def paid_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.paid_rate_by_country(tables.players(spark, data_dir))
 
 
-def subscriber_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the subscriber model once on all players, then score each current player record."""
+def saved_subscriber_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The subscriber model of these players: trained and saved by the first call, only loaded by later ones."""
     players = tables.players(spark, data_dir)
-    model = ops.train_subscriber_model(players)
-    return model.score(ops.players_dedup_latest(players))
+    path = job_folder(spark, "subscriber_model", f"{feed_id(data_dir)}{players.agg(hash_sum(players)).first()[0]}")
+    if not path_exists(spark, f"{path}/saved"):
+        ops.train_subscriber_model(players).pipeline.write().overwrite().save(f"{path}/model")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/saved")
+    return PipelineModel.load(f"{path}/model")
+
+
+def subscriber_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each current player record with the saved subscriber model."""
+    return ops.score_players(saved_subscriber_model(spark, data_dir), ops.players_dedup_latest(tables.players(spark, data_dir)))
 
 
 def subscriber_input_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail.plans import aircraft_sketches, history, ingest, punctuality, upsert
@@ -16,37 +16,40 @@ from skytrail.workspace import child_names, job_folder
 MergeBatch = Callable[[SparkSession, str, DataFrame, str], None]
 
 
-def _feed_id(data_dir: str) -> str:
+def feed_id(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def flights_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the folder's flight feed; the output folder is fixed per input, so reruns overwrite it."""
-    base = job_folder(spark, "flights_ingest", _feed_id(data_dir))
+    base = job_folder(spark, "flights_ingest", feed_id(data_dir))
     ingest.ingest_flights(tables.flight_records(spark, data_dir), f"{base}/table", f"{base}/quarantine")
     return ingest.read_ingested(spark, f"{base}/table")
 
 
-def merge_feed(spark: SparkSession, data_dir: str, job: str, merge: MergeBatch) -> str:
-    """Merge the folder's flight feed into the job's table, a year of report times per batch; returns its folder.
+def hash_sum(records: DataFrame) -> Column:
+    """A sum over all records that changes with any value of theirs, in whatever order they come."""
+    # Hashes skip nulls, so the places of nulls are hashed too. The sum has room for any number of rows.
+    row_hash = F.xxhash64(*records.columns, F.array(*[F.col(c).isNull() for c in records.columns]))
+    return F.sum(row_hash.cast("decimal(38,0)"))
+
+
+def merge_yearly(spark: SparkSession, records: DataFrame, year: Column, base: str, merge: MergeBatch) -> str:
+    """Merge records into a table under ``base``, a year per batch in order; returns the table's folder.
 
-    Records without a report time come first. A batch is named by its year and by the number and hashes of
-    its records. Batches merged by an earlier call are left out, so a feed that has grown costs only its new
+    Records without a year come first. A batch is named by its year and by the number and hashes of its
+    records. Batches merged by an earlier call are left out, so a feed that has grown costs only its new
     batches, and a stopped job goes on with the first unfinished one. If records of a merged batch have
     changed, what it has left in the table is no longer right, and a new table takes its place.
     """
-    records = tables.flight_records(spark, data_dir)
-    year = F.coalesce(F.year("ReportedAt"), F.lit(0))
-    # Hashes skip nulls, so the places of nulls are hashed too. The sum has room for any number of rows.
-    row_hash = F.xxhash64(*records.columns, F.array(*[F.col(c).isNull() for c in records.columns]))
+    year = F.coalesce(year, F.lit(0))
     batches = (
         records.groupBy(year.alias("year"))
-        .agg(F.count("*").alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("hashes"))
+        .agg(F.count("*").alias("n"), hash_sum(records).alias("hashes"))
         .orderBy("year")
         .collect()
     )
     names = {b.year: f"{b.year}-{b.n}-{b.hashes}" for b in batches}
-    base = job_folder(spark, job, _feed_id(data_dir))
     generation = max([int(n) for n in child_names(spark, base)], default=0)
     if not set(child_names(spark, f"{base}/{generation}/started")) <= set(names.values()):
         generation += 1
@@ -57,6 +60,12 @@ def merge_feed(spark: SparkSession, data_dir: str, job: str, merge: MergeBatch)
     return f"{folder}/table"
 
 
+def merge_feed(spark: SparkSession, data_dir: str, job: str, merge: MergeBatch) -> str:
+    """Merge the folder's flight feed into the job's table, a year of report times per batch."""
+    base = job_folder(spark, job, feed_id(data_dir))
+    return merge_yearly(spark, tables.flight_records(spark, data_dir), F.year("ReportedAt"), base, merge)
+
+
 def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per flight, from the feed's reports and corrections."""
     return upsert.read_flight_table(spark, merge_feed(spark, data_dir, "flights_upsert", upsert.merge_flight_batch))

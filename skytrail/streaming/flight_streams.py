@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail import schemas
-from skytrail.functions.dates import scheduled_departure
+from skytrail.functions.dates import clock_time_of_utc, scheduled_departure
 from skytrail.workspace import path_exists
 
 DEFAULT_LATENESS = "60 days"
@@ -56,7 +56,7 @@ def hourly_departures(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
         timed.withWatermark("departure", lateness)
         .groupBy("Origin", F.window("departure", "1 hour"))
         .agg(F.count(F.lit(1)).alias("departures"), F.avg("DepDelay").alias("mean_dep_delay"))
-        .select("Origin", F.col("window.start").alias("window_start"), "departures", "mean_dep_delay")
+        .select("Origin", clock_time_of_utc(F.col("window.start")).alias("window_start"), "departures", "mean_dep_delay")
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from skytrail import schemas
 from skytrail.operators import aircraft, flights, graph, late_arrivals, places, players
 from skytrail.operators.geo_join import within_distance
-from skytrail.plans import aircraft_sketches, flight_jobs, subscriber_jobs, table_jobs
+from skytrail.plans import aircraft_sketches, flight_jobs, place_jobs, subscriber_jobs, table_jobs
 from test_aircraft import leg, legs_df
 
 
@@ -51,6 +51,13 @@ def test_nearest_town_over_the_globe(spark):
     assert next(r.geonameid for r in got if r.iata == "6") == 4
 
 
+def test_nearest_town_agrees_with_its_statement(spark, sf_dir, duck):
+    got = {r.iata: tuple(r)[1:] for r in place_jobs.nearest_town_to_airport(spark, sf_dir).collect()}
+    expected = {iata: tuple(rest) for iata, *rest in duck.execute(places.NEAREST_TOWN_TO_AIRPORT_SQL).fetchall()}
+    assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in expected.items()}
+    assert all(v[2] == pytest.approx(expected[k][2]) for k, v in got.items())
+
+
 def test_no_town_at_all(spark):
     got = places.nearest_town_to_airport(airport_rows(spark, [(1.0, 2.0)]), place_rows(spark, [(1, (1.0, 2.0))], "S"))
     assert [tuple(r) for r in got.collect()] == [("0", None, None, None)]
@@ -148,3 +155,9 @@ def test_late_arrivals_without_both_labels(spark):
     df = spark.createDataFrame([(2021, m, 20, 1, 1, 1, 1) for m in (1, 1, 2)], ", ".join(f"{n} int" for n in names))
     assert tuple(late_arrivals.late_arrival_prediction(df).first()) == (2, 1, 1, None, None)
     assert tuple(late_arrivals.late_arrival_prediction(df.limit(0)).first()) == (0, 0, 0, None, None)
+
+
+def test_players_are_scored_without_another_fit(spark, sf_dir, monkeypatch):
+    first = subscriber_jobs.subscriber_scores(spark, sf_dir).collect()
+    monkeypatch.setattr(players, "train_subscriber_model", lambda *a, **k: 1 / 0)
+    assert sorted(subscriber_jobs.subscriber_scores(spark, sf_dir).collect()) == sorted(first) and first

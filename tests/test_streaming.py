@@ -1,12 +1,16 @@
 """Streaming jobs: several arrival files, late records, restarts and exact final results."""
 
 import datetime
+import functools
 import os
 
 from pyspark.sql import functions as F
 
 from skytrail import schemas
+from skytrail.plans import stream_jobs
 from skytrail.streaming import flight_streams as fs
+from skytrail.streaming import remembered
+from test_aircraft import leg, legs_df
 
 RECORD = schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS)
 NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
@@ -90,3 +94,60 @@ def test_resume_after_new_files_arrive(spark, scratch):
     }
     first = fs.read_first_reports(spark, scratch + "/first")
     assert sorted((r.FlightNum, r.DepDelay) for r in first.collect()) == [(1, 10), (2, 20), (3, 0)]
+
+
+def stream_batches(spark, folder, schema, batches, step, memory, sink):
+    """Land each batch before the stream starts anew, as after a restart."""
+    for n, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{folder}/{n}")
+        feed = spark.readStream.schema(schema).parquet(f"{folder}/*")
+        remembered.run_remembering(feed, step, memory, sink, f"{sink}_ck").awaitTermination()
+
+
+def test_duty_periods_go_on_over_batches(spark, scratch):
+    legs = [leg("A", "B", 800, 1000), leg("B", "C", 1100, 1300), leg("C", "D", 1700, 1800), leg("D", "E", 2130, 100),
+            leg(None, "F", 459, 500, DayofMonth=2), leg("F", "G", 900, 1000, DayofMonth=2), leg("A", "B", 1200, 1300, Cancelled=1, DayofMonth=2)]
+    rows = legs_df(spark, legs).collect()
+    schema = schemas.struct_of(schemas.AIRCRAFT_LEG_COLUMNS)
+    stream_batches(spark, f"{scratch}/in", schema, [rows[:1], rows[1:4], rows[4:5], rows[5:]], remembered.duty_step, remembered.PERIOD, f"{scratch}/out")
+    got = sorted(((r.period_start, r.period_end, r.legs) for r in remembered.duty_periods(spark, f"{scratch}/out").collect()))
+    may = functools.partial(datetime.datetime, 2021, 5)
+    assert got == [(may(1, 8), may(1, 13), 2), (may(1, 17), may(2, 5), 3), (may(2, 9), may(2, 10), 1)]
+    assert len(os.listdir(f"{scratch}/out/memory")) >= 1
+
+
+def test_corrections_are_timed_from_the_first_report(spark, scratch):
+    t = functools.partial(datetime.datetime, 2021, 3, 1)
+    days = datetime.timedelta(days=1)
+    batches = [
+        [rec(1, 900, t(10)), rec(1, 900, t(10)), rec(1, 900, t(11, 30)), rec(1, 900, t(10), FlightNum=2), rec(30, 900, t(10), Month=2)],
+        [rec(1, 900, t(14)), rec(1, 900, t(14)), rec(1, 900, t(15), Origin=None)],
+        [rec(1, 900, t(0) + 59 * days, FlightNum=2), rec(1, 900, t(0) + 60 * days, FlightNum=2)],
+    ]
+    stream_batches(spark, f"{scratch}/in", RECORD, batches, remembered.correction_step, remembered.REPORTED, f"{scratch}/out")
+    rows = remembered.read_results(spark, f"{scratch}/out", remembered.CORRECTION).collect()
+    assert sorted((r.FlightNum, r.first_reported, r.hours) for r in rows) == [(1, t(10), 1.5), (1, t(10), 4.0), (2, t(10), 59 * 24 - 10.0)]
+
+
+def test_stream_jobs_only_work_in_what_is_new(spark, scratch):
+    def hours_of(rows):
+        spark.createDataFrame(rows, RECORD).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/flights.parquet")
+        return sorted((r.window_start, r.departures) for r in stream_jobs.stream_hourly_departures(spark, scratch).collect())
+
+    first = rec(1, 900, datetime.datetime(2021, 3, 1))
+    nine = datetime.datetime(2021, 3, 1, 9)
+    assert hours_of([first]) == hours_of([first]) == [(nine, 1)]
+    later = rec(1, 930, datetime.datetime(2022, 1, 1))
+    assert hours_of([first, later]) == [(nine, 2)]
+    assert hours_of([first, first]) == [(nine, 2)]
+
+
+def test_departure_hours_are_clock_times_in_any_session(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        feed = spark.createDataFrame([rec(1, 905, datetime.datetime(2021, 3, 1))], RECORD)
+        shown = fs.hourly_departures(feed).select(F.date_format("window_start", "yyyy-MM-dd HH:mm")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shown == "2021-03-01 09:00"
