@@ -139,10 +139,12 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     The document on a source's cut is rounded to whole copies. Copies keep their ``doc_id``.
     """
     seed = settings.get("seed", 17)
-    taken = with_taken_words(docs, mixing_plan(docs, **settings), seed)
+    # Columns of the documents stay together, whatever their names.
+    whole_rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
+    taken = with_taken_words(whole_rows, mixing_plan(docs, **settings), seed)
     copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
     return (
-        taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+        taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("document.*")
     )
 
 

@@ -117,7 +117,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id, or an earlier start in the same document. Returns doc_id, n_bytes,
     n_removed, n_spans (maximal removed runs) and kept_sha256, the digest of the bytes that stay. Null
-    counts as empty. Rows with the same doc_id must be the same document.
+    counts as empty. Rows with the same doc_id must be the same document; each is returned as if it were there once.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     same = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
@@ -125,6 +125,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     grouped = stored(
         stretches(docs)
         .repartition("anchor")
+        .dropDuplicates(["anchor", "doc_id", "start"])
         .withColumn("turn", F.row_number().over(same))
         .withColumn("differ", F.min("content").over(anchor) != F.max("content").over(anchor))
         .where("turn > 1 or differ")
@@ -173,6 +174,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
         docs.join(wanted, "doc_id")
         .mapInArrow(cut_out, "anchor long, doc_id long, start long, bytes binary")
         .repartition("anchor")
+        .dropDuplicates(["anchor", "doc_id", "start"])
         .sortWithinPartitions("anchor")
         .mapInArrow(sort_suffixes, "doc_id long, start long, strings long")
     )

@@ -10,25 +10,25 @@ decoded on its own.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail import workspace
 from skytrail.llm.range_coder import FrequencyTable, decode, encode
 from skytrail.llm.stored import stored
+from skytrail.llm.text_batches import span_hashes, text_slices
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 19
 #: Words whose ids a task remembers; when there are more, it starts afresh.
 REMEMBERED_WORDS = 1_000_000
-#: A single space between two other characters always starts a new word for the tokenizer.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: Bytes that surely belong to no white space; a space before one of them starts a new word for the tokenizer.
+_after_space = np.array([b > 32 and b != 127 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
 BLOCKS = (
     "part int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, coded binary"
@@ -38,8 +38,8 @@ BLOCKS = (
 class WordTokenizer:
     """Byte-level BPE of whole texts, which looks up words seen before.
 
-    The tokenizer splits a text before each single space and codes the pieces one by one, so the ids
-    of a text are those of its pieces put together.
+    The tokenizer splits a text before each space that a word follows and codes the pieces one by one, so the
+    ids of a text are those of its pieces put together. Each different piece is looked up once.
     """
 
     def __init__(self, path: str):
@@ -47,52 +47,79 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [WORD_START.split(text) for text in texts]
-        # The first piece of a text has no space before it; a leading tab keeps its key apart.
-        pieces = [["\t" + s[0], *s[1:]] for s in split]
-        missing = list({p for piece in pieces for p in piece} - self.known.keys())
+        #: Ids take two bytes if all of the vocabulary fits.
+        self.id_type = "<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        self.known: dict[bytes, bytes] = {}
+
+    def _coded(self, pieces: list[bytes]) -> list[bytes]:
+        missing = [p for p in pieces if p not in self.known]
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known = {}
-            missing = list({p for piece in pieces for p in piece})
-        plain = [p[1:] if p[:1] == "\t" else " " + p for p in missing]
-        for piece, coded in zip(missing, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, piece)) for piece in pieces]
+            self.known, missing = {}, pieces
+        for piece, coded in zip(missing, self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)):
+            self.known[piece] = np.array(coded.ids, self.id_type).tobytes()
+        return [self.known[p] for p in pieces]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts that lie one after the other in ``data``, with end ids, and the texts' places in them."""
+        begins = np.zeros(len(data) + 1, bool)
+        begins[: max(len(data) - 1, 0)] = (data[:-1] == 32) & _after_space[data[1:]]
+        begins[offsets] = True
+        starts = np.flatnonzero(begins[:-1])
+        lengths = np.diff(np.append(starts, len(data)))
+        _, first, piece = np.unique(span_hashes(data, starts, starts + lengths, exact=True), return_index=True, return_inverse=True)
+        # Pieces whose bytes differ from the first one with their hash are looked up on their own.
+        same = data[np.repeat(starts[first[piece]] - starts, lengths) + np.arange(len(data))] == data if len(first) else np.ones(0, bool)
+        other = np.unique(np.searchsorted(starts, np.flatnonzero(~same), "right") - 1)
+        piece[other] = len(first) + np.arange(len(other))
+        first = np.append(first, other)
+
+        raw = data.tobytes()
+        coded = self._coded([raw[s : s + n] for s, n in zip(starts[first].tolist(), lengths[first].tolist())])
+        # One more piece, the end id, follows every text.
+        coded.append(np.array([END_ID], self.id_type).tobytes())
+        ids = np.frombuffer(b"".join(coded), self.id_type)
+        sizes = np.array([len(c) for c in coded]) // ids.itemsize
+        of_text = np.searchsorted(starts, offsets)
+        piece = np.insert(piece, of_text[1:], len(first))
+        counts = sizes[piece]
+        places = np.append(0, np.cumsum(counts))
+        from_piece = (np.cumsum(sizes) - sizes)[piece]
+        placed = ids[np.repeat(from_piece - places[:-1], counts) + np.arange(places[-1])]
+        return placed, places[of_text + np.arange(len(offsets))]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The tokenizer of a file; each process keeps it with the words that it has seen."""
+    if tokenizer_file not in _tokenizers:
+        _tokenizers[tokenizer_file] = WordTokenizer(tokenizer_file)
+    return _tokenizers[tokenizer_file]
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit, end id included) of every document."""
+    """``doc_id`` and ``ids`` (little-endian in the tokenizer's ``id_type``, end id included) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _tokenizers:
-            _tokenizers[tokenizer_file] = WordTokenizer(tokenizer_file)
-        tokenizer, end = _tokenizers[tokenizer_file], np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                ids = tokenizer.encode([t or "" for t in some["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array([i + end for i in ids], pa.binary())], ["doc_id", "ids"]
-                )
+        tokenizer = word_tokenizer(tokenizer_file)
+        for rows, data, offsets in text_slices(batches):
+            ids, places = tokenizer.encode(data, offsets)
+            ends = pa.py_buffer((places * ids.itemsize).astype(np.int32))
+            own = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], own], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
     """How often each id occurs: counted per task first, then summed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
             for ids in batch["ids"].to_pylist():
-                counts = np.bincount(np.frombuffer(ids, "<u4"))
+                counts = np.bincount(np.frombuffer(ids, id_type))
                 if len(counts) > len(total):
                     counts, total = total, counts
                 total[: len(counts)] += counts
@@ -117,15 +144,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     """Write the ids of all documents (``doc_id``, ``text``; null is empty) in ``doc_id`` order."""
     spark = docs.sparkSession
     tokens = stored(tokenized(docs, tokenizer_file), "tokens")
-    count_ids(tokens).coalesce(1).write.parquet(f"{path}/frequencies")
+    id_type = word_tokenizer(tokenizer_file).id_type
+    width = np.dtype(id_type).itemsize
+    count_ids(tokens, id_type).coalesce(1).write.parquet(f"{path}/frequencies")
     table = _table(spark.read.parquet(f"{path}/frequencies"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, doc_ids, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            lengths = [len(i) // 4 for i in ids]
-            coded = encode(np.frombuffer(b"".join(ids), "<u4"), table)
+            lengths = [len(i) // width for i in ids]
+            coded = encode(np.frombuffer(b"".join(ids), id_type), table)
             columns = [[part], [start], [sum(lengths)], [doc_ids], [lengths], [coded]]
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays(
@@ -137,7 +166,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             for doc_id, own in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 doc_ids.append(doc_id)
                 ids.append(own)
-                held += len(own) // 4
+                held += len(own) // width
                 if held >= BLOCK_TOKENS:
                     yield block()
                     start, doc_ids, ids, held = start + held, [], [], 0
@@ -152,12 +181,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: doc_id, start (ids of all documents before it), n_tokens and ids."""
     table = _table(spark.read.parquet(f"{path}/frequencies"))
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
-        blocks.groupBy("part")
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .select("part", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("part_start"))
-    )
+    # One number per written part goes to the decoders, so the coded blocks stay where they are.
+    part_start, total = {}, 0
+    for row in blocks.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).orderBy("part").collect():
+        part_start[row.part], total = total, total + row.n_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,14 +197,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_ids"][row].values,
-                        pa.array(starts + batch["part_start"][row].as_py()),
+                        pa.array(starts + part_start[batch["part"][row].as_py()]),
                         pa.array(lengths),
                         pa.array(own, pa.binary()),
                     ],
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    return blocks.join(parts, "part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

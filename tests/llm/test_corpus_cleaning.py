@@ -58,6 +58,8 @@ def test_repeated_strings_match_brute_force(docs, texts, no_docs):
         expected[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
     assert {r[0]: tuple(r[1:]) for r in substrings.without_repeated_strings(docs).collect()} == expected
     assert expected[4][1] > 200
+    repeated = substrings.without_repeated_strings(docs.union(docs)).collect()
+    assert len(repeated) == 2 * len(texts) and {r[0]: tuple(r[1:]) for r in repeated} == expected
     assert substrings.without_repeated_strings(no_docs).count() == 0
 
 
