@@ -13,8 +13,10 @@ from skytrail.llm.stored import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in a language; those without any letters go."""
-    told = language_id.predict_language(docs, language_id.learn_languages(docs), *docs.columns)
-    return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    # Columns of the documents stay together, whatever their names.
+    whole_rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    told = language_id.predict_language(whole_rows, language_id.learn_languages(docs), "document")
+    return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
