@@ -10,6 +10,7 @@ decoded on its own.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from skytrail.llm.text_batches import span_hashes, text_slices
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 19
+#: Bytes of text coded at once; each different word in them is looked up once.
+SLICE_BYTES = 4_000_000
 #: Words whose ids a task remembers; when there are more, it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: Bytes that surely belong to no white space; a space before one of them starts a new word for the tokenizer.
@@ -55,8 +58,9 @@ class WordTokenizer:
         missing = [p for p in pieces if p not in self.known]
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
             self.known, missing = {}, pieces
+        kind = "H" if self.id_type == "<u2" else "I"
         for piece, coded in zip(missing, self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, self.id_type).tobytes()
+            self.known[piece] = array(kind, coded.ids).tobytes()
         return [self.known[p] for p in pieces]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +107,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, slice_bytes=SLICE_BYTES):
             ids, places = tokenizer.encode(data, offsets)
             ends = pa.py_buffer((places * ids.itemsize).astype(np.int32))
             own = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(ids)])
