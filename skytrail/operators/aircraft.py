@@ -191,3 +191,69 @@ SELECT UniqueCarrier, count(*) AS late_pairs, count(*) FILTER (WHERE LateAircraf
        CAST(count(*) FILTER (WHERE LateAircraftDelay > 0) AS DOUBLE) / count(*) AS propagation_rate
 FROM c WHERE Origin = airport AND ArrDelay >= 15 AND UniqueCarrier IS NOT NULL GROUP BY UniqueCarrier
 """
+
+
+def missed_connections(legs: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """Per airport, timetabled connections for passengers and how many of them delays or cancellations break.
+
+    A connection is a pair of legs: the second leaves ``shortest`` to ``longest`` minutes after the first is due
+    to land there, and doesn't fly back to where the first came from. It is missed if either leg is
+    cancelled or fewer than ``shortest`` minutes remain between the real landing and departure; an unknown delay counts as none.
+
+    Legs with the same times are counted together before they are paired, and pairs are found hour by hour, so
+    a busy airport is spread over many tasks. Flights back are counted in the same way and taken off.
+    """
+    timed = with_leg_minutes(legs).where("Origin IS NOT NULL AND Dest IS NOT NULL")
+    real = lambda time, delay: F.expr(f"CASE WHEN Cancelled = 1 THEN NULL ELSE {time} + coalesce({delay}, 0) END")
+    arrivals = timed.select(
+        F.col("Dest").alias("airport"), F.col("Origin").alias("other"), "arrival", real("arrival", "ArrDelay").alias("landed")
+    )
+    departures = timed.select(
+        F.col("Origin").alias("airport"), F.col("Dest").alias("other"), "departure", real("departure", "DepDelay").alias("left")
+    )
+    hour = lambda minute: F.floor(minute / 60)
+
+    def pairs(keys: list[str], sign: int) -> DataFrame:
+        hours = F.sequence(hour(F.col("arrival") + shortest), hour(F.col("arrival") + longest))
+        first = arrivals.groupBy(*keys, "arrival", "landed").agg(F.count(F.lit(1)).alias("first_legs"))
+        second = departures.groupBy(*keys, "departure", "left").agg(F.count(F.lit(1)).alias("second_legs"))
+        number = F.col("first_legs") * F.col("second_legs") * sign
+        missed = F.coalesce(F.col("left") - F.col("landed") < shortest, F.lit(True))
+        return (
+            first.withColumn("hour", F.explode(hours))
+            .join(second.withColumn("hour", hour(F.col("departure"))), [*keys, "hour"])
+            .where((F.col("departure") - F.col("arrival")).between(shortest, longest))
+            .groupBy("airport")
+            .agg(F.sum(number).alias("connections"), F.sum(F.when(missed, number).otherwise(0)).alias("missed"))
+        )
+
+    return (
+        pairs(["airport"], 1)
+        .union(pairs(["airport", "other"], -1))
+        .groupBy("airport")
+        .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+        .where("connections > 0")
+        .withColumn("missed_rate", F.col("missed") / F.col("connections"))
+    )
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH t AS (
+  SELECT *, epoch(try_strptime(printf('%04d-%02d-%02d', Year, Month, DayofMonth), '%Y-%m-%d')) // 60 AS day
+  FROM aircraft_legs
+  WHERE Origin IS NOT NULL AND Dest IS NOT NULL
+    AND CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60
+    AND CRSArrTime BETWEEN 0 AND 2359 AND CRSArrTime % 100 < 60
+), l AS (
+  SELECT Origin, Dest, coalesce(Cancelled = 1, false) AS off, coalesce(DepDelay, 0) AS dep_delay, coalesce(ArrDelay, 0) AS arr_delay,
+         day + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS dep,
+         day + CRSArrTime // 100 * 60 + CRSArrTime % 100 + CASE WHEN CRSArrTime < CRSDepTime THEN 1440 ELSE 0 END AS arr
+  FROM t WHERE day IS NOT NULL
+), c AS (
+  SELECT a.Dest AS airport, a.off OR b.off OR b.dep - a.arr + b.dep_delay - a.arr_delay < 30 AS missed
+  FROM l a JOIN l b ON b.Origin = a.Dest AND b.dep BETWEEN a.arr + 30 AND a.arr + 180 AND b.Dest <> a.Origin
+)
+SELECT airport, count(*) AS connections, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE missed) / count(*) AS missed_rate
+FROM c GROUP BY airport
+"""

@@ -7,16 +7,15 @@ every other vertex's delta becomes 0. The loop stops when a round sends nothing.
 Rank that reaches a vertex with no out-edge is not passed on. Finally ranks are
 scaled to sum to the number of vertices. Edge weights are ignored.
 
-Scale: the edges, with each source's 1 / out-degree, are hash-partitioned by
-source once and cached, so the per-round join of active vertices with their
-edges never shuffles the edges (a small active set is broadcast instead).
-Unless ``partitions`` is given, there is one partition per core, more for large
-graphs (one count of the distinct edges before the loop decides).
+Scale: the edges are hash-partitioned by source once and cached, so the per-round
+join of active vertices with their edges never shuffles the edges (a small active
+set is broadcast instead). The edges of a source with very many are spread over several
+slices, and the source sends to each of them. The number of partitions follows the number of edges.
 Messages are summed per destination with a partial aggregate (hot destinations
 collapse map-side). Each round's state is checkpointed to the shared checkpoint
 folder in one job, which keeps the plan from growing (a round reads the state
 twice, so an uncut plan would double every round) and lets a lost executor
-recover from the last round. Every ``check_every`` rounds a light job over the
+recover from the last round; the state before it is removed then. Every ``check_every`` rounds a light job over the
 checkpoint asks whether any vertex received a message; only that answer reaches
 the driver. Rounds after convergence send nothing and change no rank, so
 checking periodically never changes the result.
@@ -29,27 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrail.operators.graph import PARSE_SOCIAL_LINKS_SQL
-from skytrail.workspace import shared_root
+from skytrail.workspace import remove_checkpoint, shared_root
 
 
 class PageRankDidNotConverge(RuntimeError):
     pass
 
 
-# Distinct edges per partition of the cached edge table and the vertex state.
-EDGES_PER_PARTITION = 20_000
-
-
-def _partitions_for(spark, n_edges: int) -> int:
-    """Partitions sized to the graph: at least one per core, one per EDGES_PER_PARTITION edges
-    above that, and at most the session's shuffle partitions or default parallelism.
-
-    A small graph thus runs each round as one small task per core instead of hundreds
-    of nearly empty ones; a large graph spreads its edges as the cluster allows.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    return max(cores, min(cap, -(-n_edges // EDGES_PER_PARTITION)))
+# Distinct edges per partition of the cached edge table; a source with more than a slice is split.
+EDGES_PER_PARTITION = 2_000_000
+EDGES_PER_SLICE = 200_000
 
 
 def pagerank_scores(
@@ -60,23 +48,29 @@ def pagerank_scores(
     max_iter: int = 500,
     partitions: int | None = None,
     check_every: int = 4,
+    edges_per_slice: int = EDGES_PER_SLICE,
 ) -> DataFrame:
     """``(id, rank)`` for every vertex; ranks sum to the vertex count."""
     spark = vertices.sparkSession
     shared_root(spark)
     pairs = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    parts = partitions or _partitions_for(spark, pairs.count())
-    share = pairs.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
+    parts = partitions or max(spark.sparkContext.defaultParallelism, -(-pairs.count() // EDGES_PER_PARTITION))
+    degrees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    slices = F.ceil(F.col("degree") / edges_per_slice)
     out_edges = (
-        pairs.join(share, "src").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        pairs.join(degrees, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), slices).alias("slice"), "dst")
+        .repartition(parts, "src", "slice")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     out_edges.count()
-    pairs.unpersist()
     state = (
-        vertices.select(F.col("id"), F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+        vertices.join(degrees.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", "degree", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
         .repartition(parts, "id")
         .checkpoint(eager=True)
     )
+    pairs.unpersist()
     damping = 1.0 - reset
     rounds = 0
     try:
@@ -84,21 +78,21 @@ def pagerank_scores(
             if rounds >= max_iter:
                 raise PageRankDidNotConverge(f"PageRank did not converge in {max_iter} rounds")
             rounds += 1
-            active = state.where(F.col("delta") > F.lit(tol)).select(F.col("id").alias("src"), "delta")
+            active = state.where((F.col("delta") > F.lit(tol)) & F.col("degree").isNotNull()).select(
+                F.col("id").alias("src"),
+                (F.col("delta") / F.col("degree")).alias("sent"),
+                F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
+            )
             messages = (
-                active.join(out_edges, "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("delta") * F.col("share")).alias("msg"))
+                active.join(out_edges, ["src", "slice"]).groupBy(F.col("dst").alias("id")).agg(F.sum("sent").alias("msg"))
             )
+            received = F.coalesce(F.col("msg") * damping, F.lit(0.0))
             step = (
                 state.join(messages, "id", "left")
-                .select(
-                    "id",
-                    (F.col("rank") + F.coalesce(F.col("msg") * damping, F.lit(0.0))).alias("rank"),
-                    F.coalesce(F.col("msg") * damping, F.lit(0.0)).alias("delta"),
-                )
+                .select("id", "degree", (F.col("rank") + received).alias("rank"), received.alias("delta"))
                 .checkpoint(eager=True)
             )
+            remove_checkpoint(state)
             state = step
             # A round after convergence sends nothing and changes no rank, so the
             # driver only needs to look every few rounds.

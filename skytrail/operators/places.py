@@ -295,3 +295,45 @@ SELECT country_code, feature_class, count(*) AS places,
        max(CASE WHEN dem <> -9999 THEN dem END) AS max_dem
 FROM places WHERE country_code IS NOT NULL GROUP BY country_code, feature_class
 """
+
+
+def airport_city_places(airports: DataFrame, places: DataFrame) -> DataFrame:
+    """For every airport, the nearest populated place that goes by the name of its city.
+
+    A place goes by its name, its ASCII name and every alternate name; case and outer spaces don't matter. Equally
+    near: the smallest geonameid. The place's columns are null if no place has the name or the airport no position.
+    """
+    called = lambda name: F.lower(F.trim(name))
+    cities = airports.select(called("city").alias("called"), "lat", "long").where("called <> ''").distinct()
+    names = F.concat(F.array("name", "asciiname"), F.coalesce(F.split("alternatenames", ","), F.expr("array()")))
+    towns = places.where(F.col("feature_class") == "P").select(
+        "geonameid", "name", "latitude", "longitude", F.explode(F.array_distinct(F.transform(names, called))).alias("called")
+    )
+    place = F.struct(haversine_m("lat", "long", "latitude", "longitude").alias("distance_m"), "geonameid", F.col("name").alias("place"))
+    nearest = (
+        towns.join(cities, "called")
+        .select("called", "lat", "long", place.alias("place"))
+        .where("place.distance_m IS NOT NULL")
+        .groupBy("called", "lat", "long")
+        .agg(F.min("place").alias("place"))
+    )
+    return (
+        airports.select("iata", "city", "lat", "long", called("city").alias("called"))
+        .join(nearest, ["called", "lat", "long"], "left")
+        .select("iata", "city", "place.geonameid", "place.place", "place.distance_m")
+    )
+
+
+AIRPORT_CITY_PLACES_SQL = """
+WITH n AS (
+  SELECT DISTINCT geonameid, name, latitude, longitude, lower(trim(called, ' ')) AS called
+  FROM (SELECT *, unnest([name, asciiname] || coalesce(string_split(alternatenames, ','), [])) AS called
+        FROM places WHERE feature_class = 'P')
+), m AS (
+  SELECT a.iata, n.geonameid, n.name, {dist} AS distance_m
+  FROM airports a JOIN n ON n.called = lower(trim(a.city, ' ')) AND n.called <> ''
+  WHERE distance_m IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.iata ORDER BY distance_m, geonameid) = 1
+)
+SELECT a.iata, a.city, m.geonameid, m.name AS place, m.distance_m FROM airports a LEFT JOIN m USING (iata)
+""".format(dist=HAVERSINE_SQL.format(lat1="a.lat", lon1="a.long", lat2="n.latitude", lon2="n.longitude"))

@@ -160,3 +160,7 @@ def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cancellation_subtotals(tables.flight_feed(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.missed_connections(tables.aircraft_legs(spark, data_dir))

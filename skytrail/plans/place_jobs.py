@@ -98,3 +98,7 @@ def top_words_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_by_feature_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.places_by_feature_class(tables.places(spark, data_dir))
+
+
+def airport_city_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.airport_city_places(tables.airports(spark, data_dir), tables.places(spark, data_dir))

@@ -65,3 +65,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made in this run."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def remove_checkpoint(df: DataFrame) -> None:
+    """Delete the files of a DataFrame that ``checkpoint`` returned in this run and nothing reads any more."""
+    written = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        remove_own_folder(df.sparkSession, written.get())

@@ -40,3 +40,17 @@ def test_delays_are_followed_along_connecting_legs(spark):
     ]
     got = {r.UniqueCarrier: (r.late_pairs, r.propagated) for r in aircraft.delay_propagation(legs_df(spark, rows)).collect()}
     assert got == {"BB": (1, 1), "AA": (1, 0)}
+
+
+def test_missed_connections_count_every_pair(spark):
+    rows = [
+        leg("A", "H", 2200, 2330, ArrDelay=40, aircraft_id=None),
+        leg("A", "H", 2200, 2330, ArrDelay=None),
+        leg("H", "A", 30, 200, DayofMonth=2),  # back to where the first came from
+        leg("H", "B", 0, 200, DayofMonth=2, DepDelay=39),  # 30 minutes later, across midnight
+        leg("H", "B", 230, 400, DayofMonth=2, DepDelay=-5),  # 180 minutes later
+        leg("H", "C", 231, 400, DayofMonth=2),
+        leg("H", "C", 100, 400, DayofMonth=2, Cancelled=1),
+    ]
+    got = [tuple(r) for r in aircraft.missed_connections(legs_df(spark, rows)).collect()]
+    assert got == [("H", 6, 3, 0.5)]

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -120,3 +121,37 @@ def test_follow_suggestions(spark):
     rows = [(1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (2, 1), (2, 2)]
     edges = ops.graph_edges(spark.createDataFrame(rows, "src long, dst long"))
     assert {tuple(r) for r in ops.follow_suggestions(edges).collect()} == {(1, 1, 4, 2), (1, 2, 5, 1), (2, 1, 3, 1)}
+
+
+def test_pagerank_splits_a_source_with_many_links_and_keeps_one_state(spark):
+    edges = [(1, d) for d in range(2, 90)] + [(d, 1) for d in range(2, 60)] + [(70, 3)]
+    links = spark.createDataFrame(edges, "src long, dst long")
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.glob("rdd-*"))
+    ranks = pagerank_scores(ops.graph_vertices(links), ops.graph_edges(links), edges_per_slice=7)
+    got, expect = {r.id: r.rank for r in ranks.collect()}, brute_pagerank(edges)
+    assert got.keys() == expect.keys() and max(abs(got[v] - expect[v]) for v in expect) < 1e-9
+    assert len(set(root.glob("rdd-*")) - before) == 1
+
+
+def steps_from(edges, source):
+    steps, queue = {source: 0}, [source]
+    for user in queue:
+        for src, dst in edges:
+            if dst == user and src not in steps:
+                steps[src] = steps[user] + 1
+                queue.append(src)
+    return steps
+
+
+def test_follower_reach_finds_the_shortest_way(spark):
+    rng = random.Random(11)
+    edges = [(2, 1), (3, 1), (4, 2), (4, 3), (1, 5)]
+    reach = lambda pairs, **more: {
+        r.id: r.steps for r in ops.follower_reach(ops.graph_edges(spark.createDataFrame(pairs, "src long, dst long")), **more).collect()
+    }
+    assert reach(edges) == {1: 0, 2: 1, 3: 1, 4: 2}
+    many = [(rng.randint(1, 60), rng.randint(1, 60)) for _ in range(110)] + [(i + 1, i) for i in range(100, 106)]
+    assert reach(many, source=100) == {100 + i: i for i in range(7)}
+    assert reach(many, source=7) == steps_from(many, 7)
+    assert reach([(3, 3)]) == {}

@@ -9,6 +9,7 @@ from skytrail import schemas
 from skytrail.functions.geo import EARTH_RADIUS_M
 from skytrail.operators import places as ops
 from skytrail.operators.geo_join import within_distance
+from skytrail.plans import place_jobs
 
 PLACES = schemas.struct_of(schemas.PLACE_COLUMNS)
 
@@ -101,3 +102,24 @@ def test_places_by_feature_class_skips_unknowns(spark):
     got = {(r.country_code, r.feature_class): (r.places, r.mean_population, r.max_dem)
            for r in ops.places_by_feature_class(df).collect()}
     assert got == {("C1", "P"): (2, 100.0, 5), ("C1", "H"): (1, None, None)}
+
+
+def test_airports_find_their_city_by_any_name(spark):
+    airport = "iata string, city string, lat double, long double"
+    airports = spark.createDataFrame(
+        [("AAA", " köln ", 50.9, 7.1), ("BBB", "SPRINGFIELD", 40.0, -90.0), ("CCC", "Nowhere", 0.0, 0.0), ("DDD", " ", 0.0, 0.0),
+         ("EEE", None, 0.0, 0.0), ("FFF", "Springfield", None, 0.0)], airport)
+    columns = "geonameid long, name string, asciiname string, alternatenames string, latitude double, longitude double, feature_class string"
+    rows = [(1, "Cologne ", None, "Colonia, Köln,,", 50.9, 7.0, "P"), (2, "Springfield", "Springfield", None, 42.0, -72.0, "P"),
+            (4, "Springfield", "", None, 39.8, -89.6, "P"), (3, "Old Town", "springfield", None, 39.8, -89.6, "P"),
+            (5, "Springfield", None, None, 40.0, -90.0, "S"), (6, "Nowhere", None, None, None, 0.0, "P")]
+    got = {r.iata: (r.city, r.geonameid, r.place) for r in ops.airport_city_places(airports, spark.createDataFrame(rows, columns)).collect()}
+    assert got == {"AAA": (" köln ", 1, "Cologne "), "BBB": ("SPRINGFIELD", 3, "Old Town"), "CCC": ("Nowhere", None, None),
+                   "DDD": (" ", None, None), "EEE": (None, None, None), "FFF": ("Springfield", None, None)}
+
+
+def test_airport_cities_agree_with_their_statement(spark, sf_dir, duck):
+    got = {r.iata: tuple(r)[1:] for r in place_jobs.airport_city_places(spark, sf_dir).collect()}
+    expected = {iata: tuple(rest) for iata, *rest in duck.execute(ops.AIRPORT_CITY_PLACES_SQL).fetchall()}
+    assert {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in expected.items()}
+    assert any(v[1] for v in got.values()) and all(v[3] == pytest.approx(expected[k][3]) for k, v in got.items())
