@@ -7,9 +7,13 @@ The share of equal registers, corrected for chance collisions, estimates their s
 that are not clearly below the threshold are compared on their full sets.
 
 Documents with equal sets are linked at once and stand for one from then on. A group of many similar
-documents is not compared pair by pair: first everything in a band's bucket is compared with the
-bucket's first and last document. Only pairs that share a bucket but are still in different
-components are compared after that, so no link between components is missed.
+documents is not compared pair by pair: first each document is only compared with one other, the one that
+comes first in most of its buckets. Only pairs that share a bucket but are still in different
+components are compared after that: directly in small buckets, over their rarest shingles in large ones, so
+no link between components is missed.
+
+Very short documents fill few registers, which says little about their similarity. Two similar sets of up to seven
+shingles are equal once at most one shingle is taken out of each, so those sets have buckets for that as well.
 """
 
 from __future__ import annotations
@@ -33,8 +37,14 @@ MANTISSA_BITS = 10
 BAND_REGISTERS = 4
 #: Chance that registers of unrelated sets agree: equal leading zeros, then equal bits.
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
-#: Estimates this far below the threshold (over six standard errors) rule a pair out.
-ESTIMATE_MARGIN = 0.25
+#: Estimates this far below the threshold (over five standard errors) rule a pair out ...
+ESTIMATE_MARGIN = 0.2
+#: ... unless a set has so few shingles that it leaves most registers to chance.
+FEW_SHINGLES = 32
+#: Sets of up to so many shingles also share a bucket if they differ by one shingle.
+TINY_SET = 7
+#: Buckets of up to so many documents are compared pair by pair, larger ones over rare shingles.
+SMALL_BUCKET = 8
 
 _edges = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
 _detours = np.array([np.random.default_rng(j).permutation(REGISTERS) for j in range(REGISTERS)])
@@ -77,8 +87,16 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return values
 
 
+def _all_but_one(hashes: np.ndarray) -> bytes:
+    """Keys of a tiny set and of what is left without each of its shingles; none for other sets."""
+    if not 0 < len(hashes) <= TINY_SET:
+        return b""
+    spread = mixed(hashes ^ np.uint64(123))
+    return mixed(spread.sum(dtype=np.uint64) - np.append(np.uint64(0), spread)).tobytes()
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """n_shingles, a digest of the set and its registers (null for an empty set) per document."""
+    """n_shingles, a digest of the set, its registers (null for an empty set) and keys of tiny sets per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
@@ -92,28 +110,30 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                pa.array([_all_but_one(s) for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "registers"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "registers", "all_but_one"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, registers binary"
+        run, "doc_id long, n_shingles long, digest binary, registers binary, all_but_one binary"
     )
 
 
 def _band_keys(prints: DataFrame) -> DataFrame:
-    """(key, doc) for every band of every document."""
+    """(key, doc) for every band of every document, and for the further keys of tiny sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint64)
             bands = values.reshape(len(batch), -1)  # four 16-bit registers are one 64-bit number
             keys = mixed(bands + np.arange(1, bands.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(batch["doc"].to_numpy(), bands.shape[1]))],
-                ["key", "doc"],
-            )
+            more = batch["all_but_one"].to_pylist()
+            docs = batch["doc"].to_numpy()
+            keys = np.concatenate([keys.reshape(-1).view(np.int64), np.frombuffer(b"".join(more), np.int64)])
+            docs = np.concatenate([np.repeat(docs, bands.shape[1]), np.repeat(docs, [len(m) // 8 for m in more])])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["key", "doc"])
 
-    return prints.select("doc", "registers").mapInArrow(run, "key long, doc long")
+    return prints.select("doc", "registers", "all_but_one").mapInArrow(run, "key long, doc long")
 
 
 def _estimated(pairs: DataFrame, prints: DataFrame) -> DataFrame:
@@ -127,9 +147,12 @@ def _estimated(pairs: DataFrame, prints: DataFrame) -> DataFrame:
             )
             similarity = ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
             keep = similarity >= LEAST_SIMILARITY[0] / LEAST_SIMILARITY[1] - ESTIMATE_MARGIN
+            keep |= np.minimum(batch["n_a"].to_numpy(), batch["n_b"].to_numpy()) <= FEW_SHINGLES
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    side = lambda c: prints.select(F.col("doc").alias(c), F.col("registers").alias(f"registers_{c}"))
+    side = lambda c: prints.select(
+        F.col("doc").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("registers").alias(f"registers_{c}")
+    )
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
@@ -165,6 +188,13 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _linked(pairs: DataFrame, prints: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that are similar enough, by their registers first and then by their full sets."""
+    candidates = stored(_estimated(pairs, prints), "near_duplicate_candidates")
+    both = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return _verified(candidates, _full_sets(docs, both))
+
+
 def _rare_shingles(sets: DataFrame) -> DataFrame:
     """(doc, size, place, shingle) such that similar documents in ``sets`` share a shingle here.
 
@@ -219,34 +249,47 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = stored(
         prints.where("registers is not null")
         .groupBy("n_shingles", "digest")
-        .agg(F.min("doc_id").alias("doc"), F.first("registers").alias("registers")),
+        .agg(F.min("doc_id").alias("doc"), F.first("registers").alias("registers"), F.first("all_but_one").alias("all_but_one")),
         "near_duplicate_sets_once",
     )
     bands = _band_keys(same)
-    ends = bands.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    to_ends = (
-        bands.join(ends, "key")
-        .select("doc", F.explode(F.array("low", "high")).alias("end"))
-        .where("doc <> end")
-        .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b"))
-        .distinct()
+    firsts = bands.groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("members")).where("members > 1")
+    to_first = (
+        bands.join(firsts, "key")
+        .where("doc <> first")
+        .groupBy("doc", "first")
+        .count()
+        .groupBy(F.col("doc").alias("b"))
+        .agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
+        .select("a", "b")
     )
-    candidates = stored(_estimated(to_ends, same), "near_duplicate_candidates")
-    both = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    links = _verified(candidates, _full_sets(docs, both))
+    links = _linked(to_first, same, docs)
     groups = connected_components(links)
 
-    # Members of one bucket that the links to its ends have left in different components.
+    # Members of one bucket that are still in different components.
     placed = stored(
-        bands.join(ends.select("key"), "key")
+        bands.join(firsts.select("key"), "key")
         .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
         .select("key", "doc", F.coalesce("component", "doc").alias("component")),
         "near_duplicate_buckets",
     )
-    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = stored(placed.join(apart.select("key"), "key"), "near_duplicate_open")
-    sets = _full_sets(docs, open_rows.select(F.col("doc").alias("doc_id")).distinct())
-    places = open_rows.select("doc", "component").distinct()
+    apart = placed.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
+    ).where("x < y")
+    open_rows = stored(placed.join(apart.select("key", "members"), "key"), "near_duplicate_open")
+    small = open_rows.where(F.col("members") <= SMALL_BUCKET)
+    in_small = (
+        small.withColumnRenamed("doc", "a")
+        .join(small.select("key", F.col("doc").alias("b"), F.col("component").alias("other")), "key")
+        .where("a < b and component <> other")
+        .select("a", "b")
+        .distinct()
+    )
+    late = _linked(in_small, same, docs)
+
+    large = open_rows.where(F.col("members") > SMALL_BUCKET)
+    places = large.select("doc", "component").distinct()
+    sets = _full_sets(docs, places.select(F.col("doc").alias("doc_id")))
     rare = stored(_rare_shingles(sets).join(places, "doc"), "near_duplicate_rare_shingles")
     mixed_up = rare.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_rows = rare.join(mixed_up.select("shingle"), "shingle")
@@ -264,7 +307,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
-    late = _verified(_estimated(rest, same), sets)
+    late = late.union(_verified(_estimated(rest, same), sets))
     if not late.isEmpty():
         groups = connected_components(links.union(late))
 
