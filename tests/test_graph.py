@@ -1,9 +1,10 @@
 """Graph operators: link parsing, edges, degrees and PageRank against a plain-Python run."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from skytrail.operators import graph as ops
@@ -123,6 +124,33 @@ def test_follow_suggestions(spark):
     assert {tuple(r) for r in ops.follow_suggestions(edges).collect()} == {(1, 1, 4, 2), (1, 2, 5, 1), (2, 1, 3, 1)}
 
 
+def _brute_suggestions(edges: set[tuple[int, int]], k: int) -> set[tuple[int, int, int, int]]:
+    out = set()
+    for user in {a for a, _ in edges}:
+        mine = {b for a, b in edges if a == user}
+        common = Counter(c for b in mine for a, c in edges if a == b and c != user and c not in mine)
+        best = sorted(common.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        out |= {(user, rank, account, n) for rank, (account, n) in enumerate(best, 1)}
+    return out
+
+
+def test_follow_suggestions_count_paths_in_blocks_of_links(spark, monkeypatch):
+    rng = random.Random(3)
+    pairs = {(int(30 * rng.random() ** 2), int(30 * rng.random() ** 2)) for _ in range(200)}
+    pairs = {(a, b) for a, b in pairs if a != b}
+    expected = _brute_suggestions(pairs, 4)
+    monkeypatch.setattr(ops, "BLOCK_LINKS", 40)
+    got = ops.follow_suggestions(spark.createDataFrame(sorted(pairs), "src long, dst long"), k=4)
+    assert {tuple(r) for r in got.collect()} == expected
+    # Two-step paths, which far outnumber links, are not rows of a join.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(ops, "PATHS_AT_ONCE", 7)
+    src, dst = (list(c) for c in zip(*pairs))
+    block = ops._block_suggestions(pa.table({"id": src, "via": dst}), pa.table({"via": src, "suggested": dst}), 4)
+    assert {tuple(r.values()) for r in block.to_pylist()} == {(a, c, n) for a, _, c, n in expected}
+
+
 def test_pagerank_splits_a_source_with_many_links_and_keeps_one_state(spark):
     edges = [(1, d) for d in range(2, 90)] + [(d, 1) for d in range(2, 60)] + [(70, 3)]
     links = spark.createDataFrame(edges, "src long, dst long")
