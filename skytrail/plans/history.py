@@ -24,14 +24,15 @@ def report_spans(records: DataFrame) -> DataFrame:
     ``valid_to`` is null for a flight's latest reports. Records that share a report time but differ are all
     kept, with the same ``valid_to``. Records with a null in the flight's key are left out.
     """
-    distinct = records.select(*_NAMES).dropna(subset=schemas.FLIGHT_KEY).distinct()
+    # Repeats of a record belong to one flight, so they are dropped where its reports are put in order.
+    of_flights = records.select(*_NAMES).dropna(subset=schemas.FLIGHT_KEY).repartition(*schemas.FLIGHT_KEY)
     # Latest first, so that the frame of later reports only grows while a flight is read.
     later = (
         Window.partitionBy(*schemas.FLIGHT_KEY)
         .orderBy(F.unix_micros("ReportedAt").desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    return distinct.withColumn("valid_to", F.min("ReportedAt").over(later))
+    return of_flights.distinct().withColumn("valid_to", F.min("ReportedAt").over(later))
 
 
 def add_reports(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> None:

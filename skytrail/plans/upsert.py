@@ -66,8 +66,9 @@ def _unfinished(spark: SparkSession, table_path: str) -> list[str]:
 
 def _write_months(records: DataFrame, path: str, replace: str) -> None:
     """``static`` writes a whole folder and marks it complete, ``dynamic`` only replaces its months."""
+    # What replaces months comes from a staging folder, whose files hold a month each already.
     (
-        records.hint("rebalance", *PARTITION_COLUMNS)
+        (records.hint("rebalance", *PARTITION_COLUMNS) if replace == "static" else records)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", replace)
         .partitionBy(*PARTITION_COLUMNS)
@@ -77,7 +78,8 @@ def _write_months(records: DataFrame, path: str, replace: str) -> None:
 
 def months_of(records: DataFrame) -> list[int]:
     """The calendar months (Year * 12 + Month) of some records: a few values."""
-    return [r.month for r in records.select((F.col("Year") * 12 + F.col("Month")).alias("month")).distinct().collect()]
+    months = records.select((F.col("Year") * 12 + F.col("Month")).alias("month")).where("month is not null")
+    return [r.month for r in months.distinct().collect()]
 
 
 def in_months(records: DataFrame, months: list[int]) -> DataFrame:
@@ -97,12 +99,12 @@ def merge_batch(
     done = f"{table_path}/_merged/{batch_id}"
     if path_exists(spark, done):
         return
-    incoming = merged(batch)
+    incoming = batch
     for folder in _unfinished(spark, table_path):
-        incoming = incoming.unionByName(_read(spark, folder, schema))
+        incoming = incoming.unionByName(_read(spark, folder, schema), allowMissingColumns=True)
     current = in_months(read_merged(spark, table_path, schema), months_of(incoming))
     staging = f"{table_path}/_staging/{batch_id}/{uuid.uuid4().hex}"
-    _write_months(merged(current.unionByName(incoming)), staging, "static")
+    _write_months(merged(current.unionByName(incoming, allowMissingColumns=True)), staging, "static")
     _write_months(_read(spark, staging, schema), f"{table_path}/data", "dynamic")
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(done)
     remove_own_folder(spark, staging)

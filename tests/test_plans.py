@@ -4,10 +4,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytrail.operators import flights as fo
 from skytrail.operators import graph as go
 from skytrail.operators import places as po
+from skytrail.plans import history
 from skytrail.sources import tables
 
 
@@ -79,3 +81,8 @@ def test_no_python_evaluation_in_operators(inputs):
     for df in frames:
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_report_spans_move_records_once(inputs):
+    plan = history.report_spans(inputs["flights"].withColumn("ReportedAt", F.current_timestamp()))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
