@@ -121,6 +121,8 @@ def latest_changes(spark: SparkSession, sink: str, keys: list[str], columns: lis
 
 _RECORD_NAMES = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
 _SINK_PARTITIONS = ["Year", "Month", "batch_id"]
+#: Files in which a micro-batch stores the first reports of one flight month, at most.
+FILES_PER_MONTH = 8
 
 
 def earliest_per_flight(records: DataFrame) -> DataFrame:
@@ -156,34 +158,28 @@ def first_reports_batch(spark: SparkSession, batch: DataFrame, batch_id: int, si
     overwrites its own partitions and compares only with earlier batches, so it
     writes the same rows again instead of adding them.
     """
-    firsts = earliest_per_flight(batch).persist()
-    try:
-        span = firsts.agg(
-            F.min(_month_number(F.col("Year"), F.col("Month"))).alias("lo"),
-            F.max(_month_number(F.col("Year"), F.col("Month"))).alias("hi"),
-        ).first()
-        if span is None or span["lo"] is None:
-            return
-        new = firsts
-        if path_exists(spark, sink):
-            seen = (
-                _read_sink(spark, sink)
-                .where(
-                    _month_number(F.col("Year"), F.col("Month")).between(span["lo"], span["hi"])
-                    & (F.col("batch_id") < F.lit(batch_id))
-                )
-                .select(*schemas.FLIGHT_KEY)
-            )
-            new = firsts.join(seen, schemas.FLIGHT_KEY, "left_anti")
-        (
-            new.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*_SINK_PARTITIONS)
-            .parquet(sink)
+    month = _month_number(F.col("Year"), F.col("Month"))
+    span = batch.dropna(subset=schemas.FLIGHT_KEY).agg(F.min(month).alias("lo"), F.max(month).alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return
+    new = earliest_per_flight(batch)
+    if path_exists(spark, sink):
+        seen = (
+            _read_sink(spark, sink)
+            .where(month.between(span["lo"], span["hi"]) & (F.col("batch_id") < F.lit(batch_id)))
+            .select(*schemas.FLIGHT_KEY)
         )
-    finally:
-        firsts.unpersist()
+        new = new.join(seen, schemas.FLIGHT_KEY, "left_anti")
+    # Otherwise every task would leave a small file in every month.
+    part = F.pmod(F.xxhash64(*schemas.FLIGHT_KEY), F.lit(FILES_PER_MONTH))
+    (
+        new.repartition("Year", "Month", part)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*_SINK_PARTITIONS)
+        .parquet(sink)
+    )
 
 
 def run_first_reports(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True):

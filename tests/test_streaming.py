@@ -3,6 +3,7 @@
 import datetime
 import functools
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -151,3 +152,22 @@ def test_departure_hours_are_clock_times_in_any_session(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert shown == "2021-03-01 09:00"
+
+
+def test_first_reports_leave_few_files_in_a_month(spark, scratch):
+    key = "2021 as Year, cast(id % 2 + 1 as int) as Month, 3 as DayofMonth, 'AA' as UniqueCarrier, cast(id as int) as FlightNum, 'JFK' as Origin, 'LAX' as Dest"
+    keys = spark.range(0, 2000, 1, 40).selectExpr(*key.split(", "))
+    empty = spark.createDataFrame([], schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS))
+    batch = empty.unionByName(keys, allowMissingColumns=True)
+    # Without adaptive execution a shuffle has as many tasks as the setting says.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        fs.first_reports_batch(spark, batch, 0, scratch + "/out")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert fs.read_first_reports(spark, scratch + "/out").count() == 2000
+    assert len(list(Path(scratch).glob("out/*/Month=1/*/*.parquet"))) <= fs.FILES_PER_MONTH
