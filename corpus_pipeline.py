@@ -13,10 +13,11 @@ from skytrail.llm.stored import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in a language; those without any letters go."""
-    # Columns of the documents stay together, whatever their names.
-    whole_rows = docs.select("text", F.struct(*docs.columns).alias("document"))
-    told = language_id.predict_language(whole_rows, language_id.learn_languages(docs), "document")
-    return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
+    # The other columns stay together, whatever their names.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    told = language_id.predict_language(docs.select("text", others), language_id.learn_languages(docs), "text", "others")
+    columns = [F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns]
+    return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

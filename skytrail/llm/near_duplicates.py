@@ -45,6 +45,10 @@ FEW_SHINGLES = 32
 TINY_SET = 7
 #: Buckets of up to so many documents are compared pair by pair, larger ones over rare shingles.
 SMALL_BUCKET = 8
+#: Ids of up to so many documents are sent to all tasks to pick out their texts.
+FEW_DOCUMENTS = 2_000_000
+#: Bytes of text handled at once; hashing takes several times their size.
+SLICE_BYTES = 500_000
 
 _edges = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
 _detours = np.array([np.random.default_rng(j).permutation(REGISTERS) for j in range(REGISTERS)])
@@ -99,7 +103,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """n_shingles, a digest of the set, its registers (null for an empty set) and keys of tiny sets per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, slice_bytes=SLICE_BYTES):
             sets = shingle_sets(data, offsets)
             digests = [
                 np.array([s.sum(dtype=np.uint64), mixed(s ^ np.uint64(77)).sum(dtype=np.uint64)]).tobytes()
@@ -156,16 +160,22 @@ def _estimated(pairs: DataFrame, prints: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
+def _documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``wanted`` (doc_id), without moving the other texts if those are few."""
+    ids = stored(wanted.distinct(), "near_duplicate_wanted")
+    ids = F.broadcast(ids) if ids.count() <= FEW_DOCUMENTS else ids
+    return docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc, hashes) with the whole shingle set of the documents in ``wanted`` (doc_id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, slice_bytes=SLICE_BYTES):
             sets = [s.tobytes() for s in shingle_sets(data, offsets)]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sets, pa.binary())], ["doc", "hashes"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    return stored(rows.mapInArrow(run, "doc long, hashes binary").dropDuplicates(["doc"]), "near_duplicate_full_sets")
+    return stored(_documents(docs, wanted).mapInArrow(run, "doc long, hashes binary").dropDuplicates(["doc"]), "near_duplicate_full_sets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -191,7 +201,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, prints: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) that are similar enough, by their registers first and then by their full sets."""
     candidates = stored(_estimated(pairs, prints), "near_duplicate_candidates")
-    both = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    both = candidates.select(F.explode(F.array("a", "b")).alias("doc_id"))
     return _verified(candidates, _full_sets(docs, both))
 
 
@@ -254,9 +264,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     bands = _band_keys(same)
     firsts = bands.groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("members")).where("members > 1")
+    # Most buckets hold one document, so the rest is small.
+    shared = stored(bands.join(firsts, "key").select("key", "doc", "first"), "near_duplicate_shared_buckets")
     to_first = (
-        bands.join(firsts, "key")
-        .where("doc <> first")
+        shared.where("doc <> first")
         .groupBy("doc", "first")
         .count()
         .groupBy(F.col("doc").alias("b"))
@@ -268,8 +279,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     # Members of one bucket that are still in different components.
     placed = stored(
-        bands.join(firsts.select("key"), "key")
-        .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
         .select("key", "doc", F.coalesce("component", "doc").alias("component")),
         "near_duplicate_buckets",
     )

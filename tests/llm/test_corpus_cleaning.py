@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from skytrail.llm import decontamination, near_duplicates, sentence_spans, substrings
 
@@ -113,3 +114,12 @@ def test_exact_copies_of_many_and_of_long_passages(spark):
         table = spark.createDataFrame(texts, "doc_id long, text string")
         found = decontamination.leaked_passages(table, benchmark.union(others)).collect()
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
+def test_texts_of_few_wanted_documents_are_picked_out_in_place(spark, docs):
+    # The size of an aggregate is not known before it has run.
+    wanted = spark.range(10**9, 10**9 + 5).union(spark.range(3)).groupBy("id").count().select(F.col("id").alias("doc_id"))
+    picked = near_duplicates._documents(docs, wanted)
+    assert {r.doc_id for r in picked.collect()} == {0, 1, 2}
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
