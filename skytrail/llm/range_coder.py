@@ -16,7 +16,7 @@ import numpy as np
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
-LANES = 256
+LANES = 1024
 CHECKPOINT_STEPS = 512
 
 

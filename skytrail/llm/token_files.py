@@ -10,7 +10,6 @@ decoded on its own.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,70 +25,171 @@ from skytrail.llm.text_batches import span_hashes, text_slices
 
 END_ID = 0
 BLOCK_TOKENS = 1 << 19
-#: Bytes of text coded at once; each different word in them is looked up once.
-SLICE_BYTES = 4_000_000
-#: Words whose ids a task remembers; when there are more, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-#: Bytes that surely belong to no white space; a space before one of them starts a new word for the tokenizer.
-_after_space = np.array([b > 32 and b != 127 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+#: Bytes of text coded at once.
+SLICE_BYTES = 1_000_000
+#: Bytes of different pieces that a process remembers; when there are more, it starts afresh.
+REMEMBERED_BYTES = 6_000_000
+#: Kinds of bytes. After a space, ``SOLID`` ones surely start a new word for the tokenizer; ``LEAD`` is the first
+#: byte of a Latin or Cyrillic letter of two bytes; ``MARK`` is ASCII and no letter.
+SOLID, LETTER, LEAD, MARK = 1, 2, 4, 8
+
+#: Characters by which GPT-2's vocabulary shows bytes: printable ones as they are, the others from 256 on.
+_shown = np.arange(256, dtype="<u4")
+_shown[[*range(33), *range(127, 161), 173]] = 256 + np.arange(68)
+#: Stands between words that are coded together.
+_shown[10] = 10
+
 
 BLOCKS = (
     "part int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, coded binary"
 )
 
 
+def _byte_kind(byte: int) -> int:
+    if byte < 128:
+        return SOLID * (byte > 32 and byte != 127) | (LETTER if chr(byte).isalpha() else MARK)
+    return SOLID * (byte not in (0xC2, 0xE1, 0xE2, 0xE3)) | LEAD * (byte in (*range(0xC3, 0xCA), 0xD0, 0xD1))
+
+
+def _ends_letter(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Which bytes end an ASCII letter or a Latin or Cyrillic one of two bytes."""
+    ends = (kinds & LETTER) != 0
+    # Two characters among those letters are signs.
+    sign = (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+    ends[1:] |= ((kinds[:-1] & LEAD) != 0) & ~sign
+    return ends
+
+
 class WordTokenizer:
     """Byte-level BPE of whole texts, which looks up words seen before.
 
     The tokenizer splits a text before each space that a word follows and codes the pieces one by one, so the
-    ids of a text are those of its pieces put together. Each different piece is looked up once.
+    ids of a text are those of its pieces put together. GPT-2's rules also split it between a letter and an
+    ASCII mark or space, and around a line feed before a letter. Each different piece is coded once and then kept, with its bytes and
+    ids in a few arrays, under a hash.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
         #: Ids take two bytes if all of the vocabulary fits.
-        self.id_type = "<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
-
-    def _coded(self, pieces: list[bytes]) -> list[bytes]:
-        missing = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known, missing = {}, pieces
-        kind = "H" if self.id_type == "<u2" else "I"
-        for piece, coded in zip(missing, self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)):
-            self.known[piece] = array(kind, coded.ids).tobytes()
-        return [self.known[p] for p in pieces]
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts that lie one after the other in ``data``, with end ids, and the texts' places in them."""
+        self.id_type = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
+        self.characters = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self.characters[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+        # Added tokens are found before the text is split, so no piece may begin inside one.
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        rules = self.tokenizer.pre_tokenizer
+        self.gpt2 = (
+            self.tokenizer.normalizer is None
+            and isinstance(rules, pre_tokenizers.ByteLevel)
+            and rules.use_regex
+            and not rules.add_prefix_space
+            and not any(t.replace(b" ", b"").isalpha() for t in added)
+        )
+        inside_added = set(b"".join(added))
+        self.kinds = bytes(_byte_kind(b) & ~(MARK * (not self.gpt2 or b in inside_added)) for b in range(256))
+        #: The same model for words that need no more splitting.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._forget()
+
+    def _forget(self) -> None:
+        """Remember only the end id, as an empty piece at place 0."""
+        self.hashes, self.places = np.array([-1]).astype(np.uint64), np.zeros(1, np.int32)
+        self.text, self.text_ends = np.zeros(0, np.uint8), np.zeros(1, np.int32)
+        self.ids, self.id_ends = np.array([END_ID], self.id_type), np.ones(1, np.int32)
+
+    def _coded(self, words: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, and how many each has. ``words`` are letters, perhaps after one space."""
+        ids, counts = [], []
+        if words:
+            joined = _shown[np.frombuffer(b"\n".join(words), np.uint8)].tobytes().decode("utf-32-le")
+            ids.append(np.array(self.words.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.id_type))
+            ends = np.cumsum(self.characters[ids[0]])
+            last = np.searchsorted(ends, np.cumsum([len(w) for w in words]))
+            counts.append(np.diff(last, prepend=-1))
+        if others:
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)]
+            ids.append(np.array([i for own in coded for i in own], self.id_type))
+            counts.append(np.array([len(own) for own in coded]))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _learn(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, lengths: np.ndarray, is_word: np.ndarray) -> None:
+        """Code pieces with new ``hashes``, which are in order, and keep them."""
+        order, n_words = np.argsort(~is_word, kind="stable"), np.count_nonzero(is_word)
+        pieces = [raw[s : s + n] for s, n in zip(starts[order].tolist(), lengths[order].tolist())]
+        ids, counts = self._coded(pieces[:n_words], pieces[n_words:])
+        places = np.empty(len(order), np.int32)
+        places[order] = len(self.text_ends) + np.arange(len(order))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.places = np.insert(self.hashes, at, hashes), np.insert(self.places, at, places)
+        self.text_ends = np.append(self.text_ends, len(self.text) + np.cumsum(lengths[order], dtype=np.int32))
+        self.text = np.append(self.text, np.frombuffer(b"".join(pieces), np.uint8))
+        self.id_ends = np.append(self.id_ends, len(self.ids) + np.cumsum(counts, dtype=np.int32))
+        self.ids = np.append(self.ids, ids)
+
+    def _piece_starts(self, data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, ends_letter: np.ndarray) -> np.ndarray:
         begins = np.zeros(len(data) + 1, bool)
-        begins[: max(len(data) - 1, 0)] = (data[:-1] == 32) & _after_space[data[1:]]
+        same_text = np.ones(len(data) + 1, bool)
+        same_text[offsets] = False
+        if len(data):
+            begins[:-2] = (data[:-1] == 32) & ((kinds[1:] & SOLID) != 0) & same_text[1:-1]
+            begins[1:-1] |= ends_letter[:-1] & ((kinds[1:] & MARK) != 0)
+            if self.kinds[10] & MARK:
+                line = np.flatnonzero((data[:-1] == 10) & ((kinds[1:] & LETTER) != 0) & same_text[1:-1])
+                begins[line] = begins[line + 1] = True
         begins[offsets] = True
-        starts = np.flatnonzero(begins[:-1])
-        lengths = np.diff(np.append(starts, len(data)))
-        _, first, piece = np.unique(span_hashes(data, starts, starts + lengths, exact=True), return_index=True, return_inverse=True)
-        # Pieces whose bytes differ from the first one with their hash are looked up on their own.
-        same = data[np.repeat(starts[first[piece]] - starts, lengths) + np.arange(len(data))] == data if len(first) else np.ones(0, bool)
-        other = np.unique(np.searchsorted(starts, np.flatnonzero(~same), "right") - 1)
-        piece[other] = len(first) + np.arange(len(other))
-        first = np.append(first, other)
+        return np.flatnonzero(begins[:-1])
+
+    def _are_words(self, data: np.ndarray, kinds: np.ndarray, ends_letter: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Which pieces are nothing but letters, perhaps after one space."""
+        letters = ends_letter.copy()
+        letters[:-1] |= ((kinds[:-1] & LEAD) != 0) & ends_letter[1:]
+        others = np.append(0, np.cumsum(~letters, dtype=np.int32))
+        space = data[starts] == 32
+        return self.gpt2 & (others[starts + lengths] - others[starts] == space) & (lengths > space)
 
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts that lie one after the other in ``data``, with end ids, and the texts' places in them."""
+        if len(self.text) > REMEMBERED_BYTES:
+            self._forget()
         raw = data.tobytes()
-        coded = self._coded([raw[s : s + n] for s, n in zip(starts[first].tolist(), lengths[first].tolist())])
+        kinds = np.frombuffer(raw.translate(self.kinds), np.uint8)
+        ends_letter = _ends_letter(data, kinds)
+        starts = self._piece_starts(data, offsets, kinds, ends_letter)
+        lengths = np.diff(starts, append=len(data))
+        hashes, first, piece = np.unique(span_hashes(data, starts, starts + lengths, exact=True), return_index=True, return_inverse=True)
+        new = self.hashes[np.searchsorted(self.hashes, hashes)] != hashes
+        if new.any():
+            own = starts[first[new]], lengths[first[new]]
+            self._learn(hashes[new], raw, *own, self._are_words(data, kinds, ends_letter, *own))
+        place = self.places[np.searchsorted(self.hashes, hashes)][piece]
+
+        # Pieces whose bytes differ from the known one with their hash are coded on their own.
+        known_lengths = np.diff(self.text_ends, prepend=0)[place]
+        shift = (self.text_ends[place] - known_lengths - starts).astype(np.int32)
+        at = np.repeat(shift, lengths)
+        at += np.arange(len(data), dtype=np.int32)
+        differs = np.flatnonzero(self.text.take(at, mode="clip") != data) if len(data) else starts
+        other = np.union1d(np.searchsorted(starts, differs, "right") - 1, np.flatnonzero(known_lengths != lengths))
+        ids, id_ends = self.ids, self.id_ends
+        if len(other):
+            more, counts = self._coded([], [raw[starts[p] : starts[p] + lengths[p]] for p in other])
+            place[other] = len(id_ends) + np.arange(len(other))
+            ids, id_ends = np.append(ids, more), np.append(id_ends, len(ids) + np.cumsum(counts, dtype=np.int32))
+
         # One more piece, the end id, follows every text.
-        coded.append(np.array([END_ID], self.id_type).tobytes())
-        ids = np.frombuffer(b"".join(coded), self.id_type)
-        sizes = np.array([len(c) for c in coded]) // ids.itemsize
         of_text = np.searchsorted(starts, offsets)
-        piece = np.insert(piece, of_text[1:], len(first))
-        counts = sizes[piece]
-        places = np.append(0, np.cumsum(counts))
-        from_piece = (np.cumsum(sizes) - sizes)[piece]
-        placed = ids[np.repeat(from_piece - places[:-1], counts) + np.arange(places[-1])]
-        return placed, places[of_text + np.arange(len(offsets))]
+        place = np.insert(place, of_text[1:], 0)
+        counts = np.diff(id_ends, prepend=0)[place]
+        ends = np.cumsum(counts)
+        at = np.repeat((id_ends[place] - ends).astype(np.int32), counts)
+        at += np.arange(len(at), dtype=np.int32)
+        return ids[at], np.append(0, ends)[of_text + np.arange(len(offsets))]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -122,11 +222,10 @@ def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch["ids"].to_pylist():
-                counts = np.bincount(np.frombuffer(ids, id_type))
-                if len(counts) > len(total):
-                    counts, total = total, counts
-                total[: len(counts)] += counts
+            counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type))
+            if len(counts) > len(total):
+                counts, total = total, counts
+            total[: len(counts)] += counts
         present = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(total[present])], ["id", "count"])
 

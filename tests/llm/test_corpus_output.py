@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skytrail.llm import ball_tree, language_id, mixing, pseudonyms, range_coder, secrets, token_files
@@ -32,6 +34,44 @@ def test_token_files_hold_the_tokenizers_ids(docs, texts, no_docs):
     assert token_files.token_digests(no_docs).count() == 0
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def joined(texts):
+    data = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(data), np.uint8), np.append(0, np.cumsum([len(d) for d in data]))
+
+
+def test_pieces_give_the_ids_of_whole_texts(word_tokenizer):
+    rng = random.Random(3)
+    # Odd texts made up for this test.
+    parts = ["a", "Z", "the", " ", "  ", "\n", "\r\n", "\t", "'", "'s", "'re", ".", ",", "-", "23", "<|endoftext|>", "<|endof", "|>", "é", "×",
+             "÷", "Ñ", "ɏ", "ж", "҂", "中", "\u00a0", "\u3000", "\x85", "\x1c", "\x00", "(", '"', "\u0301", "😀", "Ġ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    ids, places = word_tokenizer.encode(*joined(texts))
+    for text, start, end in zip(texts, places[:-1], places[1:]):
+        assert ids[start:end].tolist() == [*word_tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, 0], repr(text)
+
+
+def test_words_are_coded_once_whatever_follows(word_tokenizer, monkeypatch):
+    coded = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **settings):
+            coded.extend(word for text in texts for word in text.split("\n"))
+            return self.tokenizer.encode_batch_fast(texts, **settings)
+
+    for name in {"tokenizer", "words"} & set(vars(word_tokenizer)):
+        monkeypatch.setattr(word_tokenizer, name, Counting(getattr(word_tokenizer, name)))
+    word_tokenizer.encode(*joined([f"x qwertzui{mark} y" for mark in ["", ".", ",", "!", "?", ")", ":", ";"]]))
+    assert sum("qwertzui" in word for word in coded) == 1
+
+
 def test_languages_of_held_out_documents(spark, sf_dir, docs, no_docs):
     table = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("held_out", language_id.held_out())
     known = language_id.learn_languages(table.where("not held_out"))
