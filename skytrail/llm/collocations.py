@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than their parts would suggest, per language.
 
 Every word of a text opens one window: the word and those that follow it in the same piece of the text,
-padded with 0 at the piece's end. Only these longest windows are counted. A ROLLUP over their columns sums
-them to all shorter phrases, since a phrase occurs exactly where a window starts with it; no n-grams are
-exploded apart. Partial sums collapse frequent words before each shuffle.
+padded with 0 at the piece's end. Only these longest windows are counted. Their counts are summed to those of
+all shorter phrases, since a phrase occurs exactly where a window starts with it; no n-grams are exploded
+apart. Windows are shuffled once, by their first two words, so that these sums need no further shuffle; single
+words have been counted before.
 
 Windows hold word numbers, hashes of 64 bits, since counting strings takes several times as long. If a
 frequent word shares its number with another, all words are numbered anew by another hash. Windows end before
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
 from itertools import count
 
@@ -180,15 +182,15 @@ def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, bits
             break
     columns = [f"w{n}" for n in range(1, max_words + 1)]
     windows = _windows(docs, max_words, _place_bits(frequent), seed, bits)
-    longest = windows.groupBy(*columns).agg(F.sum("n").alias("n"))
-    names = ", ".join(columns[:-1])
-    shorter = docs.sparkSession.sql(f"SELECT {names}, sum(n) AS n FROM {{longest}} GROUP BY ROLLUP ({names})", longest=longest)
-    # Both sides read the same shuffled counts, as long as no filter on columns alone moves below them.
-    full = F.when(F.col(columns[-1]) != 0, F.col("n")) >= min_count
-    longest = longest.where(full).select(F.array(*columns).alias("words"), "n")
-    # Summed columns are null. Where a column that is kept apart is 0, the window ended before it.
-    shorter = shorter.where(F.col("n") >= min_count).select(F.array_compact(F.array(*columns[:-1])).alias("words"), "n")
-    return stored(longest.unionByName(shorter.where("size(words) > 0 AND NOT array_contains(words, 0)")), "phrases"), seed
+    longest = windows.repartition(*columns[:2]).groupBy(*columns).agg(F.sum("n").alias("n"))
+    # A phrase's count is null where the window ended before the phrase did. All sizes read the same shuffled
+    # windows, as long as no filter on columns alone moves below them.
+    counts = [frequent.select(F.array("number").alias("words"), "n")]
+    for size in range(2, max_words + 1):
+        names = columns[:size]
+        sums = longest if size == max_words else longest.groupBy(*names).agg(F.sum("n").alias("n"))
+        counts.append(sums.where(F.when(F.col(names[-1]) != 0, F.col("n")) >= min_count).select(F.array(*names).alias("words"), "n"))
+    return stored(reduce(DataFrame.unionByName, counts), "phrases"), seed
 
 
 def _part(start: Column, length: Column) -> Column:

@@ -59,6 +59,19 @@ def test_words_with_clashing_numbers_are_counted_apart(spark, phrase_rows):
     assert sorted(map(tuple, collocations.collocations(docs, bits=8).collect())) == plain_collocations(phrase_rows)
 
 
+def test_windows_are_shuffled_once(spark, phrase_rows, monkeypatch):
+    plans, stored = {}, collocations.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(collocations, "stored", noted)
+    collocations.phrase_counts(spark.createDataFrame([r for r in phrase_rows if r[0]], "lang string, text string"))
+    shuffles = {re.sub(r"#\d+L?", "", line.split("hashpartitioning")[1].split("[plan_id")[0]) for line in plans["phrases"].splitlines() if "Exchange hashpartitioning" in line}
+    assert len(shuffles) == 1
+
+
 def test_collocations_of_no_documents(spark, no_docs):
     assert collocations.collocations(no_docs).collect() == []
 
