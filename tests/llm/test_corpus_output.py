@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -72,6 +73,17 @@ def test_words_are_coded_once_whatever_follows(word_tokenizer, monkeypatch):
     assert sum("qwertzui" in word for word in coded) == 1
 
 
+def test_remembered_words_take_little_memory():
+    tokenizer = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = joined([" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{'xyz'[i % 3]}" for i in range(50_000))])
+    tokenizer.encode(*joined(["once"]))
+    tracemalloc.start()
+    tokenizer.encode(*texts)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 80 * 50_000
+
+
 def test_languages_of_held_out_documents(spark, sf_dir, docs, no_docs):
     table = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("held_out", language_id.held_out())
     known = language_id.learn_languages(table.where("not held_out"))
