@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrail.llm import decontamination, language_id, mixing, near_duplicates, token_files
-from skytrail.llm.stored import stored
+from skytrail.llm.stored import stored_ids, stored_result
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,15 +22,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    groups = stored(near_duplicates.near_duplicate_groups(docs), "corpus/groups")
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    groups = stored_result(spark, lambda: near_duplicates.near_duplicate_groups(docs), "corpus/groups")
+    copies = stored_ids(groups.where("not kept").select("doc_id"), "corpus/copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that contain a passage of the folder's ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = stored(decontamination.leaked_passages(docs, benchmark), "corpus/leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored_result(spark, lambda: decontamination.leaked_passages(docs, benchmark), "corpus/leaks")
+    leaking = stored_ids(leaks.select("doc_id"), "corpus/leaking")
+    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus/{name.replace(' ', '_')}")
-    return docs
+
+    def after(stages: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]]) -> DataFrame:
+        """What the last of these stages leaves. Its input is deleted once it is done."""
+        if not stages:
+            return spark.read.parquet(f"{sf_dir}/documents.parquet")
+        *earlier, (name, stage) = stages
+        return stored_result(spark, lambda: stage(spark, after(earlier), sf_dir), f"corpus/{name.replace(' ', '_')}")
+
+    return after(STAGES)

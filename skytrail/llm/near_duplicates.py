@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrail.llm.components import connected_components
-from skytrail.llm.stored import stored
+from skytrail.llm.stored import stored, stored_ids
 from skytrail.llm.text_batches import mixed, text_slices, words
 
 SHINGLE_WORDS = 5
@@ -45,8 +45,6 @@ FEW_SHINGLES = 32
 TINY_SET = 7
 #: Buckets of up to so many documents are compared pair by pair, larger ones over rare shingles.
 SMALL_BUCKET = 8
-#: Ids of up to so many documents are sent to all tasks to pick out their texts.
-FEW_DOCUMENTS = 2_000_000
 #: Bytes of text handled at once; hashing takes several times their size.
 SLICE_BYTES = 500_000
 
@@ -162,8 +160,7 @@ def _estimated(pairs: DataFrame, prints: DataFrame) -> DataFrame:
 
 def _documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """doc_id and text of the documents in ``wanted`` (doc_id), without moving the other texts if those are few."""
-    ids = stored(wanted.distinct(), "near_duplicate_wanted")
-    ids = F.broadcast(ids) if ids.count() <= FEW_DOCUMENTS else ids
+    ids = stored_ids(wanted, "near_duplicate_wanted")
     return docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skytrail import workspace
 from skytrail.llm.range_coder import FrequencyTable, decode, encode
-from skytrail.llm.stored import stored
+from skytrail.llm.stored import brief_tables, stored
 from skytrail.llm.text_batches import span_hashes, text_slices
 
 END_ID = 0
@@ -320,7 +320,8 @@ def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
     spark = docs.sparkSession
     path = workspace.job_folder(spark, "llm/token_files")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    write_token_files(docs, path, tokenizer_file)
+    with brief_tables(spark):
+        write_token_files(docs, path, tokenizer_file)
     return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

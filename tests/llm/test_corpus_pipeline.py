@@ -1,10 +1,12 @@
 """The stages of the corpus pipeline on small invented rows with columns whose names the stages use."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from skytrail import workspace
 
 CLASHING = ["score", "lang_pred", "whole", "size", "target", "document", "kept", "cut"]
 
@@ -31,3 +33,31 @@ def test_empty_corpus_passes_all_stages(spark, no_docs, scratch):
     no_docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def _bytes_stored(spark, name):
+    return sum(f.stat().st_size for f in Path(workspace.shared_root(spark), "llm", name).rglob("*.parquet"))
+
+
+def test_dropping_documents_leaves_texts_in_place(spark, docs, texts, scratch):
+    passage = " ".join(texts[3].split()[40:96])
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = spark.read.parquet(f"{scratch}/documents.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark):
+            plan = stage(spark, rows, scratch)._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stages_delete_tables_that_nothing_reads_any_more(spark, docs, scratch):
+    names = ["near_duplicate_prints", "near_duplicate_sets_once", "near_duplicate_full_sets", "tokens"]
+    before = {n: _bytes_stored(spark, n) for n in names}
+    kept = corpus_pipeline.one_of_each_group(spark, docs, scratch)
+    tokens = corpus_pipeline.write_tokens(spark, kept, scratch)
+    assert {n: _bytes_stored(spark, n) for n in names} == before
+    assert tokens.count() == kept.count() > 0
