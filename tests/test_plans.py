@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,19 @@ def test_distance_join_is_an_equi_join(inputs):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_triangles_shuffle_directed_contacts_once_and_as_plain_ids(spark, inputs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = go.friend_triangles(go.graph_vertices(inputs["links"]), go.graph_edges(inputs["links"]))
+        df.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[low#\d+L,high#\d+L\]", plan)) == 1
+    assert "ReusedExchange [low#" in plan
+
+
 def test_no_python_evaluation_in_operators(inputs):
     f, a, c, p, links = (inputs[k] for k in ("flights", "airports", "carriers", "places", "links"))
     edges = go.graph_edges(links)
