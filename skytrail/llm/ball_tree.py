op8_nearest_vectors: score all queries of a ball together

Symptom: the exact vector search spent most of its time in Python, far more than its inner products need.
Evidence: over 51,282 vectors, one search of a shard made 15,751 small matrix products for 128 balls and sorted every result; vectors also came to numpy through lists of Python numbers.
Fix: each ball is visited once, for all queries that it is open to, and only queries with a score that counts are ranked anew. Vectors go from Arrow to numpy directly. Equal vectors are split into small balls too, so that a very common one takes no more memory.
Effect: at 0.6 GB of input CPU 303 -> 156 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 13997 -> 2434 s, shuffle 6.30 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 362 -> 59 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 271 -> 206 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -1,8 +1,8 @@
 """Exact nearest neighbours by inner product, with a ball tree per shard and branch and bound.
 
 Vectors are split into shards, each with a tree of balls (centre and radius). For a query ``q`` no vector
-of a ball scores above ``q . centre + |q| radius``. Balls are visited from the highest bound down and
-skipped once the bound lies below the query's current k-th score. That score is shared: a first round
+of a ball scores above ``q . centre + |q| radius``. A ball is skipped for all queries whose bound lies below
+their current k-th score; the balls with the highest bounds come first. That score is shared: a first round
 scores every query against one leaf per shard, and the k-th best score of all shards is the starting
 point of every search of the second round.
 """
@@ -37,23 +37,26 @@ def whole_components(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: list, width: int) -> np.ndarray:
-    """Rows as a matrix; shorter vectors end in zeros."""
+def _vectors(rows: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and matrix of (vec_id, vector) rows; shorter vectors end in zeros."""
+    vectors = rows.field("vector")
     out = np.zeros((len(rows), width))
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
-    return out
+    out[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return rows.field("vec_id").to_numpy(), out
 
 
 def balls(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """Leaves of a ball tree: rows, centre and radius. Splits run along the widest direction."""
+    """Leaves of a ball tree: rows, centre and radius. Splits run along the widest direction.
+
+    Equal vectors are split too, so that a very common one does not make a large leaf.
+    """
     leaves, waiting = [], [np.arange(len(points))]
     while waiting:
         rows = waiting.pop()
         own = points[rows]
         centre = own.mean(axis=0)
         distance = np.linalg.norm(own - centre, axis=1)
-        if len(rows) <= LEAF_ROWS or distance.max() == 0:
+        if len(rows) <= LEAF_ROWS:
             leaves.append((rows, centre, float(distance.max())))
             continue
         far = own[distance.argmax()]
@@ -71,31 +74,30 @@ def _scores(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ points.astype(np.int64).T
 
 
-def _search(query_ids, queries, ids, points, k: int, floor: np.ndarray, leaves_each: int | None):
+def _search(query_ids, queries, ids, points, k: int, floor: np.ndarray, best_ball_only: bool):
     """Best k (query, vec_id, score) of one shard; only scores of at least ``floor`` matter."""
     tree = balls(points)
     lengths = np.linalg.norm(queries, axis=1)
     bounds = np.stack([queries @ centre + lengths * radius for _, centre, radius in tree], axis=1)
     bounds += 1e-6 * (1 + np.abs(bounds))  # rounding must not rule out a ball
+    if best_ball_only:
+        bounds[np.arange(len(tree)) != bounds.argmax(axis=1)[:, None]] = -np.inf
     best_score = np.full((len(queries), k), np.iinfo(np.int64).min)
     best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
-    order = np.argsort(-bounds, axis=1)
-    for turn in range(leaves_each or len(tree)):
-        leaf = order[:, turn]
+    # All queries that a ball is open to are scored together; only those with a score that counts are ranked anew.
+    for node in np.argsort(-bounds.max(axis=0)):
         limit = np.maximum(floor, best_score[:, -1])
-        open_rows = np.flatnonzero(np.take_along_axis(bounds, leaf[:, None], 1)[:, 0] >= limit)
-        if not len(open_rows):
-            break
-        # Queries that turn to the same ball are scored together.
-        for node in np.unique(leaf[open_rows]):
-            own, members = open_rows[leaf[open_rows] == node], tree[node][0]
-            scores = np.concatenate([best_score[own], _scores(queries[own], points[members])], axis=1)
-            found = np.concatenate([best_id[own], np.broadcast_to(ids[members], (len(own), len(members)))], axis=1)
-            same = found == query_ids[own][:, None]
-            scores[same], found[same] = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-            first = np.lexsort((found, ~scores), axis=1)[:, :k]
-            best_score[own] = np.take_along_axis(scores, first, 1)
-            best_id[own] = np.take_along_axis(found, first, 1)
+        own, members = np.flatnonzero(bounds[:, node] >= limit), tree[node][0]
+        scores = _scores(queries[own], points[members])
+        better = (scores >= limit[own, None]).any(axis=1)
+        own = own[better]
+        scores = np.concatenate([best_score[own], scores[better]], axis=1)
+        found = np.concatenate([best_id[own], np.broadcast_to(ids[members], (len(own), len(members)))], axis=1)
+        same = found == query_ids[own][:, None]
+        scores[same], found[same] = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+        first = np.lexsort((found, ~scores), axis=1)[:, :k]
+        best_score[own] = np.take_along_axis(scores, first, 1)
+        best_id[own] = np.take_along_axis(found, first, 1)
     keep = (best_id < np.iinfo(np.int64).max) & (best_score >= floor[:, None])
     rows, _ = np.nonzero(keep)
     return query_ids[rows], best_id[keep], best_score[keep]
@@ -124,25 +126,19 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     tasks = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(floors: DataFrame | None) -> DataFrame:
-        rows, leaves = tasks.join(asked, "block"), 1 if floors is None else None
-        if floors is not None:
+        rows, first_round = tasks.join(asked, "block"), floors is None
+        if not first_round:
             rows = rows.join(floors, "block")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
-                    query_ids = np.array([r["vec_id"] for r in row["block_rows"]])
-                    known = {f["query_id"]: f["floor"] for f in row.get("floors") or []}
+                for n in range(batch.num_rows):
+                    query_ids, queries = _vectors(batch["block_rows"][n].values, width)
+                    ids, points = _vectors(batch["shard_rows"][n].values, width)
+                    known = {} if first_round else {f["query_id"]: f["floor"] for f in batch["floors"][n].as_py() or []}
                     lowest = np.iinfo(np.int64).min
-                    found = _search(
-                        query_ids,
-                        _matrix([r["vector"] for r in row["block_rows"]], width),
-                        np.array([r["vec_id"] for r in row["shard_rows"]]),
-                        _matrix([r["vector"] for r in row["shard_rows"]], width),
-                        k,
-                        np.array([known.get(q, lowest) for q in query_ids.tolist()]),
-                        leaves,
-                    )
+                    floor = np.array([known.get(q, lowest) for q in query_ids.tolist()])
+                    found = _search(query_ids, queries, ids, points, k, floor, first_round)
                     yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["query_id", "vec_id", "score"])
 
         return rows.mapInArrow(run, "query_id long, vec_id long, score long")

@@ -206,3 +206,32 @@ def test_vector_search_is_exact(spark):
     found = ball_tree.top_inner_products(table, F.col("vec_id") % 20 == 0)
     assert sorted(map(tuple, found.collect())) == expected
     assert ball_tree.top_inner_products(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_vector_search_with_short_and_repeated_vectors(spark):
+    rows = [(i, [float((i * 7 + j * 3) % 11 - 5) for j in range(i % 7)]) for i in range(60)]
+    rows += [rows[5], rows[20], (41, [4.0, -2.0])]
+    expected = []
+    for q in (0, 20, 40):
+        scores = [(-int(4096 * sum(a * b for a, b in zip(own, v))), i) for n, own in rows if n == q for i, v in rows if i != q]
+        expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(sorted(scores)[:20])]
+    found = ball_tree.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_vector_search_scores_each_ball_at_most_once(monkeypatch):
+    points, calls, scores = np.random.default_rng(4).integers(-50, 50, (2000, 32)).astype(float), [], ball_tree._scores
+    monkeypatch.setattr(ball_tree, "_scores", lambda *a: calls.append(1) or scores(*a))
+    ids, k = np.arange(2000), 5
+    query_ids, _, score = ball_tree._search(ids[:100], points[:100], ids, points, k, np.full(100, np.iinfo(np.int64).min), False)
+    products = points[:100] @ points.T
+    np.fill_diagonal(products, -np.inf)
+    assert (query_ids == np.repeat(ids[:100], k)).all()
+    assert (score.reshape(100, k) == -np.sort(-products, axis=1)[:, :k]).all()
+    assert len(calls) <= len(ball_tree.balls(points))
+
+
+def test_common_vector_makes_no_large_ball():
+    leaves = [rows for rows, _, _ in ball_tree.balls(np.ones((5000, 8)))]
+    assert max(map(len, leaves)) <= ball_tree.LEAF_ROWS
+    assert sorted(np.concatenate(leaves)) == list(range(5000))
