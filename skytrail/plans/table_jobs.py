flights_upsert_corrections: read each year's reports only

Symptom: the job merges the feed a year at a time and read the whole feed twice for every year.
Evidence: over 1,775,890 reports of three years, the feed was scanned seven times in full; year(ReportedAt) can't be compared with the time ranges that Parquet keeps, so no part of a file was skipped.
Fix: the first pass over the feed also finds the first and last report time of each year, and a batch is filtered by them. A table that has no data yet isn't searched for the months of its first batch. Other jobs that merge the flight feed by year use the same code.
Effect: at 1 GB of input CPU 1115 -> 1152 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.55 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4890 -> 4538 s, shuffle 23.85 -> 23.85 GB, spill 7.51 -> 6.71 GB, read 22.42 -> 15.29 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 1185 -> 1099 s, shuffle 3.99 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.54 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -34,18 +34,24 @@ def hash_sum(records: DataFrame) -> Column:
     return F.sum(row_hash.cast("decimal(38,0)"))
 
 
-def merge_yearly(spark: SparkSession, records: DataFrame, year: Column, base: str, merge: MergeBatch) -> str:
+def merge_yearly(
+    spark: SparkSession, records: DataFrame, year: Column, base: str, merge: MergeBatch, time: str | None = None
+) -> str:
     """Merge records into a table under ``base``, a year per batch in order; returns the table's folder.
 
     Records without a year come first. A batch is named by its year and by the number and hashes of its
     records. Batches merged by an earlier call are left out, so a feed that has grown costs only its new
     batches, and a stopped job goes on with the first unfinished one. If records of a merged batch have
     changed, what it has left in the table is no longer right, and a new table takes its place.
+
+    ``time`` names the timestamp column that ``year`` comes from. A batch then skips the parts of the stored
+    records that lie outside its first and last time, so a feed kept in order of time isn't read again per year.
     """
     year = F.coalesce(year, F.lit(0))
+    span = [F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")] if time else []
     batches = (
         records.groupBy(year.alias("year"))
-        .agg(F.count("*").alias("n"), hash_sum(records).alias("hashes"))
+        .agg(F.count("*").alias("n"), hash_sum(records).alias("hashes"), *span)
         .orderBy("year")
         .collect()
     )
@@ -54,16 +60,20 @@ def merge_yearly(spark: SparkSession, records: DataFrame, year: Column, base: st
     if not set(child_names(spark, f"{base}/{generation}/started")) <= set(names.values()):
         generation += 1
     folder = f"{base}/{generation}"
-    for of_year, name in names.items():
+    for b in batches:
+        name, batch = names[b.year], records.where(year == b.year)
+        # The batch of year 0 also holds the records without a time, which no span covers.
+        if time and b.year != 0:
+            batch = batch.where(F.col(time).between(F.timestamp_micros(F.lit(b.first)), F.timestamp_micros(F.lit(b.last))))
         spark.createDataFrame([(name,)], "batch_id string").write.mode("overwrite").parquet(f"{folder}/started/{name}")
-        merge(spark, f"{folder}/table", records.where(year == of_year), name)
+        merge(spark, f"{folder}/table", batch, name)
     return f"{folder}/table"
 
 
 def merge_feed(spark: SparkSession, data_dir: str, job: str, merge: MergeBatch) -> str:
     """Merge the folder's flight feed into the job's table, a year of report times per batch."""
     base = job_folder(spark, job, feed_id(data_dir))
-    return merge_yearly(spark, tables.flight_records(spark, data_dir), F.year("ReportedAt"), base, merge)
+    return merge_yearly(spark, tables.flight_records(spark, data_dir), F.year("ReportedAt"), base, merge, "ReportedAt")
 
 
 def flights_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

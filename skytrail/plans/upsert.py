@@ -102,7 +102,9 @@ def merge_batch(
     incoming = batch
     for folder in _unfinished(spark, table_path):
         incoming = incoming.unionByName(_read(spark, folder, schema), allowMissingColumns=True)
-    current = in_months(read_merged(spark, table_path, schema), months_of(incoming))
+    current = read_merged(spark, table_path, schema)
+    if path_exists(spark, f"{table_path}/data"):  # a new table has no months to look for
+        current = in_months(current, months_of(incoming))
     staging = f"{table_path}/_staging/{batch_id}/{uuid.uuid4().hex}"
     _write_months(merged(current.unionByName(incoming, allowMissingColumns=True)), staging, "static")
     _write_months(_read(spark, staging, schema), f"{table_path}/data", "dynamic")

@@ -1,16 +1,18 @@
 """Physical plans: pushed filters, single scans, bounded top-k and no Python evaluation."""
 
 import contextlib
+import datetime
 import io
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from skytrail import schemas
 from skytrail.operators import flights as fo
 from skytrail.operators import graph as go
 from skytrail.operators import places as po
-from skytrail.plans import history
+from skytrail.plans import history, table_jobs
 from skytrail.sources import tables
 
 
@@ -100,3 +102,14 @@ def test_no_python_evaluation_in_operators(inputs):
 def test_report_spans_move_records_once(inputs):
     plan = history.report_spans(inputs["flights"].withColumn("ReportedAt", F.current_timestamp()))
     assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_yearly_batches_only_scan_their_time_span(spark, scratch):
+    last, first = datetime.datetime(2021, 12, 31, 23, 59, 59, 999999), datetime.datetime(2022, 1, 1)
+    names = schemas.names_of(schemas.FLIGHT_RECORD_COLUMNS)
+    rows = [tuple({"FlightNum": n, "ReportedAt": t}.get(c) for c in names) for n, t in enumerate([None, last, first, first, None])]
+    spark.createDataFrame(rows, schemas.struct_of(schemas.FLIGHT_RECORD_COLUMNS)).write.parquet(f"{scratch}/flights.parquet")
+    batches = []
+    table_jobs.merge_feed(spark, scratch, "spans", lambda session, table, batch, name: batches.append(batch))
+    assert [sorted(r.FlightNum for r in b.collect()) for b in batches] == [[0, 4], [1], [2, 3]]
+    assert ["GreaterThanOrEqual(ReportedAt," in plan_text(b) for b in batches] == [False, True, True]

@@ -110,6 +110,15 @@ def test_merge_reads_only_the_months_of_a_batch(spark, scratch):
     assert "PartitionFilters: [" in text and "Month" in text.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_first_batch_of_a_table_is_not_searched_for_months(spark, scratch, monkeypatch):
+    searched, months_of = [], upsert.months_of
+    monkeypatch.setattr(upsert, "months_of", lambda records: searched.append(1) or months_of(records))
+    for n, searches in ((5, 0), (7, 1)):
+        upsert.merge_flight_batch(spark, scratch, spark.createDataFrame([rec(FlightNum=n)], RECORD), f"b{n}")
+        assert len(searched) == searches
+    assert flights_of(spark, scratch) == [5, 7]
+
+
 def test_records_without_a_report_time_are_merged(spark, scratch):
     times = [None, datetime.datetime(2024, 1, 1), datetime.datetime(2024, 3, 1)]
     rows = [rec(FlightNum=n, ReportedAt=t) for n, t in enumerate(times)]
